@@ -40,10 +40,12 @@ def _class_item(first: int, last: int) -> str:
     return "\\x{%X}-\\x{%X}" % (first, last)
 
 
+# The leading range is a cheap first test that rejects ASCII and Latin-1 text
+# before the list of ranges is consulted.
 EMOJI_CLASS = (
-    "["
+    "[\\x{A9}-\\x{1FFFD}&&["
     + "".join(_class_item(a, b) for a, b in EXTENDED_PICTOGRAPHIC_15_1 + [SKIN_TONE_MODIFIERS])
-    + "]"
+    + "]]"
 )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skylark.functions.core import bind
 from skylark.operators.lexicons import EmojiLexicon, PolarityLexicon, WordLists
 
 
@@ -39,6 +40,10 @@ def sentence_polarity(tokens: Column, lex: PolarityLexicon) -> Column:
     assessments = words - modifiers
     boost = {w: lex.intensity[w] for w in intensifiers}
 
+    return bind(tokens, lambda toks: _sentence_polarity(toks, lex, intensifiers, assessments, boost))
+
+
+def _sentence_polarity(tokens: Column, lex: PolarityLexicon, intensifiers, assessments, boost) -> Column:
     def value(t: Column, i: Column) -> Column:
         p1 = F.get(tokens, i - 1)
         p2 = F.get(tokens, i - 2)
@@ -54,15 +59,17 @@ def sentence_polarity(tokens: Column, lex: PolarityLexicon) -> Column:
             F.when(negated, clamped * F.lit(-0.5)).otherwise(clamped),
         )
 
-    values = F.filter(F.transform(tokens, value), lambda v: v.isNotNull())
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(F.size(values) > 0, total / F.size(values)).otherwise(F.lit(0.0))
+    return mean_or_zero(F.filter(F.transform(tokens, value), lambda v: v.isNotNull()))
 
 
 def mean_or_zero(values: Column) -> Column:
     """Unweighted mean of a double array in order; 0 for an empty array."""
-    total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + v)
-    return F.when(F.size(values) > 0, total / F.size(values)).otherwise(F.lit(0.0))
+
+    def mean(v: Column) -> Column:
+        total = F.aggregate(v, F.lit(0.0), lambda acc, x: acc + x)
+        return F.when(F.size(v) > 0, total / F.size(v)).otherwise(F.lit(0.0))
+
+    return bind(values, mean)
 
 
 def label_from_score(score: Column, digits: int | None = 9) -> Column:
@@ -76,10 +83,12 @@ def wordlist_score(text: Column, lists: WordLists) -> Column:
 
     Empty pieces count in the denominator, so the score is always defined.
     """
-    pieces = F.split(text, " ", -1)
-    pos = F.size(F.filter(pieces, lambda p: _member(p, lists.positive)))
-    neg = F.size(F.filter(pieces, lambda p: _member(p, lists.negative - lists.positive)))
-    return (pos - neg).cast("double") / F.size(pieces)
+    def score(pieces: Column) -> Column:
+        pos = F.size(F.filter(pieces, lambda p: _member(p, lists.positive)))
+        neg = F.size(F.filter(pieces, lambda p: _member(p, lists.negative - lists.positive)))
+        return (pos - neg).cast("double") / F.size(pieces)
+
+    return bind(F.split(text, " ", -1), score)
 
 
 def emoji_label(emojis: Column, lex: EmojiLexicon) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from skylark.functions import geo as G
 from skylark.functions import text as X
 from skylark.functions import times as TM
+from skylark.functions.core import bind
 
 DEFAULT_NOW = "2026-05-06T00:00:00Z"
 TWO_HOURS = _dt.timedelta(hours=2)
@@ -73,10 +74,10 @@ def post_timeline_any_field(spark, enriched: DataFrame, series: list[str], now)
     post_tokens = F.array_union(
         X.tokenize(F.col("text")), F.coalesce(X.tokenize(F.col("country")), F.array().cast("array<string>"))
     )
-    matched = F.transform(
-        F.filter(spec, lambda s: (F.size(s["tokens"]) > 0) & F.arrays_overlap(post_tokens, s["tokens"])),
+    matched = bind(post_tokens, lambda toks: F.transform(
+        F.filter(spec, lambda s: (F.size(s["tokens"]) > 0) & F.arrays_overlap(toks, s["tokens"])),
         lambda s: s["name"],
-    )
+    ))
     counts = (
         enriched.where(in_range(F.col("created_at"), now))
         .select(TM.truncate_utc(F.col("created_at"), 60).alias("minute"), F.explode(matched).alias("country"))

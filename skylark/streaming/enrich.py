@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from skylark.functions import geo as G
 from skylark.operators import scoring
 from skylark.operators.scoring import ENRICHED_COLUMNS
+from skylark.operators.sizing import spread
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
 from skylark.sources.tables import read_stream_table
@@ -41,7 +42,7 @@ def enrich_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         before = marks.read_before(spark, batch_id)
         mark = before.agg(F.max("mark")).first()[0] if before is not None else None
-        fresh = batch if mark is None else batch.where(F.col("post_id") > F.lit(mark))
+        fresh = spread(batch if mark is None else batch.where(F.col("post_id") > F.lit(mark)))
         enriched = scoring.enrich(fresh, plex, elex).select(*ENRICHED_COLUMNS).persist()
         text_table.write(enriched, batch_id)
         emoji_table.write(enriched.where(F.col("emoji").isNotNull()).select(*EMOJI_TABLE_COLUMNS), batch_id)
