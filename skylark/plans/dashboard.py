@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skylark.functions import geo as G
 from skylark.operators import panels, regions, reports, scoring
 from skylark.operators.panels import DEFAULT_NOW, in_range
+from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 
 DEFAULT_VIEWPORT = (-60.0, -120.0, 20.0, -30.0)
@@ -144,3 +145,81 @@ def home_dashboard(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFra
         .unionByName(rows(panels.top_share(recent, "emoji_sentiment"), "emoji_sentiment_share", "label", value="share"))
     )
     return out
+
+
+# Reference SQL (DuckDB, tables registered as views by name), for now = 2026-05-06T00:00:00Z.
+_TIMED = f"SELECT country, {Q.parse_ts('created_at')} AS created_at, text FROM ({Q.SCORED})"
+_GRID = """
+SELECT s.country, m.minute FROM (SELECT DISTINCT country FROM geo_regions) s,
+  (SELECT unnest(generate_series(TIMESTAMP '2026-05-05 22:00:00', TIMESTAMP '2026-05-06 00:00:00', INTERVAL 1 MINUTE)) AS minute) m
+"""
+POST_TIMELINE_SQL = f"""
+WITH p AS ({_TIMED}),
+c AS (SELECT country, date_trunc('minute', created_at) AS minute, count(*) AS n FROM p WHERE {Q.recent()} GROUP BY ALL)
+SELECT g.country, g.minute, coalesce(c.n, 0) AS n FROM ({_GRID}) g LEFT JOIN c ON c.country = g.country AND c.minute = g.minute
+"""
+EMOJI_TIMELINE_SQL = f"""
+WITH p AS (SELECT * FROM ({_TIMED}) WHERE len({Q.emojis('text')}) > 0),
+c AS (SELECT country, date_trunc('minute', created_at) AS minute, count(*) AS n FROM p WHERE {Q.recent()} GROUP BY ALL)
+SELECT g.country, g.minute, coalesce(c.n, 0) AS n FROM ({_GRID}) g LEFT JOIN c ON c.country = g.country AND c.minute = g.minute
+"""
+
+
+def _share_sql(label: str) -> str:
+    return f"""
+WITH e AS ({Q.ENRICHED}),
+r AS (
+  SELECT {label} AS label, count(*) AS n FROM e WHERE {Q.recent()} AND {label} IS NOT NULL
+  GROUP BY 1 ORDER BY n DESC, label LIMIT 5
+)
+SELECT label, n, n / sum(n) OVER () AS share FROM r
+"""
+
+
+TEXT_SENTIMENT_SHARE_SQL = _share_sql("text_sentiment")
+EMOJI_SENTIMENT_SHARE_SQL = _share_sql("emoji_sentiment")
+EMOJI_CLOUD_SQL = f"""
+WITH e AS ({Q.ENRICHED}),
+r AS (SELECT emoji, count(*) AS n FROM e WHERE {Q.recent()} AND emoji IS NOT NULL GROUP BY 1 ORDER BY n DESC, emoji LIMIT 50)
+SELECT emoji, n,
+  CASE WHEN max(n) OVER () = min(n) OVER () THEN 18.0
+       ELSE 18 + 54 * (ln(n) - ln(min(n) OVER ())) / (ln(max(n) OVER ()) - ln(min(n) OVER ())) END AS weight
+FROM r
+"""
+COUNTRY_SENTIMENT_TIMELINE_SQL = f"""
+SELECT country, date_trunc('hour', created_at) AS hour, text_sentiment AS label, count(*) AS n
+FROM ({Q.ENRICHED}) WHERE country IS NOT NULL AND created_at IS NOT NULL GROUP BY ALL
+"""
+EMOJI_SENTIMENT_AGREEMENT_SQL = f"""
+SELECT text_sentiment, emoji_sentiment, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({Q.ENRICHED}) WHERE emoji IS NOT NULL GROUP BY ALL
+"""
+SCORER_AGREEMENT_SQL = f"""
+SELECT t.text_sentiment, w.wordlist_sentiment, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM ({Q.TEXT_SENTIMENT}) t JOIN ({Q.WORDLIST_SCORES}) w ON w.post_id = t.post_id GROUP BY ALL
+"""
+HOURLY_TOP_EMOJI_SQL = f"""
+WITH p AS (
+  SELECT country, date_trunc('hour', created_at) AS hour, unnest({Q.emojis('text')}) AS emoji
+  FROM ({_TIMED}) WHERE country IS NOT NULL AND created_at IS NOT NULL
+),
+c AS (SELECT country, hour, emoji, count(*) AS n FROM p GROUP BY ALL)
+SELECT country, hour, CAST(rk AS INTEGER) AS rank, emoji, n
+FROM (SELECT *, row_number() OVER (PARTITION BY country, hour ORDER BY n DESC, emoji) AS rk FROM c) WHERE rk <= 3
+"""
+REGION_SENTIMENT_SUMMARY_SQL = f"""
+WITH r AS (SELECT * FROM ({Q.ENRICHED}) WHERE country IS NOT NULL AND {Q.recent()}),
+base AS (
+  SELECT country, count(*) AS posts,
+    count(*) FILTER (WHERE text_sentiment = 'pos') AS pos,
+    count(*) FILTER (WHERE text_sentiment = 'neg') AS neg,
+    count(*) FILTER (WHERE text_sentiment = 'neu') AS neu,
+    count(*) FILTER (WHERE emoji IS NOT NULL) AS emoji_posts
+  FROM r GROUP BY country
+),
+ic AS (SELECT country, e, count(*) AS n FROM (SELECT country, unnest({Q.emojis('text')}) AS e FROM r) GROUP BY ALL),
+top AS (SELECT country, e AS top_emoji FROM (SELECT *, row_number() OVER (PARTITION BY country ORDER BY n DESC, e) AS rk FROM ic) WHERE rk = 1)
+SELECT b.country, b.posts, b.pos, b.neg, b.neu, b.pos / b.posts AS pos_share, b.neg / b.posts AS neg_share,
+  b.emoji_posts, t.top_emoji
+FROM base b LEFT JOIN top t ON t.country = b.country
+"""

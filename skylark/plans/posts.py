@@ -14,6 +14,7 @@ from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.operators import reports, scoring
 from skylark.operators import panels
+from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 
 
@@ -104,3 +105,45 @@ def label_counts_wordlist(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy(F.desc("n"), F.asc("label"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+TOKENIZE_TEXT_SQL = f"SELECT post_id, {Q.tokens('text')} AS tokens FROM posts WHERE text IS NOT NULL"
+SPLIT_SENTENCES_SQL = Q.SENTENCES
+SENTENCE_POLARITY_SQL = Q.SENTENCE_POLARITY
+TEXT_SENTIMENT_SQL = Q.TEXT_SENTIMENT
+EXTRACT_EMOJIS_SQL = f"SELECT post_id, {Q.emojis('text')} AS emojis FROM posts WHERE text IS NOT NULL"
+EXPLODE_EMOJIS_SQL = f"""
+SELECT post_id, CAST(generate_subscripts(em, 1) - 1 AS INTEGER) AS pos, unnest(em) AS emoji
+FROM (SELECT post_id, {Q.emojis('text')} AS em FROM posts WHERE text IS NOT NULL)
+"""
+EMOJI_SENTIMENT_SQL = Q.EMOJI_POSTS
+EMOJI_SENTIMENT_COMPAT_SQL = f"""
+SELECT post_id, array_to_string(em, '') AS emoji, CASE WHEN len(em) = 1 THEN 'neg' ELSE 'neu' END AS emoji_sentiment
+FROM (SELECT post_id, {Q.emojis('text')} AS em FROM ({Q.SCORED})) WHERE len(em) > 0
+"""
+WORDLIST_SENTIMENT_SQL = Q.WORDLIST_SCORES
+EMOJI_COUNTS_SQL = f"""
+SELECT emoji, count(*) AS n FROM (SELECT unnest({Q.emojis('text')}) AS emoji FROM ({Q.SCORED})) GROUP BY emoji
+"""
+HEADLINE_TOTALS_SQL = f"""
+SELECT count(*) AS raw_posts,
+  count(*) FILTER (WHERE text IS NOT NULL AND {Q.clean('text')} <> '') AS scored_posts,
+  count(*) FILTER (WHERE text IS NOT NULL AND {Q.clean('text')} <> '' AND len({Q.emojis('text')}) > 0) AS emoji_posts
+FROM posts
+"""
+PARSE_CREATED_AT_SQL = f"SELECT post_id, {Q.parse_ts('created_at')} AS created_ts FROM posts"
+PARSE_LOCATION_SQL = f"SELECT post_id, {Q.parse_point('location')} AS point FROM posts"
+ENGLISH_TERMS_SQL = f"""
+WITH t AS (
+  SELECT post_id, unnest(tk) AS tok, generate_subscripts(tk, 1) AS pos
+  FROM (SELECT post_id, {Q.tokens('text')} AS tk FROM ({Q.SCORED}))
+),
+s AS (SELECT post_id, pos, CASE WHEN suffix(tok, chr(39) || 's') THEN left(tok, length(tok) - 2) ELSE tok END AS term FROM t),
+k AS (
+  SELECT post_id, list(term ORDER BY pos) AS terms FROM s
+  WHERE term <> 'made' AND term NOT IN (SELECT lower(word) FROM stop_words WHERE word IS NOT NULL)
+  GROUP BY post_id
+)
+SELECT p.post_id, coalesce(k.terms, []) AS terms FROM ({Q.SCORED}) p LEFT JOIN k ON k.post_id = p.post_id
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skylark.functions import text as X
 from skylark.operators import approx, clustering, reports, scoring
 from skylark.operators.panels import DEFAULT_NOW
+from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 
 
@@ -44,3 +45,29 @@ def cluster_posts(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
         "post_id", X.english_terms(X.tokenize(F.col("text")), inp.stop_words).alias("terms")
     )
     return clustering.cluster_posts(terms, k=k)
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+POST_QUALITY_REPORT_SQL = f"""
+SELECT country, count(*) AS posts,
+  count(*) FILTER (WHERE text IS NULL) AS null_text,
+  count(*) FILTER (WHERE text IS NOT NULL AND {Q.clean('text')} = '') AS unscored,
+  count(*) FILTER (WHERE created_at IS NOT NULL AND {Q.parse_ts('created_at')} IS NULL) AS bad_created_at,
+  count(*) FILTER (WHERE created_at IS NULL) AS null_created_at,
+  count(*) FILTER (WHERE location IS NOT NULL AND {Q.parse_point('location')} IS NULL) AS bad_location,
+  count(*) FILTER (WHERE location IS NULL) AS null_location
+FROM posts GROUP BY country
+"""
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH d AS (
+  SELECT date_trunc('hour', landed_at) AS hour, epoch_us(landed_at) - epoch_us({Q.parse_ts('created_at')}) AS us FROM posts
+)
+SELECT hour, count(*) AS posts, count(us) AS timed,
+  count(*) FILTER (WHERE us > 600000000) AS late_10m, count(*) FILTER (WHERE us < 0) AS early,
+  CAST(trunc(max(us) / 1000000.0) AS BIGINT) AS max_delay_s
+FROM d GROUP BY hour
+"""
+DEDUPE_REPOSTS_SQL = """
+SELECT min(post_id) AS first_post_id, created_at, text, country, location, count(*) AS copies, max(landed_at) AS last_landed_at
+FROM posts GROUP BY created_at, text, country, location
+"""

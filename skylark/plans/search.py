@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from skylark.functions import text as X
 from skylark.operators import panels, scoring, search
 from skylark.operators.panels import DEFAULT_NOW, in_range
+from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
 
@@ -131,3 +132,52 @@ def search_page(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, no
         .unionByName(part(phrase_heatmap(spark, folder, query, now), "phrase_heatmap", key="geohash", n="n"))
         .unionByName(part(phrase_sentiment_share(spark, folder, query, now), "phrase_sentiment", key="label", n="n", value="share"))
     )
+
+
+# Reference SQL (DuckDB, tables registered as views by name), for query 'hello',
+# phrase 'hello world' and now = 2026-05-06T00:00:00Z.
+_MARKED = f"SELECT p.*, {Q.tokens('p.text')} AS tk FROM ({Q.ENRICHED}) p"
+SEARCH_HIT_COUNT_SQL = f"""
+WITH m AS (SELECT emoji IS NOT NULL AS is_emoji FROM ({_MARKED}) WHERE list_contains(tk, 'hello'))
+SELECT least(count(*), 10000) AS text_count, count(*) >= 10000 AS text_capped,
+  least(count(*) FILTER (WHERE is_emoji), 10000) AS emoji_count FROM m
+"""
+SEARCH_POSTS_SQL = f"""
+WITH corpus AS (SELECT post_id, {Q.tokens('text')} AS tk FROM ({Q.SCORED}) WHERE len({Q.tokens('text')}) > 0),
+st AS (SELECT count(*) AS n, avg(len(tk)) AS avgdl, count(*) FILTER (WHERE list_contains(tk, 'hello')) AS df FROM corpus),
+s AS (
+  SELECT c.post_id, round(ln(1 + (st.n - st.df + 0.5) / (st.df + 0.5)) * len(list_filter(c.tk, lambda x: x = 'hello')) * 2.2
+    / (len(list_filter(c.tk, lambda x: x = 'hello')) + 1.2 * (0.25 + 0.75 * len(c.tk) / st.avgdl)), 6) AS score
+  FROM corpus c, st WHERE list_contains(c.tk, 'hello')
+)
+SELECT post_id, score, CAST(row_number() OVER (ORDER BY score DESC, post_id) AS INTEGER) AS rank
+FROM s ORDER BY score DESC, post_id LIMIT 10000
+"""
+SEARCH_EMOJI_POSTS_SQL = f"""
+SELECT post_id, created_at, emoji, country, emoji_sentiment FROM ({_MARKED})
+WHERE emoji IS NOT NULL AND list_contains(tk, 'hello') ORDER BY post_id LIMIT 10000
+"""
+SEARCH_ANNOTATIONS_SQL = f"""
+SELECT post_id, date_trunc('minute', created_at) AS minute, text FROM ({_MARKED})
+WHERE {Q.recent()} AND list_has_any(tk || {Q.tokens("coalesce(country, '')")} || {Q.tokens('text_sentiment')}, ['hello'])
+"""
+PHRASE_SENTIMENT_SHARE_SQL = f"""
+WITH r AS (
+  SELECT text_sentiment AS label, count(*) AS n FROM ({_MARKED})
+  WHERE {Q.recent()} AND contains(chr(1) || array_to_string(tk, chr(1)) || chr(1), chr(1) || 'hello' || chr(1) || 'world' || chr(1))
+  GROUP BY 1 ORDER BY n DESC, label LIMIT 5
+)
+SELECT label, n, n / sum(n) OVER () AS share FROM r
+"""
+SEARCH_REQUEST_HITS_SQL = f"""
+WITH q AS (SELECT DISTINCT query_text, list_distinct({Q.tokens('query_text')}) AS qt FROM search_requests),
+p AS (SELECT tk, emoji IS NOT NULL AS is_emoji FROM ({_MARKED})),
+h AS (
+  SELECT q.query_text, count(*) FILTER (WHERE list_has_any(p.tk, q.qt)) AS th,
+    count(*) FILTER (WHERE list_has_any(p.tk, q.qt) AND p.is_emoji) AS eh
+  FROM q, p GROUP BY q.query_text
+)
+SELECT r.query_id, least(coalesce(h.th, 0), 10000) AS text_count, coalesce(h.th, 0) >= 10000 AS text_capped,
+  least(coalesce(h.eh, 0), 10000) AS emoji_count
+FROM search_requests r LEFT JOIN h ON h.query_text = r.query_text
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from skylark.functions import times as TM
 from skylark.operators import scoring
+from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
 from skylark.sources import topics
@@ -156,3 +157,20 @@ def sync_text_envelopes(spark: SparkSession, folder: str, index: str = "post_env
     top = table.agg(F.max("post_id")).first()[0]
     mark.save(top if top is not None else start)
     return table if start is None else table.where(F.col("post_id") > F.lit(start))
+
+
+# Reference SQL (DuckDB, tables registered as views by name).
+WORDLIST_LABEL_SNAPSHOT_SQL = f"""
+SELECT p.*, w.wordlist_sentiment FROM posts p LEFT JOIN ({Q.WORDLIST_SCORES}) w ON w.post_id = p.post_id
+"""
+LABEL_COUNT_SNAPSHOT_SQL = f"SELECT wordlist_sentiment AS label, count(*) AS n FROM ({Q.WORDLIST_SCORES}) GROUP BY 1"
+REBUILD_POST_INDEX_SQL = f"""
+SELECT post_id, text, created_at, country, text_sentiment, {Q.parse_point('location')} AS location FROM ({Q.ENRICHED})
+"""
+REBUILD_EMOJI_INDEX_SQL = f"""
+SELECT post_id, created_at, emoji, country, emoji_sentiment FROM ({Q.ENRICHED}) WHERE emoji IS NOT NULL
+"""
+READ_POSTS_INCREMENT_SQL = "SELECT * FROM posts"
+SYNC_TEXT_ENVELOPES_SQL = """
+SELECT post_id, 'post_envelopes' AS index, 'post' AS type, {'text': text, 'timestamp': created_at} AS source FROM posts
+"""

@@ -20,6 +20,7 @@ from skylark.operators import scoring
 from skylark.operators.scoring import ENRICHED_COLUMNS
 from skylark.operators.sizing import spread
 from skylark.plans.inputs import Inputs
+from skylark.plans import sql_fragments as Q
 from skylark.session import new_run_dir
 from skylark.sources.tables import read_stream_table
 from skylark.streaming.common import BatchTable, run
@@ -229,3 +230,22 @@ def stream_emoji_counts(spark: SparkSession, folder: str, out: str | None = None
     latest = versions.read(spark, "emoji string, n long")
     last = latest.agg(F.max("batch_id")).first()[0]
     return latest.where(F.col("batch_id") == F.lit(last)).select("emoji", "n")
+
+
+# Reference SQL (DuckDB, tables registered as views by name): the final tables
+# once every post has streamed through equal these batch answers.
+ENRICH_POSTS_SQL = Q.ENRICHED
+SYNC_POST_INDEX_SQL = f"""
+SELECT post_id, text, created_at, country, text_sentiment, {Q.parse_point('location')} AS location FROM ({Q.ENRICHED})
+"""
+SYNC_EMOJI_INDEX_SQL = f"""
+SELECT post_id, created_at, emoji, country, emoji_sentiment FROM ({Q.ENRICHED}) WHERE emoji IS NOT NULL
+"""
+STREAM_WORDLIST_LABELS_SQL = f"SELECT post_id, wordlist_sentiment FROM ({Q.WORDLIST_SCORES})"
+STREAM_LABEL_COUNTS_SQL = f"SELECT wordlist_sentiment AS label, count(*) AS n FROM ({Q.WORDLIST_SCORES}) GROUP BY 1"
+SYNC_COUNT_INDEX_SQL = f"""
+SELECT wordlist_sentiment AS sentiment_label, count(*) AS count_sent FROM ({Q.WORDLIST_SCORES}) GROUP BY 1
+"""
+STREAM_EMOJI_COUNTS_SQL = f"""
+SELECT emoji, count(*) AS n FROM (SELECT unnest({Q.emojis('text')}) AS emoji FROM ({Q.SCORED})) GROUP BY emoji
+"""

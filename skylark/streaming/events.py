@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from skylark.functions import times as TM
 from skylark.operators.panels import DEFAULT_NOW
+from skylark.plans import sql_fragments as Q
 from skylark.session import new_run_dir
 from skylark.sources.tables import read_stream_table
 from skylark.streaming.common import BatchTable, prior_max, run
@@ -206,3 +207,33 @@ def stream_dedupe_posts(spark: SparkSession, folder: str, out: str | None = None
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
     return kept_table.read(spark, "post_id long, landed_at timestamp").drop("batch_id")
+
+
+# Reference SQL (DuckDB, tables registered as views by name): per-post
+# watermark as a running max over arrival order.
+STREAM_LATE_POSTS_SQL = f"""
+WITH t AS (SELECT post_id, {Q.parse_ts('created_at')} AS t, landed_at FROM posts),
+w AS (SELECT *, max(t) OVER (ORDER BY landed_at, post_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w FROM t)
+SELECT post_id, t AS created_at, landed_at, w - INTERVAL 2 HOUR AS watermark FROM w
+WHERE t IS NOT NULL AND w IS NOT NULL AND t < w - INTERVAL 2 HOUR
+"""
+STREAM_TIMELINE_SQL = f"""
+WITH t AS (SELECT post_id, country, {Q.parse_ts('created_at')} AS t, landed_at FROM ({Q.SCORED})),
+w AS (SELECT *, max(t) OVER (ORDER BY landed_at, post_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS w FROM t)
+SELECT country, date_trunc('minute', t) AS minute, count(*) AS n FROM w
+WHERE t IS NOT NULL AND country IS NOT NULL
+  AND (w IS NULL OR date_trunc('minute', t) + INTERVAL 1 MINUTE > w - INTERVAL 2 HOUR)
+GROUP BY ALL
+"""
+STREAM_TRAILING_COUNTS_SQL = f"""
+SELECT country, count(*) AS n FROM (SELECT country, {Q.parse_ts('created_at')} AS t FROM ({Q.SCORED}))
+WHERE country IS NOT NULL AND t >= TIMESTAMP '2026-05-05 22:00:00' AND t < TIMESTAMP '2026-05-06 00:00:00'
+GROUP BY country
+"""
+STREAM_DEDUPE_POSTS_SQL = """
+SELECT post_id, landed_at FROM (
+  SELECT post_id, landed_at,
+    lag(landed_at) OVER (PARTITION BY created_at, text, country, location ORDER BY landed_at, post_id) AS prev
+  FROM posts
+) WHERE prev IS NULL OR epoch_us(landed_at) - epoch_us(prev) > 3600000000
+"""
