@@ -52,5 +52,6 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con.execute("SET TimeZone='UTC'")
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{folder}/{f}'")
+            path = f"{folder}/{f}/*.parquet" if os.path.isdir(f"{folder}/{f}") else f"{folder}/{f}"
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM '{path}'")
     return con
