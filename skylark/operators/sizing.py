@@ -27,14 +27,14 @@ def bounded_values(df: DataFrame, column: str, max_rows: int = 100_000) -> list:
     return [r[0] for r in rows]
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, key: str = "post_id") -> DataFrame:
     """Redistribute a scan that has fewer partitions than the cluster has cores.
 
     Large inputs already arrive in many splits and are left alone (no extra
-    shuffle); a few big splits are spread round-robin so CPU-heavy text
-    scoring uses every core.
+    shuffle); a few big splits are hash-partitioned on a unique key (no sort
+    needed, unlike round-robin) so CPU-heavy text scoring uses every core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
     return df

@@ -27,7 +27,6 @@ def in_range(ts):
 
 
 def brute_heatmap(rows, keep=lambda r: True, precision=2):
-    from skylark.functions.geo import parse_location  # noqa: F401  (same rule, checked in test_functions)
 
     cells = defaultdict(list)
     for r in rows:
