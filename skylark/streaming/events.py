@@ -25,9 +25,9 @@ LATENESS = _dt.timedelta(hours=2)
 ARRIVAL_ORDER = ["landed_at", "post_id"]
 
 
-def _arrival_block(minutes: int = 1):
+def _arrival_block(seconds: int = 60):
     """Blocks of landing time that rise with arrival order."""
-    return F.floor(F.unix_micros("landed_at") / F.lit(minutes * 60_000_000))
+    return F.floor(F.unix_micros("landed_at") / F.lit(seconds * 1_000_000))
 
 
 def _carried_watermark(state: BatchTable, spark: SparkSession, batch_id: int):
@@ -41,7 +41,10 @@ def _with_watermark(batch: DataFrame, state: BatchTable, spark: SparkSession, ba
     """Adds t (parsed created_at) and W (largest t of posts that arrived earlier)."""
     carry = _carried_watermark(state, spark, batch_id)
     timed = batch.withColumn("t", TM.parse_created_at(F.col("created_at")))
-    return prior_max(timed, "t", ARRIVAL_ORDER, _arrival_block(), carry, out="W")
+    # One-second blocks: the running max inside a block is a window over the
+    # posts of that second only; earlier blocks contribute through a small
+    # per-second aggregate.
+    return prior_max(timed, "t", ARRIVAL_ORDER, _arrival_block(1), carry, out="W")
 
 
 def _save_watermark(batch_t: DataFrame, state: BatchTable, spark: SparkSession, batch_id: int) -> None:
@@ -158,10 +161,13 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
     """Kept posts of a batch and the new per-content state.
 
     Each content's last landing time from earlier batches enters as a
-    pseudo-arrival; a window ordered by arrival gives every post the landing
-    time of the previous copy (kept or dropped), and a post is dropped when
-    that copy landed at most one hour before it. The new state keeps, per
-    content, the latest landing within one hour of the batch's last arrival.
+    pseudo-arrival. A post is dropped when the previous copy of its content
+    (kept or dropped) landed at most one hour before it. The previous copy is
+    found in two levels, so a repost storm of one content is not gathered in
+    one task: a window inside each (content, landing minute) block, and for a
+    block's first post the latest landing of the content's earlier blocks,
+    from a small per-block aggregate. The new state keeps, per content, the
+    latest landing within one hour of the batch's last arrival.
     """
     rows = batch.select(*CONTENT, "post_id", "landed_at", F.lit(False).alias("_seen"))
     if state is not None:
@@ -169,14 +175,21 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
             state.select(*CONTENT, F.lit(None).cast("long").alias("post_id"),
                          F.col("last_landed").alias("landed_at"), F.lit(True).alias("_seen"))
         )
-    w = Window.partitionBy(*CONTENT).orderBy(F.col("landed_at"), F.col("post_id").asc_nulls_first())
-    marked = rows.withColumn("_prev", F.lag("landed_at").over(w))
+    rows = rows.withColumn("_blk", _arrival_block())
+    inside = Window.partitionBy(*CONTENT, "_blk").orderBy(F.col("landed_at"), F.col("post_id").asc_nulls_first())
+    rows = rows.withColumn("_prev_in", F.lag("landed_at").over(inside))
+    per_block = rows.groupBy(*CONTENT, "_blk").agg(F.max("landed_at").alias("_bmax"))
+    earlier = Window.partitionBy(*CONTENT).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_block.select(*[F.col(c).alias(f"_c_{c}") for c in CONTENT], F.col("_blk").alias("_c_blk"),
+                             F.max("_bmax").over(earlier).alias("_carry"))
+    same = [rows[c].eqNullSafe(carry[f"_c_{c}"]) for c in CONTENT] + [rows["_blk"] == carry["_c_blk"]]
+    marked = rows.join(carry, same).withColumn("_prev", F.coalesce("_prev_in", "_carry"))
     recent = F.col("_prev").isNotNull() & (
         F.unix_micros("landed_at") - F.unix_micros("_prev") <= F.lit(int(DEDUPE_WINDOW.total_seconds() * 1_000_000))
     )
     kept = marked.where(~F.col("_seen") & ~recent).select("post_id", "landed_at")
     horizon = batch.agg(F.max("landed_at")).first()[0]
-    new_state = rows.groupBy(*CONTENT).agg(F.max("landed_at").alias("last_landed"))
+    new_state = per_block.groupBy(*CONTENT).agg(F.max("_bmax").alias("last_landed"))
     if horizon is not None:
         new_state = new_state.where(F.col("last_landed") >= F.lit(horizon - DEDUPE_WINDOW))
     return kept, new_state

@@ -67,3 +67,26 @@ def test_streams_equal_batch_across_restart(spark, staged, tmp_path):
         got = spark_rows(df)
         expected = duck_rows(con.sql(sql), df.columns)
         assert same_rows(got, expected), f"{name}: {len(got)} rows vs {len(expected)}"
+
+
+def test_drop_recent_copies_two_levels(spark):
+    import datetime as dt
+
+    from skylark.streaming.events import drop_recent_copies
+
+    t0 = dt.datetime(2026, 5, 5, 12, 0, 0)
+
+    def m(x):
+        return t0 + dt.timedelta(minutes=x)
+
+    # Made-up posts: one content (with null fields) landing at minutes 0, 30, 95, 96 and 200, another once.
+    rows = [(None, "a", None, None, 1, m(0)), (None, "a", None, None, 2, m(30)), (None, "a", None, None, 3, m(95)),
+            (None, "a", None, None, 4, m(96)), (None, "a", None, None, 5, m(200)), ("x", "b", "c", "d", 6, m(31))]
+    schema = "created_at string, text string, country string, location string"
+    df = spark.createDataFrame(rows, schema + ", post_id long, landed_at timestamp")
+    kept, _ = drop_recent_copies(df, None)
+    assert sorted(r["post_id"] for r in kept.collect()) == [1, 3, 5, 6]
+    state = spark.createDataFrame([(None, "a", None, None, m(-10))], schema + ", last_landed timestamp")
+    kept, new_state = drop_recent_copies(df, state)
+    assert sorted(r["post_id"] for r in kept.collect()) == [3, 5, 6]
+    assert [r["last_landed"] for r in new_state.collect()] == [m(200)]
