@@ -223,3 +223,12 @@ SELECT b.country, b.posts, b.pos, b.neg, b.neu, b.pos / b.posts AS pos_share, b.
   b.emoji_posts, t.top_emoji
 FROM base b LEFT JOIN top t ON t.country = b.country
 """
+POST_TIMELINE_ANY_FIELD_SQL = f"""
+WITH p AS (SELECT {Q.tokens('text')} || {Q.tokens("coalesce(country, '')")} AS tk, created_at FROM ({_TIMED})),
+s AS (SELECT DISTINCT country AS series, {Q.tokens('country')} AS st FROM geo_regions),
+c AS (
+  SELECT s.series AS country, date_trunc('minute', p.created_at) AS minute, count(*) AS n
+  FROM p, s WHERE {Q.recent()} AND len(s.st) > 0 AND list_has_any(p.tk, s.st) GROUP BY ALL
+)
+SELECT g.country, g.minute, coalesce(c.n, 0) AS n FROM ({_GRID}) g LEFT JOIN c ON c.country = g.country AND c.minute = g.minute
+"""

@@ -147,3 +147,13 @@ k AS (
 )
 SELECT p.post_id, coalesce(k.terms, []) AS terms FROM ({Q.SCORED}) p LEFT JOIN k ON k.post_id = p.post_id
 """
+HOURLY_TOP_TERMS_SQL = f"""
+WITH e AS ({ENGLISH_TERMS_SQL}),
+h AS (
+  SELECT date_trunc('hour', {Q.parse_ts('p.created_at')}) AS hour, unnest(e.terms) AS term
+  FROM e JOIN posts p ON p.post_id = e.post_id WHERE {Q.parse_ts('p.created_at')} IS NOT NULL
+),
+c AS (SELECT hour, term, count(*) AS n FROM h GROUP BY ALL)
+SELECT hour, CAST(rk AS INTEGER) AS rank, term, n
+FROM (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, term) AS rk FROM c) WHERE rk <= 10
+"""

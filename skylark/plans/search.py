@@ -181,3 +181,8 @@ SELECT r.query_id, least(coalesce(h.th, 0), 10000) AS text_count, coalesce(h.th,
   least(coalesce(h.eh, 0), 10000) AS emoji_count
 FROM search_requests r LEFT JOIN h ON h.query_text = r.query_text
 """
+BUILD_TERM_POSTINGS_SQL = f"""
+WITH d AS (SELECT post_id, {Q.tokens('text')} AS tk FROM ({Q.SCORED})),
+t AS (SELECT post_id, len(tk) AS doc_len, unnest(tk) AS term FROM d)
+SELECT term, post_id, CAST(count(*) AS INTEGER) AS tf, CAST(doc_len AS INTEGER) AS doc_len FROM t GROUP BY term, post_id, doc_len
+"""

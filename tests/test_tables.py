@@ -67,6 +67,9 @@ CASES = {
     "rebuild_emoji_index": (serving.rebuild_emoji_index, serving.REBUILD_EMOJI_INDEX_SQL),
     "read_posts_increment": (serving.read_posts_increment, serving.READ_POSTS_INCREMENT_SQL),
     "sync_text_envelopes": (serving.sync_text_envelopes, serving.SYNC_TEXT_ENVELOPES_SQL),
+    "post_timeline_any_field": (dashboard.post_timeline_any_field, dashboard.POST_TIMELINE_ANY_FIELD_SQL),
+    "build_term_postings": (search.build_term_postings, search.BUILD_TERM_POSTINGS_SQL),
+    "hourly_top_terms": (dashboard.hourly_top_terms, posts.HOURLY_TOP_TERMS_SQL),
 }
 
 
