@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skylark.functions.core import bind
+
 EARTH_RADIUS_KM = 6371.0088
 
 # Standard geohash base-32 alphabet.
@@ -13,18 +15,18 @@ GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def _field(parts: Column, i: int) -> Column:
-    return F.regexp_replace(F.get(parts, i), "^ +| +$", "")
-
-
 def parse_location(location: Column) -> Column:
     """'lat,lon' to struct<lat:double,lon:double>; null when unreadable or out of range."""
-    parts = F.split(location, ",", -1)
-    lat_s, lon_s = _field(parts, 0), _field(parts, 1)
+    fields = F.when(F.size(F.split(location, ",", -1)) == 2, F.split(location, ",", -1))
+    trimmed = F.transform(fields, lambda f: F.regexp_replace(f, "^ +| +$", ""))
+    return bind(trimmed, _point_from_fields)
+
+
+def _point_from_fields(parts: Column) -> Column:
+    lat_s, lon_s = F.get(parts, 0), F.get(parts, 1)
     lat, lon = lat_s.try_cast("double"), lon_s.try_cast("double")
     ok = (
-        location.isNotNull()
-        & (F.size(parts) == 2)
+        parts.isNotNull()
         & lat_s.rlike(_NUMBER)
         & lon_s.rlike(_NUMBER)
         & lat.between(-90.0, 90.0)
