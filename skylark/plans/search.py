@@ -74,6 +74,18 @@ def search_annotations(spark: SparkSession, folder: str, query: str = DEFAULT_QU
     )
 
 
+def search_term_timeline(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, now=DEFAULT_NOW) -> DataFrame:
+    """Per-minute counts of scored posts matching the query over the last two hours, zeros filled.
+
+    The search page's timeline as numbers: the same any-token match as the
+    hit count, bucketed like the home timeline (one series named by the query).
+    """
+    inp = Inputs(spark, folder)
+    tokens = search.query_tokens(spark, query)
+    hits = inp.enriched().where(X.any_token(X.tokenize(F.col("text")), tokens)).withColumn("country", F.lit(query))
+    return panels.post_timeline(spark, hits, [query], now).withColumnRenamed("country", "query")
+
+
 def _phrase_posts(spark: SparkSession, inp: Inputs, phrase: str, now) -> DataFrame:
     toks = search.phrase_tokens(spark, phrase)
     return inp.enriched().where(in_range(F.col("created_at"), now) & search.phrase_match(F.col("text"), toks))
@@ -186,3 +198,9 @@ WITH d AS (SELECT post_id, {Q.tokens('text')} AS tk FROM ({Q.SCORED})),
 t AS (SELECT post_id, len(tk) AS doc_len, unnest(tk) AS term FROM d)
 SELECT term, post_id, CAST(count(*) AS INTEGER) AS tf, CAST(doc_len AS INTEGER) AS doc_len FROM t GROUP BY term, post_id, doc_len
 """
+SEARCH_TERM_TIMELINE_SQL = f"""
+WITH h AS (SELECT created_at FROM ({_MARKED}) WHERE {Q.recent()} AND list_contains(tk, 'hello')),
+c AS (SELECT date_trunc('minute', created_at) AS minute, count(*) AS n FROM h GROUP BY 1),
+g AS (SELECT unnest(generate_series(TIMESTAMP '2026-05-05 22:00:00', TIMESTAMP '2026-05-06 00:00:00', INTERVAL 1 MINUTE)) AS minute)
+SELECT 'hello' AS query, g.minute, coalesce(c.n, 0) AS n FROM g LEFT JOIN c ON c.minute = g.minute
+"""

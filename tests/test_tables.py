@@ -70,6 +70,7 @@ CASES = {
     "post_timeline_any_field": (dashboard.post_timeline_any_field, dashboard.POST_TIMELINE_ANY_FIELD_SQL),
     "build_term_postings": (search.build_term_postings, search.BUILD_TERM_POSTINGS_SQL),
     "hourly_top_terms": (dashboard.hourly_top_terms, posts.HOURLY_TOP_TERMS_SQL),
+    "search_term_timeline": (search.search_term_timeline, search.SEARCH_TERM_TIMELINE_SQL),
 }
 
 
