@@ -2,8 +2,9 @@
 
 Scorers embed a lexicon in the query plan as literal sets and maps, which keeps
 scoring a narrow projection with no shuffle. A lexicon is collected only after
-Spark has reduced it and only when its size is under a checked bound; a larger
-lexicon is refused with a clear error instead of flooding the driver.
+Spark has reduced it and only when its size is under a checked bound. A larger
+lexicon stays a DataFrame (PolarityTable, WordTable, EmojiTable) and the
+scorers join it instead (see lexicon_joins), with the same results.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon (distinct entries) embedded in a plan.
+# Largest lexicon (distinct entries) embedded in a plan; larger ones are joined.
 MAX_LEXICON_ENTRIES = 200_000
 
 
@@ -25,6 +26,32 @@ def bounded_collect(df: DataFrame, max_rows: int = MAX_LEXICON_ENTRIES, what: st
     return rows
 
 
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when the table has at most max_rows rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+@dataclass(frozen=True)
+class PolarityTable:
+    """A polarity lexicon too large to embed: word, pol, inten, neg (one row per word)."""
+
+    df: DataFrame
+
+
+@dataclass(frozen=True)
+class WordTable:
+    """Word lists too large to embed: word, weight (+1 or -1; one row per word)."""
+
+    df: DataFrame
+
+
+@dataclass(frozen=True)
+class EmojiTable:
+    """An emoji lexicon too large to embed: emoji, label (one row per emoji)."""
+
+    df: DataFrame
+
+
 @dataclass(frozen=True)
 class PolarityLexicon:
     """Per-word polarity, intensity and negator flag."""
@@ -59,8 +86,14 @@ def reduce_polarity_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def load_polarity_lexicon(lexicon: DataFrame) -> PolarityLexicon:
-    rows = bounded_collect(reduce_polarity_lexicon(lexicon), what="polarity lexicon")
+def load_polarity_lexicon(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES):
+    """Literal lexicon when small enough, else a PolarityTable for the join scorer."""
+    reduced = reduce_polarity_lexicon(lexicon)
+    if not fits(reduced, max_entries):
+        return PolarityTable(reduced.select(
+            "word", F.col("polarity").alias("pol"), F.col("intensity").alias("inten"), F.col("negator").alias("neg")
+        ))
+    rows = bounded_collect(reduced, max_entries, what="polarity lexicon")
     return PolarityLexicon(
         polarity={r["word"]: float(r["polarity"]) for r in rows},
         intensity={r["word"]: float(r["intensity"]) for r in rows},
@@ -81,16 +114,24 @@ def wordlist_table(word_lists: DataFrame) -> DataFrame:
     )
 
 
-def load_word_lists(word_lists: DataFrame) -> WordLists:
-    rows = bounded_collect(wordlist_table(word_lists), what="word lists")
+def load_word_lists(word_lists: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES):
+    """Literal word sets when small enough, else a WordTable for the join scorer."""
+    table = wordlist_table(word_lists)
+    if not fits(table, max_entries):
+        return WordTable(table)
+    rows = bounded_collect(table, max_entries, what="word lists")
     return WordLists(
         positive=frozenset(r["word"] for r in rows if r["weight"] > 0),
         negative=frozenset(r["word"] for r in rows if r["weight"] < 0),
     )
 
 
-def load_emoji_lexicon(lexicon: DataFrame) -> EmojiLexicon:
-    rows = bounded_collect(lexicon.select("emoji", "label").distinct(), what="emoji lexicon")
+def load_emoji_lexicon(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES):
+    """Literal emoji sets when small enough, else an EmojiTable for the join scorer."""
+    table = lexicon.select("emoji", "label").distinct()
+    if not fits(table, max_entries):
+        return EmojiTable(table)
+    rows = bounded_collect(table, max_entries, what="emoji lexicon")
     return EmojiLexicon(
         positive=frozenset(r["emoji"] for r in rows if r["label"] == "pos"),
         negative=frozenset(r["emoji"] for r in rows if r["label"] == "neg"),

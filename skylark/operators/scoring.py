@@ -1,7 +1,9 @@
 """Post-level operators: cleaning, sentences, text and emoji sentiment, word lists.
 
-All of them are narrow transformations (projections, filters, explodes) over
-the posts table: no shuffle, so they scale with the number of input splits.
+With lexicons small enough to embed, all of them are narrow transformations
+(projections, filters, explodes) over the posts table: no shuffle, so they
+scale with the number of input splits. Lexicons kept as tables are joined
+(see lexicon_joins) with the same results.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ from skylark.functions import sentiment as S
 from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.functions.geo import parse_location
-from skylark.operators.lexicons import EmojiLexicon, PolarityLexicon, WordLists
+from skylark.operators import lexicon_joins as J
+from skylark.operators.lexicons import EmojiLexicon, EmojiTable, PolarityLexicon, PolarityTable, WordLists, WordTable
 
 
 def scored(posts: DataFrame) -> DataFrame:
@@ -30,8 +33,10 @@ def split_sentences(posts: DataFrame) -> DataFrame:
     )
 
 
-def sentence_polarity(posts: DataFrame, lex: PolarityLexicon) -> DataFrame:
+def sentence_polarity(posts: DataFrame, lex: PolarityLexicon | PolarityTable) -> DataFrame:
     """Polarity of every sentence of the scored posts."""
+    if isinstance(lex, PolarityTable):
+        return J.sentence_polarity(split_sentences(posts), lex.df)
     return split_sentences(posts).select(
         "post_id",
         "sentence_no",
@@ -45,13 +50,13 @@ def post_polarity(text, lex: PolarityLexicon):
     return S.mean_or_zero(F.transform(sents, lambda s: S.sentence_polarity(X.tokenize(s), lex)))
 
 
-def text_sentiment(posts: DataFrame, lex: PolarityLexicon) -> DataFrame:
+def text_sentiment(posts: DataFrame, lex: PolarityLexicon | PolarityTable) -> DataFrame:
     """Polarity and pos/neg/neu label of each scored post."""
-    return (
-        scored(posts)
-        .select("post_id", post_polarity(F.col("text"), lex).alias("polarity"))
-        .withColumn("text_sentiment", S.label_from_score(F.col("polarity")))
-    )
+    if isinstance(lex, PolarityTable):
+        pol = J.post_polarity(scored(posts), lex.df)
+    else:
+        pol = scored(posts).select("post_id", post_polarity(F.col("text"), lex).alias("polarity"))
+    return pol.withColumn("text_sentiment", S.label_from_score(F.col("polarity")))
 
 
 def extract_emojis(posts: DataFrame) -> DataFrame:
@@ -73,16 +78,17 @@ def with_emojis(posts: DataFrame) -> DataFrame:
     return scored(posts).withColumn("emojis", E.extract_emojis(F.col("text")))
 
 
-def emoji_sentiment(posts: DataFrame, lex: EmojiLexicon) -> DataFrame:
+def emoji_sentiment(posts: DataFrame, lex: EmojiLexicon | EmojiTable) -> DataFrame:
     """Emoji posts (scored, at least one item): concatenated emoji and majority label."""
-    return (
-        with_emojis(posts)
-        .where(F.size("emojis") > 0)
-        .select(
-            "post_id",
-            F.array_join("emojis", "").alias("emoji"),
-            S.emoji_label(F.col("emojis"), lex).alias("emoji_sentiment"),
+    items = with_emojis(posts).where(F.size("emojis") > 0)
+    if isinstance(lex, EmojiTable):
+        return items.select("post_id", F.array_join("emojis", "").alias("emoji")).join(
+            J.emoji_labels(items, lex.df), "post_id"
         )
+    return items.select(
+        "post_id",
+        F.array_join("emojis", "").alias("emoji"),
+        S.emoji_label(F.col("emojis"), lex).alias("emoji_sentiment"),
     )
 
 
@@ -99,41 +105,59 @@ def emoji_sentiment_compat(posts: DataFrame) -> DataFrame:
     )
 
 
-def wordlist_sentiment(posts: DataFrame, lists: WordLists) -> DataFrame:
+def wordlist_sentiment(posts: DataFrame, lists: WordLists | WordTable) -> DataFrame:
     """Word-list score and label of every post with non-null text."""
-    return (
-        posts.where(F.col("text").isNotNull())
-        .select("post_id", S.wordlist_score(F.col("text"), lists).alias("score"))
-        .withColumn("wordlist_sentiment", S.label_from_score(F.col("score"), None))
-    )
+    if isinstance(lists, WordTable):
+        scores = J.wordlist_scores(posts, lists.df)
+    else:
+        scores = posts.where(F.col("text").isNotNull()).select(
+            "post_id", S.wordlist_score(F.col("text"), lists).alias("score")
+        )
+    return scores.withColumn("wordlist_sentiment", S.label_from_score(F.col("score"), None))
 
 
-def with_wordlist_label(posts: DataFrame, lists: WordLists, column: str = "wordlist_sentiment") -> DataFrame:
+def with_wordlist_label(posts: DataFrame, lists: WordLists | WordTable, column: str = "wordlist_sentiment") -> DataFrame:
     """All posts with a word-list label column, null where text is null."""
+    if isinstance(lists, WordTable):
+        labels = J.wordlist_scores(posts, lists.df).select(
+            F.col("post_id").alias("_pid"), S.label_from_score(F.col("score"), None).alias(column)
+        )
+        return posts.join(labels, posts["post_id"] == labels["_pid"], "left").drop("_pid")
     label = S.label_from_score(S.wordlist_score(F.col("text"), lists), None)
     return posts.withColumn(column, F.when(F.col("text").isNotNull(), label))
 
 
-def enrich(posts: DataFrame, plex: PolarityLexicon, elex: EmojiLexicon) -> DataFrame:
+def enrich(posts: DataFrame, plex: PolarityLexicon | PolarityTable, elex: EmojiLexicon | EmojiTable) -> DataFrame:
     """Scored posts with parsed time, text polarity and label, emoji and emoji label.
 
     emoji and emoji_sentiment are null for posts without emoji. Extra columns
     (emojis, created_ts helpers) are dropped by column pruning when unused.
+    With small lexicons everything is one projection; a lexicon kept as a
+    table is joined and its per-post result joined back on post_id.
     """
     s = with_emojis(posts)
     has = F.size("emojis") > 0
-    return s.select(
+    polarity = F.lit(None).cast("double") if isinstance(plex, PolarityTable) else post_polarity(F.col("text"), plex)
+    emoji_label = F.lit(None).cast("string") if isinstance(elex, EmojiTable) else S.emoji_label(F.col("emojis"), elex)
+    out = s.select(
         "post_id",
         TM.parse_created_at(F.col("created_at")).alias("created_at"),
         "country",
         "location",
         "text",
-        post_polarity(F.col("text"), plex).alias("polarity"),
+        polarity.alias("polarity"),
         F.when(has, F.array_join("emojis", "")).alias("emoji"),
-        F.when(has, S.emoji_label(F.col("emojis"), elex)).alias("emoji_sentiment"),
+        F.when(has, emoji_label).alias("emoji_sentiment"),
         "emojis",
         F.col("created_at").alias("created_at_raw"),
-    ).withColumn("text_sentiment", S.label_from_score(F.col("polarity")))
+    )
+    if isinstance(plex, PolarityTable):
+        pol = J.post_polarity(s.select("post_id", "text"), plex.df).withColumnRenamed("polarity", "_pol")
+        out = out.join(pol, "post_id", "left").withColumn("polarity", F.col("_pol")).drop("_pol")
+    if isinstance(elex, EmojiTable):
+        labels = J.emoji_labels(s.where(has), elex.df).withColumnRenamed("emoji_sentiment", "_es")
+        out = out.join(labels, "post_id", "left").withColumn("emoji_sentiment", F.col("_es")).drop("_es")
+    return out.withColumn("text_sentiment", S.label_from_score(F.col("polarity")))
 
 
 ENRICHED_COLUMNS = [

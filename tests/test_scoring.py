@@ -91,3 +91,33 @@ def test_explode_matches_extract(spark):
     assert rows == [(0, 0, "😀"), (0, 1, "😀"), (0, 2, "😢"), (3, 0, "\U0001F44D"), (3, 1, "\U0001F3FD")]
     sizes = scoring.extract_emojis(df).agg(F.sum(F.size("emojis"))).first()[0]
     assert sizes == len(rows)
+
+
+def test_join_scorers_match_literal_scorers(spark, small_dir):
+    """Lexicons kept as tables (forced with a zero bound) give the same results as embedded ones."""
+    from skylark.operators.lexicons import PolarityTable, WordTable, EmojiTable
+    from skylark.sources.tables import read_table
+
+    posts = read_table(spark, small_dir, "posts")
+    lex_df = read_table(spark, small_dir, "polarity_lexicon")
+    words_df = read_table(spark, small_dir, "word_lists")
+    emoji_df = read_table(spark, small_dir, "emoji_lexicon")
+    small = (load_polarity_lexicon(lex_df), load_word_lists(words_df), load_emoji_lexicon(emoji_df))
+    large = (load_polarity_lexicon(lex_df, 0), load_word_lists(words_df, 0), load_emoji_lexicon(emoji_df, 0))
+    assert isinstance(large[0], PolarityTable) and isinstance(large[1], WordTable) and isinstance(large[2], EmojiTable)
+
+    def rows(df, cols):
+        return sorted(tuple(round(v, 9) if isinstance(v, float) else v for v in (r[c] for c in cols)) for r in df.collect())
+
+    cols = ["post_id", "polarity", "text_sentiment"]
+    assert rows(scoring.text_sentiment(posts, small[0]), cols) == rows(scoring.text_sentiment(posts, large[0]), cols)
+    cols = ["post_id", "sentence_no", "polarity"]
+    assert rows(scoring.sentence_polarity(posts, small[0]), cols) == rows(scoring.sentence_polarity(posts, large[0]), cols)
+    cols = ["post_id", "score", "wordlist_sentiment"]
+    assert rows(scoring.wordlist_sentiment(posts, small[1]), cols) == rows(scoring.wordlist_sentiment(posts, large[1]), cols)
+    cols = ["post_id", "wordlist_sentiment"]
+    assert rows(scoring.with_wordlist_label(posts, small[1]), cols) == rows(scoring.with_wordlist_label(posts, large[1]), cols)
+    cols = ["post_id", "emoji", "emoji_sentiment"]
+    assert rows(scoring.emoji_sentiment(posts, small[2]), cols) == rows(scoring.emoji_sentiment(posts, large[2]), cols)
+    cols = ["post_id", "created_at", "polarity", "text_sentiment", "emoji", "emoji_sentiment"]
+    assert rows(scoring.enrich(posts, small[0], small[2]), cols) == rows(scoring.enrich(posts, large[0], large[2]), cols)
