@@ -15,7 +15,6 @@ from skylark.functions import emoji as E
 from skylark.functions import sentiment as S
 from skylark.functions import text as X
 from skylark.functions import times as TM
-from skylark.functions.geo import parse_location
 from skylark.operators import lexicon_joins as J
 from skylark.operators.lexicons import EmojiLexicon, EmojiTable, PolarityLexicon, PolarityTable, WordLists, WordTable
 
@@ -165,7 +164,3 @@ ENRICHED_COLUMNS = [
     "polarity", "text_sentiment", "emoji", "emoji_sentiment",
 ]
 
-
-def with_point(df: DataFrame, column: str = "location") -> DataFrame:
-    """Adds point struct<lat,lon> parsed from a 'lat,lon' column."""
-    return df.withColumn("point", parse_location(F.col(column)))

@@ -96,17 +96,6 @@ def headline_totals(spark: SparkSession, folder: str) -> DataFrame:
     return panels.headline_totals(Inputs(spark, folder).posts)
 
 
-def label_counts_wordlist(spark: SparkSession, folder: str) -> DataFrame:
-    """Word-list label counts over all posts with text, largest first (the minimum slice)."""
-    inp = Inputs(spark, folder)
-    return (
-        scoring.wordlist_sentiment(inp.posts, inp.word_lists)
-        .groupBy(F.col("wordlist_sentiment").alias("label"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("label"))
-    )
-
-
 # Reference SQL (DuckDB, tables registered as views by name).
 TOKENIZE_TEXT_SQL = f"SELECT post_id, {Q.tokens('text')} AS tokens FROM posts WHERE text IS NOT NULL"
 SPLIT_SENTENCES_SQL = Q.SENTENCES

@@ -64,7 +64,8 @@ def enrich_posts(spark: SparkSession, folder: str, out: str | None = None, trigg
     return BatchTable(f"{out}/text_posts").read(spark, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
-def _sync(spark: SparkSession, source: DataFrame, view: DataFrame, out: str, trigger=None) -> None:
+def _sync(view: DataFrame, out: str, trigger=None) -> None:
+    """Create-only append of a streaming view: each post_id enters the table once."""
     deduped = view.dropDuplicates(["post_id"])
     writer = (
         deduped.writeStream.format("parquet")
@@ -110,7 +111,7 @@ def sync_post_index(spark: SparkSession, folder: str, out: str | None = None, tr
     out = out or new_run_dir(spark, "post_index")
     enrich_stream(spark, folder, f"{out}/enrich", trigger)
     src = spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id long").parquet(f"{out}/enrich/text_posts")
-    _sync(spark, src, post_serving_view(src), f"{out}/index", trigger)
+    _sync(post_serving_view(src), f"{out}/index", trigger)
     return spark.read.schema(POST_INDEX_SCHEMA).parquet(f"{out}/index/table")
 
 
@@ -124,7 +125,7 @@ def sync_emoji_index(spark: SparkSession, folder: str, out: str | None = None, t
         ("batch_id", "long"),
     ))
     src = spark.readStream.schema(schema).parquet(f"{out}/enrich/emoji_posts")
-    _sync(spark, src, emoji_serving_view(src), f"{out}/index", trigger)
+    _sync(emoji_serving_view(src), f"{out}/index", trigger)
     return spark.read.schema(EMOJI_INDEX_SCHEMA).parquet(f"{out}/index/table")
 
 

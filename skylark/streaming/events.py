@@ -21,7 +21,6 @@ from skylark.session import new_run_dir
 from skylark.sources.tables import read_stream_table
 from skylark.streaming.common import BatchTable, prior_max, run
 
-LATENESS = _dt.timedelta(hours=2)
 ARRIVAL_ORDER = ["landed_at", "post_id"]
 
 

@@ -121,3 +121,16 @@ def test_join_scorers_match_literal_scorers(spark, small_dir):
     assert rows(scoring.emoji_sentiment(posts, small[2]), cols) == rows(scoring.emoji_sentiment(posts, large[2]), cols)
     cols = ["post_id", "created_at", "polarity", "text_sentiment", "emoji", "emoji_sentiment"]
     assert rows(scoring.enrich(posts, small[0], small[2]), cols) == rows(scoring.enrich(posts, large[0], large[2]), cols)
+
+
+def test_word_list_files(spark, tmp_path):
+    from skylark.sources.lexicon_files import read_word_list_files
+
+    # Made-up word files for the test: repeats, a capitalised copy, padding, a word on both lists.
+    (tmp_path / "pos.txt").write_text("good\ngreat\nGood\n great\nboth\ngood\n", encoding="utf-8")
+    (tmp_path / "neg.txt").write_text("bad\nboth\nawful \n", encoding="utf-8")
+    lists = load_word_lists(read_word_list_files(spark, str(tmp_path / "pos.txt"), str(tmp_path / "neg.txt")))
+    assert lists.positive == {"good", "great", "Good", " great", "both"}
+    assert lists.negative == {"bad", "awful "}
+    row = scoring.wordlist_sentiment(posts_df(spark, ["both bad bad good"]), lists).first()
+    assert row["score"] == 0.0 and row["wordlist_sentiment"] == "neu"
