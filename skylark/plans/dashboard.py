@@ -6,7 +6,6 @@ and reads the enriched posts, so Spark prunes each panel to the columns it uses.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +14,7 @@ from skylark.operators import panels, regions, reports, scoring
 from skylark.operators.panels import DEFAULT_NOW, in_range
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
+from skylark.session import new_run_dir
 
 DEFAULT_VIEWPORT = (-60.0, -120.0, 20.0, -30.0)
 
@@ -108,17 +108,21 @@ def hourly_top_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame
 def home_dashboard(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
     """Every home-page panel refreshed from one pass over the posts.
 
-    The last two hours of enriched posts are scored once and kept in memory;
-    the headline totals read all posts. The panels are returned as one long
-    table: panel name, key, minute, n and a value (share, weight or mean point).
+    The last two hours of enriched posts are scored once and written to the
+    shared folder (cutting the lineage, so a lost executor does not redo the
+    scoring); every panel reads that table. The headline totals read all posts.
+    The panels are returned as one long table: panel name, key, minute, n and
+    a value (share, weight or mean point).
     """
     inp = Inputs(spark, folder)
     enriched = inp.enriched()
-    recent = (
+    recent_path = f"{new_run_dir(spark, 'home_dashboard')}/recent"
+    (
         enriched.where(in_range(F.col("created_at"), now))
         .select("post_id", "created_at", "country", "location", "emoji", "text_sentiment", "emoji_sentiment")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .write.parquet(recent_path)
     )
+    recent = spark.read.parquet(recent_path)
     series = inp.series
 
     def rows(df, panel, key, minute=None, n="n", value=None, value2=None):

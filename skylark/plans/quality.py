@@ -10,6 +10,7 @@ from skylark.operators import approx, clustering, reports, scoring
 from skylark.operators.panels import DEFAULT_NOW
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
+from skylark.session import new_run_dir
 
 
 def post_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +45,7 @@ def cluster_posts(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     terms = scoring.scored(inp.posts).select(
         "post_id", X.english_terms(X.tokenize(F.col("text")), inp.stop_words).alias("terms")
     )
-    return clustering.cluster_posts(terms, k=k)
+    return clustering.cluster_posts(terms, f"{new_run_dir(spark, 'clusters')}/features", k=k)
 
 
 # Reference SQL (DuckDB, tables registered as views by name).
