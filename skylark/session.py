@@ -13,9 +13,11 @@ def prepare(spark: SparkSession) -> SparkSession:
 
     Adaptive execution lets Spark coalesce small shuffle partitions, split
     skewed join partitions and switch a join to broadcast once the real size of
-    a side is known.
+    a side is known. JSON payloads with a repeated key are read like common
+    JSON parsers do (the last value wins) instead of being rejected.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skylark.functions import times as TM
 from skylark.operators.panels import DEFAULT_NOW
 from skylark.plans import sql_fragments as Q
-from skylark.session import new_run_dir
+from skylark.session import new_run_dir, prepare
 from skylark.sources.tables import read_stream_table
 from skylark.streaming.common import BatchTable, prior_max, run
 
@@ -56,7 +56,7 @@ def _save_watermark(batch_t: DataFrame, state: BatchTable, spark: SparkSession,
 def stream_late_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
                       max_files_per_trigger=None) -> DataFrame:
     """Posts more than two hours behind the watermark, written to a side table."""
-    out = out or new_run_dir(spark, "late_posts")
+    out = out or new_run_dir(prepare(spark), "late_posts")
     late_table = BatchTable(f"{out}/late")
     state = BatchTable(f"{out}/watermark")
 
@@ -87,7 +87,7 @@ def stream_timeline(spark: SparkSession, folder: str, out: str | None = None, tr
     """
     from skylark.functions.text import is_scored
 
-    out = out or new_run_dir(spark, "timeline")
+    out = out or new_run_dir(prepare(spark), "timeline")
     deltas = BatchTable(f"{out}/deltas")
     state = BatchTable(f"{out}/watermark")
 
@@ -123,7 +123,7 @@ def stream_trailing_counts(spark: SparkSession, folder: str, now=DEFAULT_NOW, ke
     """
     from skylark.functions.text import is_scored
 
-    out = out or new_run_dir(spark, "trailing")
+    out = out or new_run_dir(prepare(spark), "trailing")
     partials = BatchTable(f"{out}/partials")
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     t = TM.parse_created_at(F.col("created_at"))
@@ -202,7 +202,7 @@ def stream_dedupe_posts(spark: SparkSession, folder: str, out: str | None = None
     time and saved per batch id beside the output, so a restart or a replayed
     batch recomputes the same rows from the same saved state.
     """
-    out = out or new_run_dir(spark, "dedupe")
+    out = out or new_run_dir(prepare(spark), "dedupe")
     kept_table = BatchTable(f"{out}/kept")
     states = BatchTable(f"{out}/state")
 

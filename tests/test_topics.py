@@ -38,6 +38,7 @@ PAYLOADS = [
     b'{"text":"ok","lang":"en"}', b'[]', b'42', b'null', b'{}', b'', b'{"text":',
     b'\xff\xfe{"text":"a"}', b'{"text":null}', b'{"text":5}', b' {"text":"pad"} ',
     b'{"text":"a"}{"text":"b"}', b'"str"', b'{"text":"\\u00e9\\ud83d\\ude00"}', None,
+    b'{"text":"first","text":"last"}', b'{"text":"n","x":NaN}',
 ]
 
 
@@ -47,8 +48,14 @@ def messages(spark):
 
 
 def test_classify_matches_json_module(spark):
-    got = {r["offset"]: r["reason"] for r in topics.classify(messages(spark)).collect()}
-    assert got == {i: expected_reason(v) for i, v in enumerate(PAYLOADS)}
+    from skylark.session import prepare
+
+    prepare(spark)
+    rows = topics.classify(messages(spark)).collect()
+    assert {r["offset"]: r["reason"] for r in rows} == {i: expected_reason(v) for i, v in enumerate(PAYLOADS)}
+    texts = {r["offset"]: r["_text"] for r in rows if r["reason"] is None}
+    assert texts == {i: json.loads(v.decode("utf-8"), strict=False)["text"] for i, v in enumerate(PAYLOADS)
+                     if expected_reason(v) is None}
 
 
 def test_is_json(spark):
