@@ -59,7 +59,8 @@ def enrich_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_
 def enrich_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
                  max_files_per_trigger=None) -> DataFrame:
     """Stream-enrich all landed posts and return the text-sentiment table."""
-    out = out or new_run_dir(prepare(spark), "enrich")
+    prepare(spark)
+    out = out or new_run_dir(spark, "enrich")
     enrich_stream(spark, folder, out, trigger, max_files_per_trigger)
     return BatchTable(f"{out}/text_posts").read(spark, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
@@ -108,7 +109,8 @@ EMOJI_INDEX_SCHEMA = "post_id long, created_at timestamp, emoji string, country
 
 def sync_post_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None) -> DataFrame:
     """Keep the post serving table current from the enriched-post stream, create-only."""
-    out = out or new_run_dir(prepare(spark), "post_index")
+    prepare(spark)
+    out = out or new_run_dir(spark, "post_index")
     enrich_stream(spark, folder, f"{out}/enrich", trigger)
     src = spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id long").parquet(f"{out}/enrich/text_posts")
     _sync(post_serving_view(src), f"{out}/index", trigger)
@@ -117,7 +119,8 @@ def sync_post_index(spark: SparkSession, folder: str, out: str | None = None, tr
 
 def sync_emoji_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None) -> DataFrame:
     """Keep the emoji serving table current from the emoji-post stream, create-only."""
-    out = out or new_run_dir(prepare(spark), "emoji_index")
+    prepare(spark)
+    out = out or new_run_dir(spark, "emoji_index")
     enrich_stream(spark, folder, f"{out}/enrich", trigger)
     schema = ", ".join(f"{c} {t}" for c, t in (
         ("post_id", "long"), ("created_at", "timestamp"), ("country", "string"), ("location", "string"),
@@ -132,7 +135,8 @@ def sync_emoji_index(spark: SparkSession, folder: str, out: str | None = None, t
 def stream_wordlist_labels(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
                            max_files_per_trigger=None) -> DataFrame:
     """Label each newly landed post by word-list sentiment and append it (about every 10 s live)."""
-    out = out or new_run_dir(prepare(spark), "wordlist_labels")
+    prepare(spark)
+    out = out or new_run_dir(spark, "wordlist_labels")
     lists = Inputs(spark, folder).word_lists
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     labelled = scoring.with_wordlist_label(stream.where(F.col("text").isNotNull()), lists).select(
@@ -171,7 +175,8 @@ def _label_count_stream(spark: SparkSession, folder: str, out: str, trigger, max
 def stream_label_counts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
                         max_files_per_trigger=None) -> DataFrame:
     """Running word-list label counts; the count table is replaced after every trigger."""
-    out = out or new_run_dir(prepare(spark), "label_counts")
+    prepare(spark)
+    out = out or new_run_dir(spark, "label_counts")
 
     def publish(df: DataFrame, batch_id: int) -> None:
         df.coalesce(1).write.mode("overwrite").parquet(f"{out}/table")
@@ -183,7 +188,8 @@ def stream_label_counts(spark: SparkSession, folder: str, out: str | None = None
 def sync_count_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
                      max_files_per_trigger=None) -> DataFrame:
     """Publish running label counts to the count serving table, replacing its rows each update."""
-    out = out or new_run_dir(prepare(spark), "count_index")
+    prepare(spark)
+    out = out or new_run_dir(spark, "count_index")
 
     def publish(df: DataFrame, batch_id: int) -> None:
         view = df.select(F.col("label").cast("string").alias("sentiment_label"), F.col("n").cast("long").alias("count_sent"))
@@ -201,7 +207,8 @@ def stream_emoji_counts(spark: SparkSession, folder: str, out: str | None = None
     each trigger emits only changed counters (update mode), which are merged
     into a new version of the counter table keyed by batch id.
     """
-    out = out or new_run_dir(prepare(spark), "emoji_counts")
+    prepare(spark)
+    out = out or new_run_dir(spark, "emoji_counts")
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     from skylark.functions.emoji import extract_emojis
     from skylark.functions.text import is_scored

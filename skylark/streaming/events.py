@@ -56,7 +56,8 @@ def _save_watermark(batch_t: DataFrame, state: BatchTable, spark: SparkSession,
 def stream_late_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
                       max_files_per_trigger=None) -> DataFrame:
     """Posts more than two hours behind the watermark, written to a side table."""
-    out = out or new_run_dir(prepare(spark), "late_posts")
+    prepare(spark)
+    out = out or new_run_dir(spark, "late_posts")
     late_table = BatchTable(f"{out}/late")
     state = BatchTable(f"{out}/watermark")
 
@@ -87,7 +88,9 @@ def stream_timeline(spark: SparkSession, folder: str, out: str | None = None, tr
     """
     from skylark.functions.text import is_scored
 
-    out = out or new_run_dir(prepare(spark), "timeline")
+    prepare(spark)
+
+    out = out or new_run_dir(spark, "timeline")
     deltas = BatchTable(f"{out}/deltas")
     state = BatchTable(f"{out}/watermark")
 
@@ -123,7 +126,9 @@ def stream_trailing_counts(spark: SparkSession, folder: str, now=DEFAULT_NOW, ke
     """
     from skylark.functions.text import is_scored
 
-    out = out or new_run_dir(prepare(spark), "trailing")
+    prepare(spark)
+
+    out = out or new_run_dir(spark, "trailing")
     partials = BatchTable(f"{out}/partials")
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     t = TM.parse_created_at(F.col("created_at"))
@@ -202,7 +207,8 @@ def stream_dedupe_posts(spark: SparkSession, folder: str, out: str | None = None
     time and saved per batch id beside the output, so a restart or a replayed
     batch recomputes the same rows from the same saved state.
     """
-    out = out or new_run_dir(prepare(spark), "dedupe")
+    prepare(spark)
+    out = out or new_run_dir(spark, "dedupe")
     kept_table = BatchTable(f"{out}/kept")
     states = BatchTable(f"{out}/state")
 
