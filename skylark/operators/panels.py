@@ -27,6 +27,25 @@ def in_range(ts: Column, now, span: _dt.timedelta = TWO_HOURS) -> Column:
     return ts.between(TM.ts_literal(end - span), TM.ts_literal(end))
 
 
+# Date partition column of a landed posts table (the UTC date of created_at).
+PARTITION_DATE = "event_date"
+
+
+def prune_to_range(posts: DataFrame, now, span: _dt.timedelta = TWO_HOURS) -> DataFrame:
+    """Keep only the date partitions that can hold posts of [now - span, now].
+
+    When the posts table is partitioned by event_date, Spark turns this into
+    partition filters and lists only those folders; on an unpartitioned table
+    it is a no-op. Posts without a readable time (null event_date) cannot be
+    in the range anyway.
+    """
+    if PARTITION_DATE not in posts.columns:
+        return posts
+    end = TM.to_instant(now)
+    start = end - span
+    return posts.where(F.col(PARTITION_DATE).between(F.lit(start.date()), F.lit(end.date())))
+
+
 def timeline_grid(spark, series: list[str], now, span: _dt.timedelta = TWO_HOURS) -> DataFrame:
     """One row per (series, UTC minute) from the minute of now - span to the minute of now."""
     end = TM.to_instant(now)

@@ -22,25 +22,25 @@ DEFAULT_VIEWPORT = (-60.0, -120.0, 20.0, -30.0)
 def post_timeline(spark: SparkSession, folder: str, now=DEFAULT_NOW, series=None) -> DataFrame:
     """Scored posts per minute per country series over two hours, zeros filled."""
     inp = Inputs(spark, folder)
-    return panels.post_timeline(spark, inp.enriched(), list(series or inp.series), now)
+    return panels.post_timeline(spark, inp.enriched_recent(now), list(series or inp.series), now)
 
 
 def post_timeline_any_field(spark: SparkSession, folder: str, now=DEFAULT_NOW, series=None) -> DataFrame:
     """Per-minute series counts matching any series word in the text or country."""
     inp = Inputs(spark, folder)
-    return panels.post_timeline_any_field(spark, inp.enriched(), list(series or inp.series), now)
+    return panels.post_timeline_any_field(spark, inp.enriched_recent(now), list(series or inp.series), now)
 
 
 def emoji_timeline(spark: SparkSession, folder: str, now=DEFAULT_NOW, series=None) -> DataFrame:
     """Emoji posts per minute per country series over two hours, zeros filled."""
     inp = Inputs(spark, folder)
-    emoji_posts = inp.enriched().where(F.col("emoji").isNotNull())
+    emoji_posts = inp.enriched_recent(now).where(F.col("emoji").isNotNull())
     return panels.post_timeline(spark, emoji_posts, list(series or inp.series), now)
 
 
 def geo_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precision: int = 2) -> DataFrame:
     """Scored posts of the last two hours per geohash cell with the cell's mean point."""
-    return panels.geo_heatmap(Inputs(spark, folder).enriched(), now, precision)
+    return panels.geo_heatmap(Inputs(spark, folder).enriched_recent(now), now, precision)
 
 
 def viewport_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precision: int = 2,
@@ -48,7 +48,7 @@ def viewport_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precisio
     """The heat map limited to the posts whose point lies in the visible viewport."""
     south, west, north, east = viewport
     p = G.parse_location(F.col("location"))
-    posts = Inputs(spark, folder).enriched().where(
+    posts = Inputs(spark, folder).enriched_recent(now).where(
         regions.in_viewport(p["lat"], p["lon"], south, west, north, east)
     )
     return panels.geo_heatmap(posts, now, precision)
@@ -56,24 +56,24 @@ def viewport_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precisio
 
 def text_sentiment_share(spark: SparkSession, folder: str, now=DEFAULT_NOW, size: int = 5) -> DataFrame:
     """Top text labels of the last two hours with counts and shares."""
-    posts = Inputs(spark, folder).enriched().where(in_range(F.col("created_at"), now))
+    posts = Inputs(spark, folder).enriched_recent(now).where(in_range(F.col("created_at"), now))
     return panels.top_share(posts, "text_sentiment", size)
 
 
 def emoji_sentiment_share(spark: SparkSession, folder: str, now=DEFAULT_NOW, size: int = 5) -> DataFrame:
     """Top emoji labels of the last two hours with counts and shares."""
-    posts = Inputs(spark, folder).enriched().where(in_range(F.col("created_at"), now))
+    posts = Inputs(spark, folder).enriched_recent(now).where(in_range(F.col("created_at"), now))
     return panels.top_share(posts, "emoji_sentiment", size)
 
 
 def emoji_cloud(spark: SparkSession, folder: str, now=DEFAULT_NOW, size: int = 50) -> DataFrame:
     """Top whole emoji strings of the last two hours with display weights."""
-    return panels.emoji_cloud(Inputs(spark, folder).enriched(), now, size)
+    return panels.emoji_cloud(Inputs(spark, folder).enriched_recent(now), now, size)
 
 
 def region_sentiment_summary(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
     """Per country over the last two hours: labels, shares, emoji posts and top emoji."""
-    return reports.region_sentiment_summary(Inputs(spark, folder).enriched(), now)
+    return reports.region_sentiment_summary(Inputs(spark, folder).enriched_recent(now), now)
 
 
 def country_sentiment_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def home_dashboard(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFra
     a value (share, weight or mean point).
     """
     inp = Inputs(spark, folder)
-    enriched = inp.enriched()
+    enriched = inp.enriched_recent(now)
     recent_path = f"{new_run_dir(spark, 'home_dashboard')}/recent"
     (
         enriched.where(in_range(F.col("created_at"), now))

@@ -13,6 +13,7 @@ from skylark.operators.lexicons import (
     load_polarity_lexicon,
     load_word_lists,
 )
+from skylark.operators.panels import TWO_HOURS, prune_to_range
 from skylark.operators.sizing import bounded_values, spread
 from skylark.session import prepare
 from skylark.sources.tables import read_table
@@ -59,6 +60,10 @@ class Inputs:
         """Every distinct country of the search regions, sorted."""
         return sorted(v for v in bounded_values(self.table("geo_regions"), "country") if v is not None)
 
+    def enriched_recent(self, now, span=TWO_HOURS) -> DataFrame:
+        """Enriched posts of the date partitions that can hold [now - span, now]."""
+        return scoring.enrich(spread(prune_to_range(self.posts, now, span)), self.polarity, self.emoji_lexicon)
+
     def enriched(self, posts: DataFrame | None = None) -> DataFrame:
         """Scored posts with parsed time, text and emoji sentiment."""
         return scoring.enrich(self.posts_spread if posts is None else posts, self.polarity, self.emoji_lexicon)

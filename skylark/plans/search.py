@@ -68,7 +68,7 @@ def search_annotations(spark: SparkSession, folder: str, query: str = DEFAULT_QU
     from skylark.functions import times as TM
 
     return (
-        inp.enriched()
+        inp.enriched_recent(now)
         .where(in_range(F.col("created_at"), now) & X.any_token(fields, tokens))
         .select("post_id", TM.truncate_utc(F.col("created_at"), 60).alias("minute"), "text")
     )
@@ -82,13 +82,13 @@ def search_term_timeline(spark: SparkSession, folder: str, query: str = DEFAULT_
     """
     inp = Inputs(spark, folder)
     tokens = search.query_tokens(spark, query)
-    hits = inp.enriched().where(X.any_token(X.tokenize(F.col("text")), tokens)).withColumn("country", F.lit(query))
+    hits = inp.enriched_recent(now).where(X.any_token(X.tokenize(F.col("text")), tokens)).withColumn("country", F.lit(query))
     return panels.post_timeline(spark, hits, [query], now).withColumnRenamed("country", "query")
 
 
 def _phrase_posts(spark: SparkSession, inp: Inputs, phrase: str, now) -> DataFrame:
     toks = search.phrase_tokens(spark, phrase)
-    return inp.enriched().where(in_range(F.col("created_at"), now) & search.phrase_match(F.col("text"), toks))
+    return inp.enriched_recent(now).where(in_range(F.col("created_at"), now) & search.phrase_match(F.col("text"), toks))
 
 
 def phrase_heatmap(spark: SparkSession, folder: str, phrase: str = DEFAULT_PHRASE, now=DEFAULT_NOW,

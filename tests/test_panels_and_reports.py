@@ -191,3 +191,21 @@ def test_home_dashboard_panels_agree(spark, small_dir):
 def test_search_page_parts(spark, small_dir):
     parts = {r["part"] for r in search.search_page(spark, small_dir).collect()}
     assert {"hit_count", "post_hits", "emoji_hits", "annotations"} <= parts
+
+
+def test_two_hour_panels_prune_date_partitions(spark, small_dir, tmp_path):
+    """A posts table partitioned by event_date gives the same panels and lists only recent partitions."""
+    from skylark.functions import times as TM
+
+    base = str(tmp_path / "tables")
+    for name in ("polarity_lexicon", "emoji_lexicon", "word_lists", "stop_words", "geo_regions"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    posts = spark.read.parquet(f"{small_dir}/posts.parquet")
+    posts.withColumn("event_date", TM.utc_date(TM.parse_created_at(F.col("created_at")))) \
+        .write.partitionBy("event_date").parquet(f"{base}/posts.parquet")
+    for job in (dashboard.post_timeline, dashboard.geo_heatmap, dashboard.emoji_cloud,
+                dashboard.text_sentiment_share, dashboard.region_sentiment_summary, search.search_annotations):
+        a, b = job(spark, small_dir), job(spark, base)
+        assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), job.__name__
+    plan = dashboard.geo_heatmap(spark, base)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
