@@ -23,7 +23,7 @@ def collect_poll_posts(spark: SparkSession, folder: str, n: int = 3000, seconds:
     inp = Inputs(spark, folder)
     rows = polls.collect_poll_posts(inp.table("poll_results"), inp.table("geo_regions"), n, seconds)
     run = new_run_dir(spark, "poll_posts")
-    rows.write.mode("overwrite").parquet(f"{run}/rows")
+    rows.write.parquet(f"{run}/rows")
     kept = spark.read.parquet(f"{run}/rows")
     options = dict(sink_options or {"path": f"{run}/messages"})
     topics.publish_posts(kept, sink_format, options, topic)

@@ -113,8 +113,7 @@ def build_term_postings(spark: SparkSession, folder: str, path: str | None = Non
     """
     inp = Inputs(spark, folder)
     out = path or new_run_dir(spark, "term_postings")
-    search.write_postings(search.term_postings(scoring.scored(inp.posts)), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(search.write_postings(search.term_postings(scoring.scored(inp.posts)), out))
 
 
 def search_page(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, now=DEFAULT_NOW,

@@ -1,8 +1,9 @@
 """Snapshot, serving-table and incremental-copy jobs.
 
-Snapshots are replaced with an overwrite write. Serving tables are catalog
-tables with a declared schema: a rebuild drops the table entry, recreates it at
-its location and overwrites its rows from the full input. Incremental copies
+Snapshots are replaced by writing a new version folder that readers take as
+current (nothing is deleted). Serving tables are catalog tables with a
+declared schema: a rebuild drops the table entry, recreates it at a new
+version folder under its location and backfills it from the full input. Incremental copies
 keep a post-id high-water mark in a small versioned table, so a restart
 continues from the last saved mark.
 """
@@ -19,13 +20,14 @@ from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
 from skylark.sources import topics
+from skylark.sources.versioned import VersionedTable, new_version
 from skylark.streaming.enrich import EMOJI_INDEX_SCHEMA, POST_INDEX_SCHEMA, emoji_serving_view, post_serving_view
 
 
 def overwrite_snapshot(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at path with df and return the table as stored."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the snapshot at path with df (a new current version) and return it as stored."""
+    table = VersionedTable(path)
+    return df.sparkSession.read.parquet(table.write(df))
 
 
 def rebuild_serving_table(df: DataFrame, schema: str, name: str, location: str) -> DataFrame:
@@ -33,8 +35,8 @@ def rebuild_serving_table(df: DataFrame, schema: str, name: str, location: str)
     spark = df.sparkSession
     typed = T.StructType.fromDDL(schema) if hasattr(T.StructType, "fromDDL") else spark.createDataFrame([], schema).schema
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet", schema=typed)
-    df.to(typed).write.insertInto(name, overwrite=True)
+    spark.catalog.createTable(name, path=f"{location.rstrip('/')}/version={new_version()}", source="parquet", schema=typed)
+    df.to(typed).write.insertInto(name)
     return spark.table(name)
 
 

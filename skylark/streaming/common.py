@@ -2,8 +2,9 @@
 
 * run: start a query with a trigger (availableNow for catch-up runs,
   processingTime for live refresh) and wait when it is a catch-up run.
-* BatchTable: a table written by foreachBatch into one folder per batch id,
-  so a replayed batch overwrites its own folder (idempotent writes).
+* BatchTable: a table written by foreachBatch into one folder per batch id;
+  a replayed batch adds a new attempt and readers take one attempt per batch
+  (idempotent, and nothing is deleted).
 * prior_max: for each row, the largest value among rows strictly before it in
   arrival order, computed without gathering the batch into one task.
 """
@@ -13,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skylark.sources.versioned import child_dirs, is_complete, new_version
+
 BATCH_COLUMN = "batch_id"
 
 
@@ -31,31 +34,52 @@ def run(writer, trigger: dict | None = None):
 
 
 class BatchTable:
-    """A Parquet table with one folder per micro-batch id (batch_id=N)."""
+    """A Parquet table with one folder per micro-batch id (batch_id=N).
+
+    Each write of a batch goes to a new attempt folder under its batch id, so
+    a replayed batch never deletes anything; readers take the newest complete
+    attempt of every batch, which holds the same rows as any other attempt.
+    """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        """Replace this batch's folder; replaying the batch leaves the same rows."""
-        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
+        df.write.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}/attempt={new_version()}")
+
+    def _attempts(self, spark: SparkSession, keep) -> list[str]:
+        paths = []
+        for name in child_dirs(spark, self.path):
+            if not name.startswith(f"{BATCH_COLUMN}="):
+                continue
+            if not keep(int(name.split("=", 1)[1])):
+                continue
+            done = [a for a in child_dirs(spark, f"{self.path}/{name}")
+                    if a.startswith("attempt=") and is_complete(spark, f"{self.path}/{name}/{a}")]
+            if done:
+                paths.append(f"{self.path}/{name}/{max(done)}")
+        return paths
+
+    def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        return spark.read.option("basePath", self.path).parquet(*paths).drop("attempt")
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches; an empty table of `schema` when no batch has been written."""
-        try:
-            return spark.read.parquet(self.path)
-        except Exception:
+        paths = self._attempts(spark, lambda b: True)
+        if not paths:
             if schema is None:
-                raise
+                raise FileNotFoundError(f"no batch written under {self.path}")
             return spark.createDataFrame([], schema + f", {BATCH_COLUMN} long")
-
-    def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        """Rows of all batches before batch_id, or None when there are none yet."""
-        try:
-            df = spark.read.parquet(self.path)
-        except Exception:  # no batch written yet
-            return None
-        return df.where(F.col(BATCH_COLUMN) < batch_id)
+        return self._read(spark, paths)
+
+    def latest_before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
+        """Rows of the newest batch before batch_id (any batch when None), or None."""
+        ids = [int(n.split("=", 1)[1]) for n in child_dirs(spark, self.path) if n.startswith(f"{BATCH_COLUMN}=")]
+        for bid in sorted((i for i in ids if batch_id is None or i < batch_id), reverse=True):
+            paths = self._attempts(spark, lambda b, bid=bid: b == bid)
+            if paths:
+                return self._read(spark, paths)
+        return None
 
 
 def prior_max(df: DataFrame, value: str, order: list[str], block: Column, carry=None, out: str = "_prior") -> DataFrame:

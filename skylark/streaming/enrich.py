@@ -23,6 +23,7 @@ from skylark.plans.inputs import Inputs
 from skylark.plans import sql_fragments as Q
 from skylark.session import new_run_dir, prepare
 from skylark.sources.tables import read_stream_table
+from skylark.sources.versioned import VersionedTable
 from skylark.streaming.common import BatchTable, run
 
 ENRICHED_SCHEMA = (
@@ -41,7 +42,7 @@ def enrich_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_
     marks = BatchTable(f"{out}/marks")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        before = marks.read_before(spark, batch_id)
+        before = marks.latest_before(spark, batch_id)
         mark = before.agg(F.max("mark")).first()[0] if before is not None else None
         fresh = spread(batch if mark is None else batch.where(F.col("post_id") > F.lit(mark)))
         enriched = scoring.enrich(fresh, plex, elex).select(*ENRICHED_COLUMNS).persist()
@@ -112,7 +113,7 @@ def sync_post_index(spark: SparkSession, folder: str, out: str | None = None, tr
     prepare(spark)
     out = out or new_run_dir(spark, "post_index")
     enrich_stream(spark, folder, f"{out}/enrich", trigger)
-    src = spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id long").parquet(f"{out}/enrich/text_posts")
+    src = spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id long, attempt string").parquet(f"{out}/enrich/text_posts")
     _sync(post_serving_view(src), f"{out}/index", trigger)
     return spark.read.schema(POST_INDEX_SCHEMA).parquet(f"{out}/index/table")
 
@@ -125,7 +126,7 @@ def sync_emoji_index(spark: SparkSession, folder: str, out: str | None = None, t
     schema = ", ".join(f"{c} {t}" for c, t in (
         ("post_id", "long"), ("created_at", "timestamp"), ("country", "string"), ("location", "string"),
         ("polarity", "double"), ("text_sentiment", "string"), ("emoji", "string"), ("emoji_sentiment", "string"),
-        ("batch_id", "long"),
+        ("batch_id", "long"), ("attempt", "string"),
     ))
     src = spark.readStream.schema(schema).parquet(f"{out}/enrich/emoji_posts")
     _sync(emoji_serving_view(src), f"{out}/index", trigger)
@@ -178,11 +179,13 @@ def stream_label_counts(spark: SparkSession, folder: str, out: str | None = None
     prepare(spark)
     out = out or new_run_dir(spark, "label_counts")
 
+    table = VersionedTable(f"{out}/table")
+
     def publish(df: DataFrame, batch_id: int) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(f"{out}/table")
+        table.write(df.coalesce(1))
 
     _label_count_stream(spark, folder, out, trigger, max_files_per_trigger, publish)
-    return spark.read.schema("label string, n long").parquet(f"{out}/table").orderBy(F.desc("n"), F.asc("label"))
+    return table.read(spark, "label string, n long").orderBy(F.desc("n"), F.asc("label"))
 
 
 def sync_count_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
@@ -191,12 +194,14 @@ def sync_count_index(spark: SparkSession, folder: str, out: str | None = None, t
     prepare(spark)
     out = out or new_run_dir(spark, "count_index")
 
+    table = VersionedTable(f"{out}/table")
+
     def publish(df: DataFrame, batch_id: int) -> None:
         view = df.select(F.col("label").cast("string").alias("sentiment_label"), F.col("n").cast("long").alias("count_sent"))
-        view.coalesce(1).write.mode("overwrite").parquet(f"{out}/table")
+        table.write(view.coalesce(1))
 
     _label_count_stream(spark, folder, out, trigger, max_files_per_trigger, publish)
-    return spark.read.schema("sentiment_label string, count_sent long").parquet(f"{out}/table")
+    return table.read(spark, "sentiment_label string, count_sent long")
 
 
 def stream_emoji_counts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
@@ -222,10 +227,9 @@ def stream_emoji_counts(spark: SparkSession, folder: str, out: str | None = None
     versions = BatchTable(f"{out}/versions")
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
-        prior = versions.read_before(spark, batch_id)
+        prior = versions.latest_before(spark, batch_id)
         if prior is not None:
-            last = prior.agg(F.max("batch_id")).first()[0]
-            current = prior.where(F.col("batch_id") == last).drop("batch_id")
+            current = prior.drop("batch_id")
             merged = current.join(changed, "emoji", "left_anti").unionByName(changed)
         else:
             merged = changed
@@ -235,9 +239,10 @@ def stream_emoji_counts(spark: SparkSession, folder: str, out: str | None = None
         "checkpointLocation", f"{out}/checkpoint"
     )
     run(writer, trigger)
-    latest = versions.read(spark, "emoji string, n long")
-    last = latest.agg(F.max("batch_id")).first()[0]
-    return latest.where(F.col("batch_id") == F.lit(last)).select("emoji", "n")
+    latest = versions.latest_before(spark, None)
+    if latest is None:
+        return spark.createDataFrame([], "emoji string, n long")
+    return latest.select("emoji", "n")
 
 
 # Reference SQL (DuckDB, tables registered as views by name): the final tables

@@ -30,7 +30,7 @@ def _arrival_block(seconds: int = 60):
 
 
 def _carried_watermark(state: BatchTable, spark: SparkSession, batch_id: int):
-    before = state.read_before(spark, batch_id)
+    before = state.latest_before(spark, batch_id)
     if before is None:
         return None
     return before.agg(F.max("max_t")).first()[0]
@@ -213,11 +213,8 @@ def stream_dedupe_posts(spark: SparkSession, folder: str, out: str | None = None
     states = BatchTable(f"{out}/state")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        prior = states.read_before(spark, batch_id)
-        state = None
-        if prior is not None:
-            last = prior.agg(F.max("batch_id")).first()[0]
-            state = prior.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None else None
+        prior = states.latest_before(spark, batch_id)
+        state = prior.drop("batch_id") if prior is not None else None
         kept, new_state = drop_recent_copies(batch, state)
         kept_table.write(kept, batch_id)
         states.write(new_state, batch_id)

@@ -90,3 +90,31 @@ def test_drop_recent_copies_two_levels(spark):
     kept, new_state = drop_recent_copies(df, state)
     assert sorted(r["post_id"] for r in kept.collect()) == [3, 5, 6]
     assert [r["last_landed"] for r in new_state.collect()] == [m(200)]
+
+
+def test_replays_and_rebuilds_keep_one_copy_and_delete_nothing(spark, small_dir, tmp_path):
+    import os
+
+    from skylark.plans import serving
+    from skylark.sources.versioned import VersionedTable
+    from skylark.streaming.common import BatchTable
+
+    table = BatchTable(str(tmp_path / "batches"))
+    rows = spark.createDataFrame([(1,), (2,)], "x long")
+    table.write(rows, 0)
+    table.write(rows, 0)  # a replay of batch 0
+    table.write(spark.createDataFrame([(3,)], "x long"), 1)
+    assert sorted(r["x"] for r in table.read(spark).collect()) == [1, 2, 3]
+    assert len(os.listdir(tmp_path / "batches" / "batch_id=0")) == 2
+    assert [r["x"] for r in table.latest_before(spark, 1).collect()] in ([1, 2], [2, 1])
+
+    snap = VersionedTable(str(tmp_path / "snap"))
+    snap.write(rows)
+    snap.write(spark.createDataFrame([(9,)], "x long"))
+    assert [r["x"] for r in snap.read(spark).collect()] == [9]
+
+    location = str(tmp_path / "index")
+    first = serving.rebuild_emoji_index(spark, small_dir, name="emoji_index_test", location=location).count()
+    second = serving.rebuild_emoji_index(spark, small_dir, name="emoji_index_test", location=location).count()
+    assert first == second > 0
+    assert len([d for d in os.listdir(location) if d.startswith("version=")]) == 2
