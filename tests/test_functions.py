@@ -1,4 +1,8 @@
-"""Column functions on hand-built rows, including malformed and edge-case values."""
+"""Column functions on hand-built rows, including malformed and edge-case values.
+
+All texts, timestamps and locations below are made up for the test; the
+malformed ones are broken on purpose.
+"""
 
 from __future__ import annotations
 

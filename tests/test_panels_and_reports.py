@@ -104,6 +104,7 @@ def test_any_field_timeline_counts_each_series_once(spark, small_dir):
 
 
 def test_first_n_candidates_blocks(spark, monkeypatch):
+    # Poll results made up for the test.
     rows = [(1, r, r, dt.datetime(2026, 5, 5), dt.datetime(2026, 5, 5), 0, "and") for r in range(1, 40)]
     rows += [(2, r, r, dt.datetime(2026, 5, 5), dt.datetime(2026, 5, 5), 0, "y") for r in (3, 9, 10, 11, 30)]
     df = spark.createDataFrame(rows, "poll_id long, result_rank int, status_id long, polled_at timestamp, created_at timestamp, region_id int, text string")
@@ -113,6 +114,7 @@ def test_first_n_candidates_blocks(spark, monkeypatch):
 
 
 def test_collect_walk_stops_after_first_stale(spark):
+    # Poll results made up for the test.
     polled = dt.datetime(2026, 5, 5, 12, 0, 0)
     ages = [0, 50, 51, 60, 10]  # rank order; the walk stops at the first stale result (age 51)
     rows = [(1, i + 1, 100 + i, polled, polled - dt.timedelta(seconds=a), 0, "this and that") for i, a in enumerate(ages)]
