@@ -236,3 +236,20 @@ c AS (
 )
 SELECT g.country, g.minute, coalesce(c.n, 0) AS n FROM ({_GRID}) g LEFT JOIN c ON c.country = g.country AND c.minute = g.minute
 """
+_HEAT_POINTS = f"""
+SELECT post_id, text, created_at, {Q.parse_point('location')} AS point FROM ({Q.ENRICHED})
+"""
+
+
+def _heatmap_sql(where: str = "TRUE") -> str:
+    return f"""
+SELECT {Q.geohash('point.lat', 'point.lon', 2)} AS geohash, count(*) AS n, avg(point.lat) AS lat, avg(point.lon) AS lon
+FROM ({_HEAT_POINTS}) WHERE point IS NOT NULL AND {Q.recent()} AND {where} GROUP BY 1
+"""
+
+
+GEO_HEATMAP_SQL = _heatmap_sql()
+VIEWPORT_HEATMAP_SQL = _heatmap_sql("point.lat BETWEEN -60 AND 20 AND point.lon BETWEEN -120 AND -30")
+PHRASE_HEATMAP_SQL = _heatmap_sql(
+    f"contains(chr(1) || array_to_string({Q.tokens('text')}, chr(1)) || chr(1), chr(1) || 'hello' || chr(1) || 'world' || chr(1))"
+)

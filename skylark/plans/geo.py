@@ -68,3 +68,6 @@ FILTER_VIEWPORT_SQL = f"""
 SELECT post_id, point.lat AS lat, point.lon AS lon FROM ({_POINTS})
 WHERE point IS NOT NULL AND point.lat BETWEEN -60 AND 20 AND point.lon BETWEEN -120 AND -30
 """
+WITH_GEOHASH_SQL = f"""
+SELECT post_id, {Q.geohash('point.lat', 'point.lon', 2)} AS geohash FROM ({_POINTS}) WHERE point IS NOT NULL
+"""

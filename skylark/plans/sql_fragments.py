@@ -200,3 +200,26 @@ FROM ({SCORED}) p JOIN ts ON ts.post_id = p.post_id LEFT JOIN ep ON ep.post_id =
 def recent(now: str = "2026-05-06 00:00:00", hours: int = 2) -> str:
     """Predicate: created_at within [now - hours, now]."""
     return f"created_at BETWEEN TIMESTAMP '{now}' - INTERVAL {hours} HOUR AND TIMESTAMP '{now}'"
+
+
+def geohash(lat: str, lon: str, precision: int = 2) -> str:
+    """Geohash of a point: exact decimal quantisation of each axis, bits interleaved longitude first."""
+    nbits = 5 * precision
+    nlon, nlat = (nbits + 1) // 2, nbits // 2
+
+    def index(v: str, lo: int, span: int, bits: int) -> str:
+        x = f"((CAST({v} AS DECIMAL(38,18)) - ({lo})) * {2 ** bits})"
+        return f"least(CAST(floor({x} / {span}) AS BIGINT), {2 ** bits - 1})"
+
+    lon_i, lat_i = index(lon, -180, 360, nlon), index(lat, -90, 180, nlat)
+    terms = []
+    for i in range(nbits):
+        axis, width = (lon_i, nlon) if i % 2 == 0 else (lat_i, nlat)
+        shift = width - 1 - i // 2
+        terms.append(f"((({axis} >> {shift}) & 1) << {nbits - 1 - i})")
+    code = " + ".join(terms)
+    chars = " || ".join(
+        f"substr('0123456789bcdefghjkmnpqrstuvwxyz', CAST((({code}) >> {5 * (precision - 1 - k)}) & 31 AS INTEGER) + 1, 1)"
+        for k in range(precision)
+    )
+    return f"({chars})"

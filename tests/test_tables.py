@@ -71,6 +71,10 @@ CASES = {
     "build_term_postings": (search.build_term_postings, search.BUILD_TERM_POSTINGS_SQL),
     "hourly_top_terms": (dashboard.hourly_top_terms, posts.HOURLY_TOP_TERMS_SQL),
     "search_term_timeline": (search.search_term_timeline, search.SEARCH_TERM_TIMELINE_SQL),
+    "geo_heatmap": (dashboard.geo_heatmap, dashboard.GEO_HEATMAP_SQL),
+    "viewport_heatmap": (dashboard.viewport_heatmap, dashboard.VIEWPORT_HEATMAP_SQL),
+    "phrase_heatmap": (search.phrase_heatmap, dashboard.PHRASE_HEATMAP_SQL),
+    "with_geohash": (geo.with_geohash, geo.WITH_GEOHASH_SQL),
 }
 
 
