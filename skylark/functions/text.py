@@ -67,13 +67,18 @@ def tokenize(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TOKEN_PATTERN), 0)
 
 
-def english_terms(tokens: Column, stop_words: Iterable[str], extra=("made",)) -> Column:
+EXTRA_STOP_WORDS = ("made",)
+
+
+def strip_possessive(t: Column) -> Column:
+    """A token ending in apostrophe and s loses those two characters."""
+    return F.when(t.endswith("'s"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t)
+
+
+def english_terms(tokens: Column, stop_words: Iterable[str], extra=EXTRA_STOP_WORDS) -> Column:
     """Tokens without a trailing 's, then without stop words; order and repeats kept."""
     stops = sorted({w.lower() for w in stop_words} | set(extra))
-    stripped = F.transform(
-        tokens,
-        lambda t: F.when(t.endswith("'s"), t.substr(F.lit(1), F.length(t) - 2)).otherwise(t),
-    )
+    stripped = F.transform(tokens, strip_possessive)
     if not stops:
         return stripped
     return F.filter(stripped, lambda t: ~t.isin(stops))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylark.functions import text as X
 from skylark.operators.panels import in_range
 from skylark.operators.polls import age_seconds
+from skylark.operators.terms import term_rows
 
 # Relative standard deviation of the distinct-count sketch (1%).
 DISTINCT_RSD = 0.01
@@ -37,15 +37,14 @@ def approx_distinct_texts(posts: DataFrame) -> DataFrame:
     )
 
 
-def trending_terms(enriched: DataFrame, stop_words: list[str], now, k: int = 20) -> DataFrame:
+def trending_terms(enriched: DataFrame, stop_words, now, k: int = 20) -> DataFrame:
     """The k most frequent content terms of the last two hours with their counts.
 
     Terms are counted with a partial + final aggregate (map-side combining
     absorbs hot terms), so the reported counts carry no sketch error.
     """
     return (
-        enriched.where(in_range(F.col("created_at"), now))
-        .select(F.explode(X.english_terms(X.tokenize(F.col("text")), stop_words)).alias("term"))
+        term_rows(enriched.where(in_range(F.col("created_at"), now)), stop_words, [])
         .groupBy("term")
         .agg(F.count(F.lit(1)).alias("n_est"))
         .orderBy(F.desc("n_est"), F.asc("term"))

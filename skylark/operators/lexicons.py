@@ -52,6 +52,13 @@ class EmojiTable:
     df: DataFrame
 
 
+@dataclass(frozen=True)
+class StopWordTable:
+    """A stop-word list too large to embed: word (lower-cased, distinct)."""
+
+    df: DataFrame
+
+
 @dataclass(frozen=True)
 class PolarityLexicon:
     """Per-word polarity, intensity and negator flag."""
@@ -136,3 +143,11 @@ def load_emoji_lexicon(lexicon: DataFrame, max_entries: int = MAX_LEXICON_ENTRIE
         positive=frozenset(r["emoji"] for r in rows if r["label"] == "pos"),
         negative=frozenset(r["emoji"] for r in rows if r["label"] == "neg"),
     )
+
+
+def load_stop_words(stop_words: DataFrame, max_entries: int = MAX_LEXICON_ENTRIES):
+    """Lower-cased stop words as a list when small enough, else a StopWordTable."""
+    table = stop_words.where(F.col("word").isNotNull()).select(F.lower("word").alias("word")).distinct()
+    if not fits(table, max_entries):
+        return StopWordTable(table)
+    return sorted(r["word"] for r in bounded_collect(table, max_entries, what="stop words"))

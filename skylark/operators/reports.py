@@ -16,6 +16,7 @@ from skylark.functions import geo as G
 from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.operators.panels import in_range
+from skylark.operators.terms import term_rows
 
 
 def post_quality_report(posts: DataFrame) -> DataFrame:
@@ -133,14 +134,13 @@ def hourly_top_emoji(enriched: DataFrame, k: int = 3) -> DataFrame:
     )
 
 
-def hourly_top_terms(enriched: DataFrame, stop_words: list[str], k: int = 10) -> DataFrame:
+def hourly_top_terms(enriched: DataFrame, stop_words, k: int = 10) -> DataFrame:
     """The k most frequent English content terms per UTC hour, ties by term."""
+    timed = enriched.where(F.col("created_at").isNotNull()).select(
+        TM.truncate_utc(F.col("created_at"), 3600).alias("hour"), "text"
+    )
     counts = (
-        enriched.where(F.col("created_at").isNotNull())
-        .select(
-            TM.truncate_utc(F.col("created_at"), 3600).alias("hour"),
-            F.explode(X.english_terms(X.tokenize(F.col("text")), stop_words)).alias("term"),
-        )
+        term_rows(timed, stop_words, ["hour"])
         .groupBy("hour", "term")
         .agg(F.count(F.lit(1)).alias("n"))
     )

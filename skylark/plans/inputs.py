@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skylark.operators import scoring
 from skylark.operators.lexicons import (
-    bounded_collect,
     load_emoji_lexicon,
     load_polarity_lexicon,
+    load_stop_words,
     load_word_lists,
 )
 from skylark.operators.panels import TWO_HOURS, prune_to_range
@@ -51,9 +51,9 @@ class Inputs:
         return load_word_lists(self.table("word_lists"))
 
     @cached_property
-    def stop_words(self) -> list[str]:
-        rows = bounded_collect(self.table("stop_words").select("word").distinct(), what="stop words")
-        return [r["word"] for r in rows if r["word"] is not None]
+    def stop_words(self):
+        """Lower-cased stop words (a list, or a StopWordTable when too large to embed)."""
+        return load_stop_words(self.table("stop_words"))
 
     @cached_property
     def series(self) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skylark.functions import geo as G
 from skylark.functions import text as X
 from skylark.functions import times as TM
-from skylark.operators import reports, scoring
+from skylark.operators import reports, scoring, terms
 from skylark.operators import panels
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
@@ -37,9 +37,7 @@ def tokenize_text(spark: SparkSession, folder: str) -> DataFrame:
 def english_terms(spark: SparkSession, folder: str) -> DataFrame:
     """English content terms of every scored post."""
     inp = Inputs(spark, folder)
-    return scoring.scored(inp.posts).select(
-        "post_id", X.english_terms(X.tokenize(F.col("text")), inp.stop_words).alias("terms")
-    )
+    return terms.english_terms(scoring.scored(inp.posts), inp.stop_words)
 
 
 def split_sentences(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skylark.functions import text as X
-from skylark.operators import approx, clustering, reports, scoring
+from skylark.operators import approx, clustering, reports, scoring, terms
 from skylark.operators.panels import DEFAULT_NOW
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
@@ -42,10 +40,8 @@ def approx_trending_terms(spark: SparkSession, folder: str, now=DEFAULT_NOW, k:
 def cluster_posts(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:
     """Topic clusters of scored posts by their English content terms."""
     inp = Inputs(spark, folder)
-    terms = scoring.scored(inp.posts).select(
-        "post_id", X.english_terms(X.tokenize(F.col("text")), inp.stop_words).alias("terms")
-    )
-    return clustering.cluster_posts(terms, f"{new_run_dir(spark, 'clusters')}/features", k=k)
+    post_terms = terms.english_terms(scoring.scored(inp.posts), inp.stop_words)
+    return clustering.cluster_posts(post_terms, f"{new_run_dir(spark, 'clusters')}/features", k=k)
 
 
 # Reference SQL (DuckDB, tables registered as views by name).

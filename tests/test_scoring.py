@@ -134,3 +134,23 @@ def test_word_list_files(spark, tmp_path):
     assert lists.negative == {"bad", "awful "}
     row = scoring.wordlist_sentiment(posts_df(spark, ["both bad bad good"]), lists).first()
     assert row["score"] == 0.0 and row["wordlist_sentiment"] == "neu"
+
+
+def test_joined_stop_words_match_embedded(spark, small_dir):
+    """A stop-word list kept as a table (forced with a zero bound) gives the same terms."""
+    from collections import Counter
+
+    from skylark.operators import terms
+    from skylark.operators.lexicons import StopWordTable, load_stop_words
+    from skylark.sources.tables import read_table
+
+    posts = scoring.scored(read_table(spark, small_dir, "posts"))
+    stops_df = read_table(spark, small_dir, "stop_words")
+    small, large = load_stop_words(stops_df), load_stop_words(stops_df, 0)
+    assert isinstance(large, StopWordTable) and isinstance(small, list)
+    a = {r["post_id"]: list(r["terms"]) for r in terms.english_terms(posts, small).collect()}
+    b = {r["post_id"]: list(r["terms"]) for r in terms.english_terms(posts, large).collect()}
+    assert a == b
+    ca = Counter(r["term"] for r in terms.term_rows(posts, small, []).collect())
+    cb = Counter(r["term"] for r in terms.term_rows(posts, large, []).collect())
+    assert ca == cb
