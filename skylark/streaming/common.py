@@ -82,6 +82,22 @@ class BatchTable:
         return None
 
 
+def balanced_blocks(df: DataFrame, column: str, blocks: int | None = None) -> Column:
+    """Block number rising with `column`, cut at approximate quantiles so blocks hold similar row counts.
+
+    The cut points come from one approximate-quantile pass (at most `blocks`
+    values reach the driver); a burst of rows in a short time span is cut into
+    several blocks instead of landing in one.
+    """
+    n = blocks or max(2, 2 * df.sparkSession.sparkContext.defaultParallelism)
+    key = F.unix_micros(F.col(column))
+    cuts = df.select(key.alias("_k")).approxQuantile("_k", [i / n for i in range(1, n)], 0.001)
+    cuts = sorted({int(c) for c in cuts})
+    if not cuts:
+        return F.lit(0)
+    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= key))
+
+
 def prior_max(df: DataFrame, value: str, order: list[str], block: Column, carry=None, out: str = "_prior") -> DataFrame:
     """Adds `out`: the max of `value` over rows strictly before each row in `order`.
 

@@ -19,16 +19,11 @@ from skylark.operators.panels import DEFAULT_NOW
 from skylark.plans import sql_fragments as Q
 from skylark.session import new_run_dir, prepare
 from skylark.sources.tables import read_stream_table
-from skylark.streaming.common import BatchTable, prior_max, run
+from skylark.streaming.common import BatchTable, balanced_blocks, prior_max, run
 
 ARRIVAL_ORDER = ["landed_at", "post_id"]
 
 
-def _arrival_block(seconds: int = 60):
-    """Blocks of landing time that rise with arrival order."""
-    return F.floor(F.unix_micros("landed_at") / F.lit(seconds * 1_000_000))
-
-
 def _carried_watermark(state: BatchTable, spark: SparkSession, batch_id: int):
     before = state.latest_before(spark, batch_id)
     if before is None:
@@ -40,10 +35,10 @@ def _with_watermark(batch: DataFrame, state: BatchTable, spark: SparkSession, ba
     """Adds t (parsed created_at) and W (largest t of posts that arrived earlier)."""
     carry = _carried_watermark(state, spark, batch_id)
     timed = batch.withColumn("t", TM.parse_created_at(F.col("created_at")))
-    # One-second blocks: the running max inside a block is a window over the
-    # posts of that second only; earlier blocks contribute through a small
-    # per-second aggregate.
-    return prior_max(timed, "t", ARRIVAL_ORDER, _arrival_block(1), carry, out="W")
+    # Blocks of arrival with similar row counts: the running max inside a
+    # block is a window over that block only; earlier blocks contribute
+    # through a small per-block aggregate.
+    return prior_max(timed, "t", ARRIVAL_ORDER, balanced_blocks(batch, "landed_at"), carry, out="W")
 
 
 def _save_watermark(batch_t: DataFrame, state: BatchTable, spark: SparkSession, batch_id: int) -> None:
@@ -168,7 +163,7 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
     pseudo-arrival. A post is dropped when the previous copy of its content
     (kept or dropped) landed at most one hour before it. The previous copy is
     found in two levels, so a repost storm of one content is not gathered in
-    one task: a window inside each (content, landing minute) block, and for a
+    one task: a window inside each (content, landing block) pair, and for a
     block's first post the latest landing of the content's earlier blocks,
     from a small per-block aggregate. The new state keeps, per content, the
     latest landing within one hour of the batch's last arrival.
@@ -179,7 +174,7 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
             state.select(*CONTENT, F.lit(None).cast("long").alias("post_id"),
                          F.col("last_landed").alias("landed_at"), F.lit(True).alias("_seen"))
         )
-    rows = rows.withColumn("_blk", _arrival_block())
+    rows = rows.withColumn("_blk", balanced_blocks(batch, "landed_at"))
     inside = Window.partitionBy(*CONTENT, "_blk").orderBy(F.col("landed_at"), F.col("post_id").asc_nulls_first())
     rows = rows.withColumn("_prev_in", F.lag("landed_at").over(inside))
     per_block = rows.groupBy(*CONTENT, "_blk").agg(F.max("landed_at").alias("_bmax"))

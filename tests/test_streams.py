@@ -118,3 +118,20 @@ def test_replays_and_rebuilds_keep_one_copy_and_delete_nothing(spark, small_dir,
     second = serving.rebuild_emoji_index(spark, small_dir, name="emoji_index_test", location=location).count()
     assert first == second > 0
     assert len([d for d in os.listdir(location) if d.startswith("version=")]) == 2
+
+
+def test_balanced_blocks_split_a_burst(spark):
+    import datetime as dt
+
+    from skylark.streaming.common import balanced_blocks
+
+    t0 = dt.datetime(2026, 5, 5, 12, 0, 0)
+    # Made-up arrivals: a burst of 2,000 posts inside one second, then 20 spread over an hour.
+    rows = [(t0 + dt.timedelta(microseconds=i * 400),) for i in range(2000)]
+    rows += [(t0 + dt.timedelta(minutes=3 * i + 1),) for i in range(20)]
+    df = spark.createDataFrame(rows, "landed_at timestamp")
+    blocks = df.select("landed_at", balanced_blocks(df, "landed_at", 8).alias("b")).collect()
+    burst = [r["b"] for r in blocks if r["landed_at"] < t0 + dt.timedelta(seconds=1)]
+    assert len(set(burst)) >= 6
+    ordered = sorted(blocks, key=lambda r: r["landed_at"])
+    assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
