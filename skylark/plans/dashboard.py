@@ -71,6 +71,19 @@ def emoji_cloud(spark: SparkSession, folder: str, now=DEFAULT_NOW, size: int = 5
     return panels.emoji_cloud(Inputs(spark, folder).enriched_recent(now), now, size)
 
 
+def country_emoji_share(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+    """Per country, each emoji label's count and share of the country's emoji posts in the last two hours."""
+    from pyspark.sql import Window
+
+    posts = Inputs(spark, folder).enriched_recent(now).where(
+        F.col("emoji").isNotNull() & F.col("country").isNotNull() & in_range(F.col("created_at"), now)
+    )
+    counts = posts.groupBy("country", F.col("emoji_sentiment").alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(
+        "country", "label", "n", (F.col("n") / F.sum("n").over(Window.partitionBy("country"))).alias("share")
+    )
+
+
 def region_sentiment_summary(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
     """Per country over the last two hours: labels, shares, emoji posts and top emoji."""
     return reports.region_sentiment_summary(Inputs(spark, folder).enriched_recent(now), now)
@@ -253,3 +266,7 @@ VIEWPORT_HEATMAP_SQL = _heatmap_sql("point.lat BETWEEN -60 AND 20 AND point.lon
 PHRASE_HEATMAP_SQL = _heatmap_sql(
     f"contains(chr(1) || array_to_string({Q.tokens('text')}, chr(1)) || chr(1), chr(1) || 'hello' || chr(1) || 'world' || chr(1))"
 )
+COUNTRY_EMOJI_SHARE_SQL = f"""
+SELECT country, emoji_sentiment AS label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY country) AS share
+FROM ({Q.ENRICHED}) WHERE emoji IS NOT NULL AND country IS NOT NULL AND {Q.recent()} GROUP BY country, emoji_sentiment
+"""

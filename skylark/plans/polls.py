@@ -35,6 +35,26 @@ def poll_processing_counts(spark: SparkSession, folder: str, n: int = 3000, seco
     return polls.poll_processing_counts(Inputs(spark, folder).table("poll_results"), n, seconds)
 
 
+def poll_yield_by_hour(spark: SparkSession, folder: str, n: int = 3000, seconds: int = 50) -> DataFrame:
+    """Per search circle and UTC hour of polling: polls, results, candidates, published and fresh results.
+
+    Rolls up the per-poll processing counts, to tune the polling pause and
+    the freshness cut together.
+    """
+    from pyspark.sql import functions as F
+
+    from skylark.functions.times import truncate_utc
+
+    per_poll = polls.poll_processing_counts(Inputs(spark, folder).table("poll_results"), n, seconds)
+    return per_poll.groupBy("region_id", truncate_utc(F.col("polled_at"), 3600).alias("hour")).agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.sum("n_results").cast("long").alias("results"),
+        F.sum("n_candidates").cast("long").alias("candidates"),
+        F.sum("n_published").cast("long").alias("published"),
+        F.sum("n_fresh").cast("long").alias("fresh"),
+    )
+
+
 def poll_refetch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per search circle: how often polls return statuses already returned."""
     inp = Inputs(spark, folder)
@@ -89,3 +109,8 @@ SELECT g.region_id, g.country, coalesce(p.polls, 0) AS polls, coalesce(a.results
   coalesce(a.distinct_statuses, 0) AS distinct_statuses, coalesce(a.refetched, 0) AS refetched
 FROM geo_regions g LEFT JOIN p ON p.region_id = g.region_id LEFT JOIN a ON a.region_id = g.region_id
 """
+POLL_YIELD_BY_HOUR_SQL = f"""
+SELECT region_id, date_trunc('hour', polled_at) AS hour, count(*) AS polls, sum(n_results) AS results,
+  sum(n_candidates) AS candidates, sum(n_published) AS published, sum(n_fresh) AS fresh
+FROM ({POLL_PROCESSING_COUNTS_SQL}) GROUP BY ALL
+"""

@@ -75,6 +75,8 @@ CASES = {
     "viewport_heatmap": (dashboard.viewport_heatmap, dashboard.VIEWPORT_HEATMAP_SQL),
     "phrase_heatmap": (search.phrase_heatmap, dashboard.PHRASE_HEATMAP_SQL),
     "with_geohash": (geo.with_geohash, geo.WITH_GEOHASH_SQL),
+    "country_emoji_share": (dashboard.country_emoji_share, dashboard.COUNTRY_EMOJI_SHARE_SQL),
+    "poll_yield_by_hour": (polls.poll_yield_by_hour, polls.POLL_YIELD_BY_HOUR_SQL),
 }
 
 
