@@ -38,9 +38,8 @@ def search_posts(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, l
     """Best-ranked scored posts by BM25, first `limit`, all time."""
     inp = Inputs(spark, folder)
     tokens = search.query_tokens(spark, query)
-    scored_posts = scoring.scored(inp.posts)
-    stats = search.bm25_stats(scored_posts, tokens)
-    return search.search_posts(scored_posts, tokens, stats, limit)
+    matches = f"{new_run_dir(spark, 'search')}/matches"
+    return search.search_posts(scoring.scored(inp.posts_spread), tokens, matches, limit)
 
 
 def search_emoji_posts(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, limit: int = DEFAULT_CAP) -> DataFrame:
