@@ -126,6 +126,25 @@ def with_wordlist_label(posts: DataFrame, lists: WordLists | WordTable, column:
     return posts.withColumn(column, F.when(F.col("text").isNotNull(), label))
 
 
+def timed(posts: DataFrame) -> DataFrame:
+    """Scored posts with parsed time, emoji items and the concatenated emoji; needs no lexicon.
+
+    Panels that count posts or emoji (timelines, heat maps, the emoji cloud,
+    top emoji and terms) read this frame, so they do not load any lexicon.
+    """
+    s = with_emojis(posts)
+    has = F.size("emojis") > 0
+    return s.select(
+        "post_id",
+        TM.parse_created_at(F.col("created_at")).alias("created_at"),
+        "country",
+        "location",
+        "text",
+        F.when(has, F.array_join("emojis", "")).alias("emoji"),
+        "emojis",
+    )
+
+
 def enrich(posts: DataFrame, plex: PolarityLexicon | PolarityTable, elex: EmojiLexicon | EmojiTable) -> DataFrame:
     """Scored posts with parsed time, text polarity and label, emoji and emoji label.
 

@@ -22,25 +22,25 @@ DEFAULT_VIEWPORT = (-60.0, -120.0, 20.0, -30.0)
 def post_timeline(spark: SparkSession, folder: str, now=DEFAULT_NOW, series=None) -> DataFrame:
     """Scored posts per minute per country series over two hours, zeros filled."""
     inp = Inputs(spark, folder)
-    return panels.post_timeline(spark, inp.enriched_recent(now), list(series or inp.series), now)
+    return panels.post_timeline(spark, inp.timed_recent(now), list(series or inp.series), now)
 
 
 def post_timeline_any_field(spark: SparkSession, folder: str, now=DEFAULT_NOW, series=None) -> DataFrame:
     """Per-minute series counts matching any series word in the text or country."""
     inp = Inputs(spark, folder)
-    return panels.post_timeline_any_field(spark, inp.enriched_recent(now), list(series or inp.series), now)
+    return panels.post_timeline_any_field(spark, inp.timed_recent(now), list(series or inp.series), now)
 
 
 def emoji_timeline(spark: SparkSession, folder: str, now=DEFAULT_NOW, series=None) -> DataFrame:
     """Emoji posts per minute per country series over two hours, zeros filled."""
     inp = Inputs(spark, folder)
-    emoji_posts = inp.enriched_recent(now).where(F.col("emoji").isNotNull())
+    emoji_posts = inp.timed_recent(now).where(F.col("emoji").isNotNull())
     return panels.post_timeline(spark, emoji_posts, list(series or inp.series), now)
 
 
 def geo_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precision: int = 2) -> DataFrame:
     """Scored posts of the last two hours per geohash cell with the cell's mean point."""
-    return panels.geo_heatmap(Inputs(spark, folder).enriched_recent(now), now, precision)
+    return panels.geo_heatmap(Inputs(spark, folder).timed_recent(now), now, precision)
 
 
 def viewport_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precision: int = 2,
@@ -48,7 +48,7 @@ def viewport_heatmap(spark: SparkSession, folder: str, now=DEFAULT_NOW, precisio
     """The heat map limited to the posts whose point lies in the visible viewport."""
     south, west, north, east = viewport
     p = G.parse_location(F.col("location"))
-    posts = Inputs(spark, folder).enriched_recent(now).where(
+    posts = Inputs(spark, folder).timed_recent(now).where(
         regions.in_viewport(p["lat"], p["lon"], south, west, north, east)
     )
     return panels.geo_heatmap(posts, now, precision)
@@ -68,7 +68,7 @@ def emoji_sentiment_share(spark: SparkSession, folder: str, now=DEFAULT_NOW, siz
 
 def emoji_cloud(spark: SparkSession, folder: str, now=DEFAULT_NOW, size: int = 50) -> DataFrame:
     """Top whole emoji strings of the last two hours with display weights."""
-    return panels.emoji_cloud(Inputs(spark, folder).enriched_recent(now), now, size)
+    return panels.emoji_cloud(Inputs(spark, folder).timed_recent(now), now, size)
 
 
 def country_emoji_share(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
@@ -109,13 +109,13 @@ def scorer_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_top_emoji(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Three most used single emoji per country and UTC hour."""
-    return reports.hourly_top_emoji(Inputs(spark, folder).enriched(), k)
+    return reports.hourly_top_emoji(Inputs(spark, folder).timed(), k)
 
 
 def hourly_top_terms(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Ten most frequent content terms per UTC hour."""
     inp = Inputs(spark, folder)
-    return reports.hourly_top_terms(inp.enriched(), inp.stop_words, k)
+    return reports.hourly_top_terms(inp.timed(), inp.stop_words, k)
 
 
 def home_dashboard(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:

@@ -60,6 +60,14 @@ class Inputs:
         """Every distinct country of the search regions, sorted."""
         return sorted(v for v in bounded_values(self.table("geo_regions"), "country") if v is not None)
 
+    def timed(self) -> DataFrame:
+        """Scored posts with parsed time and emoji, no lexicon (see scoring.timed)."""
+        return scoring.timed(self.posts_spread)
+
+    def timed_recent(self, now, span=TWO_HOURS) -> DataFrame:
+        """Timed posts of the date partitions that can hold [now - span, now]."""
+        return scoring.timed(spread(prune_to_range(self.posts, now, span)))
+
     def enriched_recent(self, now, span=TWO_HOURS) -> DataFrame:
         """Enriched posts of the date partitions that can hold [now - span, now]."""
         return scoring.enrich(spread(prune_to_range(self.posts, now, span)), self.polarity, self.emoji_lexicon)

@@ -34,7 +34,7 @@ def approx_distinct_texts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_trending_terms(spark: SparkSession, folder: str, now=DEFAULT_NOW, k: int = 20) -> DataFrame:
     """The k most frequent content terms of the last two hours."""
     inp = Inputs(spark, folder)
-    return approx.trending_terms(inp.enriched_recent(now), inp.stop_words, now, k)
+    return approx.trending_terms(inp.timed_recent(now), inp.stop_words, now, k)
 
 
 def cluster_posts(spark: SparkSession, folder: str, k: int = 8) -> DataFrame:

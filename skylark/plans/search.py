@@ -81,20 +81,21 @@ def search_term_timeline(spark: SparkSession, folder: str, query: str = DEFAULT_
     """
     inp = Inputs(spark, folder)
     tokens = search.query_tokens(spark, query)
-    hits = inp.enriched_recent(now).where(X.any_token(X.tokenize(F.col("text")), tokens)).withColumn("country", F.lit(query))
+    hits = inp.timed_recent(now).where(X.any_token(X.tokenize(F.col("text")), tokens)).withColumn("country", F.lit(query))
     return panels.post_timeline(spark, hits, [query], now).withColumnRenamed("country", "query")
 
 
-def _phrase_posts(spark: SparkSession, inp: Inputs, phrase: str, now) -> DataFrame:
+def _phrase_posts(spark: SparkSession, inp: Inputs, phrase: str, now, labelled: bool = True) -> DataFrame:
     toks = search.phrase_tokens(spark, phrase)
-    return inp.enriched_recent(now).where(in_range(F.col("created_at"), now) & search.phrase_match(F.col("text"), toks))
+    posts = inp.enriched_recent(now) if labelled else inp.timed_recent(now)
+    return posts.where(in_range(F.col("created_at"), now) & search.phrase_match(F.col("text"), toks))
 
 
 def phrase_heatmap(spark: SparkSession, folder: str, phrase: str = DEFAULT_PHRASE, now=DEFAULT_NOW,
                    precision: int = 2) -> DataFrame:
     """Heat map of the last two hours' posts containing the phrase."""
     inp = Inputs(spark, folder)
-    return panels.geo_heatmap(_phrase_posts(spark, inp, phrase, now), now, precision)
+    return panels.geo_heatmap(_phrase_posts(spark, inp, phrase, now, labelled=False), now, precision)
 
 
 def phrase_sentiment_share(spark: SparkSession, folder: str, phrase: str = DEFAULT_PHRASE, now=DEFAULT_NOW,
