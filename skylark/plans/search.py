@@ -25,13 +25,13 @@ DEFAULT_CAP = 10_000
 def search_hit_count(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, cap: int = DEFAULT_CAP) -> DataFrame:
     """Capped all-time text and emoji hit counts for one query."""
     inp = Inputs(spark, folder)
-    return search.hit_counts(inp.enriched(), search.query_tokens(spark, query), cap)
+    return search.hit_counts(inp.timed(), search.query_tokens(spark, query), cap)
 
 
 def search_request_hits(spark: SparkSession, folder: str, cap: int = DEFAULT_CAP) -> DataFrame:
     """Capped hit counts for every logged search request."""
     inp = Inputs(spark, folder)
-    return search.request_hit_counts(inp.enriched(), inp.table("search_requests"), cap)
+    return search.request_hit_counts(inp.timed(), inp.table("search_requests"), cap)
 
 
 def search_posts(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, limit: int = DEFAULT_CAP) -> DataFrame:
