@@ -104,5 +104,5 @@ def emoji_label(emojis: Column, lex: EmojiLexicon) -> Column:
 
 
 def emoji_label_compat(emojis: Column) -> Column:
-    """One emoji item is 'neg', two or more are 'neu', as the original scorer behaved."""
+    """Compatibility labels by item count: one emoji item is 'neg', two or more are 'neu'."""
     return F.when(F.size(emojis) == 1, "neg").when(F.size(emojis) >= 2, "neu")

@@ -74,7 +74,7 @@ def emoji_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def emoji_sentiment_compat(spark: SparkSession, folder: str) -> DataFrame:
-    """Emoji posts labelled by item count, as the original scorer behaved."""
+    """Emoji posts labelled by item count only (compatibility labels: one item 'neg', several 'neu')."""
     return scoring.emoji_sentiment_compat(Inputs(spark, folder).posts)
 
 
