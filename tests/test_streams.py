@@ -135,3 +135,22 @@ def test_balanced_blocks_split_a_burst(spark):
     assert len(set(burst)) >= 6
     ordered = sorted(blocks, key=lambda r: r["landed_at"])
     assert all(a["b"] <= b["b"] for a, b in zip(ordered, ordered[1:]))
+
+
+def test_high_water_marks_resume_without_repeats(spark, small_dir, tmp_path):
+    from skylark.plans import serving
+
+    mark = str(tmp_path / "mark")
+    first = serving.read_posts_increment(spark, small_dir, mark_path=mark)
+    total = first.count()
+    assert total == spark.read.parquet(f"{small_dir}/posts.parquet").count()
+    assert serving.read_posts_increment(spark, small_dir, mark_path=mark).count() == 0
+    top = first.agg({"post_id": "max"}).first()[0]
+    beyond = first.where(first.post_id > top - 5).count()
+    assert serving.read_posts_increment(spark, small_dir, after=top - 5, mark_path=str(tmp_path / "m2")).count() == beyond
+
+    out = str(tmp_path / "envelopes")
+    env = serving.sync_text_envelopes(spark, small_dir, out=out)
+    assert env.count() == total
+    assert serving.sync_text_envelopes(spark, small_dir, out=out).count() == 0
+    assert spark.read.parquet(f"{out}/table").count() == total
