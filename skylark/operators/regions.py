@@ -30,7 +30,10 @@ def _lon_cell(lon):
 
 
 def region_cells(regions: DataFrame) -> DataFrame:
-    """(region_id, lat_cell, lon_cell) for every grid cell a region's circle may reach."""
+    """(region_id, lat_cell, lon_cell) for every grid cell a region's circle may reach.
+
+    Each region yields distinct cells: at most one full turn of longitude cells.
+    """
     lat, lon = F.col("center_lat"), F.col("center_lon")
     delta = F.col("radius_km") / G.EARTH_RADIUS_KM  # angular radius, radians
     delta_deg = F.degrees(delta) + _MARGIN_DEGREES
@@ -54,7 +57,6 @@ def region_cells(regions: DataFrame) -> DataFrame:
             F.explode(lat_cells).alias("lat_cell"), lon_cells.alias("_lons"),
         )
         .select("region_id", "center_lat", "center_lon", "radius_km", "lat_cell", F.explode("_lons").alias("lon_cell"))
-        .distinct()
     )
 
 
