@@ -211,3 +211,32 @@ def test_two_hour_panels_prune_date_partitions(spark, small_dir, tmp_path):
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect())), job.__name__
     plan = dashboard.geo_heatmap(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in plan
+
+
+def test_region_grid_join_matches_all_pairs(spark):
+    """Made-up circles at the antimeridian, near a pole and on the equator; random points."""
+    import random
+
+    from skylark.operators import regions as region_ops
+
+    regions = spark.createDataFrame(
+        [(1, 0.0, 179.5, 1500.0), (2, 85.0, 10.0, 1200.0), (3, -1.0, -0.5, 300.0), (4, -60.0, -170.0, 2500.0)],
+        "region_id int, center_lat double, center_lon double, radius_km double",
+    )
+    rnd = random.Random(3)
+    pts = [(i, rnd.uniform(-90, 90), rnd.uniform(-180, 180)) for i in range(3000)]
+    pts += [(10_000 + i, rnd.uniform(-15, 15), rnd.choice([-1, 1]) * rnd.uniform(165, 180)) for i in range(500)]
+    pts += [(20_000 + i, rnd.uniform(75, 90), rnd.uniform(-180, 180)) for i in range(500)]
+    points = spark.createDataFrame(pts, "post_id long, lat double, lon double").select(
+        "post_id", F.struct("lat", "lon").alias("point"))
+    got = {(r["post_id"], r["region_id"]) for r in region_ops.assign_region(points, regions).collect()}
+
+    def hav(a, b, c, d):
+        p1, p2 = math.radians(a), math.radians(c)
+        h = math.sin((p2 - p1) / 2) ** 2 + math.cos(p1) * math.cos(p2) * math.sin((math.radians(d) - math.radians(b)) / 2) ** 2
+        return 2 * 6371.0088 * math.asin(min(1.0, math.sqrt(h)))
+
+    want = {(pid, rid) for pid, lat, lon in pts for rid, clat, clon, rad in
+            [(1, 0.0, 179.5, 1500.0), (2, 85.0, 10.0, 1200.0), (3, -1.0, -0.5, 300.0), (4, -60.0, -170.0, 2500.0)]
+            if hav(lat, lon, clat, clon) <= rad}
+    assert got == want and len(want) > 100
