@@ -123,3 +123,18 @@ def test_wire_round_trip(spark, small_dir):
     )
     assert back.count() == posts.where(F.col("text").isNotNull()).count()
     assert mismatch.count() == 0
+
+
+def test_collected_poll_posts_are_published_as_wire_json(spark, small_dir, tmp_path):
+    from skylark.plans import polls
+
+    out = str(tmp_path / "published")
+    rows = polls.collect_poll_posts(spark, small_dir, sink_format="parquet", sink_options={"path": out})
+    msgs = spark.read.parquet(out).collect()
+    assert len(msgs) == rows.count() > 0
+    for m in msgs:
+        obj = json.loads(m["value"])
+        assert m["topic"] == "posts.wire" and sorted(obj) == ["country", "created_at", "location", "text"]
+    expected = sorted((r["created_at"], r["text"], r["country"], r["location"]) for r in rows.collect())
+    got = sorted((o["created_at"], o["text"], o["country"], o["location"]) for o in (json.loads(m["value"]) for m in msgs))
+    assert got == expected
