@@ -154,3 +154,28 @@ def test_high_water_marks_resume_without_repeats(spark, small_dir, tmp_path):
     assert env.count() == total
     assert serving.sync_text_envelopes(spark, small_dir, out=out).count() == 0
     assert spark.read.parquet(f"{out}/table").count() == total
+
+
+def test_watermark_boundaries(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    base = str(tmp_path / "tables")
+    spark.read.parquet(f"{small_dir}/word_lists.parquet").write.parquet(f"{base}/word_lists.parquet")
+    t = dt.datetime(2026, 5, 5, 10, 0, 0)
+    # Made-up posts in landing order: (post_id, created_at, landed minute offset).
+    rows = [
+        (1, "2026-05-05T10:00:00Z", 0),   # first arrival: no watermark yet
+        (2, "2026-05-05T12:00:00Z", 1),   # raises W to 12:00, so W - 2 h = 10:00
+        (3, "2026-05-05T10:00:30Z", 2),   # minute ends 10:01 > 10:00: counted, not late
+        (4, "2026-05-05T09:59:59Z", 3),   # minute ends 10:00: dropped; 09:59:59 < 10:00: late
+        (5, "2026-05-05T10:00:00Z", 4),   # exactly W - 2 h: counted, not late
+    ]
+    df = spark.createDataFrame(
+        [(i, c, "hi", "X", "1,2", t + dt.timedelta(minutes=m)) for i, c, m in rows],
+        "post_id long, created_at string, text string, country string, location string, landed_at timestamp",
+    )
+    df.coalesce(1).write.parquet(f"{base}/posts.parquet")
+    timeline = {(r["country"], r["minute"]): r["n"] for r in events.stream_timeline(spark, base, out=str(tmp_path / "tl")).collect()}
+    assert timeline == {("X", t): 3, ("X", t.replace(hour=12)): 1}
+    late = events.stream_late_posts(spark, base, out=str(tmp_path / "late")).collect()
+    assert [(r["post_id"], r["watermark"]) for r in late] == [(4, t)]
