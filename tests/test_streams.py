@@ -179,3 +179,17 @@ def test_watermark_boundaries(spark, small_dir, tmp_path):
     assert timeline == {("X", t): 3, ("X", t.replace(hour=12)): 1}
     late = events.stream_late_posts(spark, base, out=str(tmp_path / "late")).collect()
     assert [(r["post_id"], r["watermark"]) for r in late] == [(4, t)]
+
+
+def test_dedupe_one_hour_boundary(spark):
+    import datetime as dt
+
+    from skylark.streaming.events import drop_recent_copies
+
+    t0 = dt.datetime(2026, 5, 5, 12, 0, 0)
+    # Made-up copies of one content: 60 min apart (dropped), then 60 min and 1 microsecond later (kept).
+    rows = [("c", "same", "X", "1,2", 1, t0), ("c", "same", "X", "1,2", 2, t0 + dt.timedelta(hours=1)),
+            ("c", "same", "X", "1,2", 3, t0 + dt.timedelta(hours=2, microseconds=1))]
+    df = spark.createDataFrame(rows, "created_at string, text string, country string, location string, post_id long, landed_at timestamp")
+    kept, _ = drop_recent_copies(df, None)
+    assert sorted(r["post_id"] for r in kept.collect()) == [1, 3]
