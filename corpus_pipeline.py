@@ -3,19 +3,49 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skylark.llm.decontamination import find_contamination, is_contaminated
+from skylark.llm.language import UNKNOWN, document_evidence, identify_languages
 from skylark.llm.packing import pack_documents
-from skylark.session import new_run_dir
+from skylark.llm.pii import find_personal_data, mask
+from skylark.llm.similarity import near_duplicate_groups
+from skylark.llm.storage import stored
+from skylark.operators.sizing import broadcast_if_small
 from skylark.sources.tables import read_table
 
 
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Leave out the documents of the given ids; a row without an id stays."""
+    return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), "dropped-ids")), "doc_id", "left_anti")
+
+
+def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Drop documents whose text is in no language of the collection, such as keys, numbers and empty texts."""
+    found = identify_languages(document_evidence(docs))
+    return _without(docs, found.where(F.col("language") == UNKNOWN))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near duplicates, once."""
+    groups = stored(near_duplicate_groups(docs), "near-duplicates")
+    repeated = broadcast_if_small(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    kept = _without(docs, groups.where("doc_id != component_id"))
+    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+
+
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
     found = find_contamination(docs, read_table(spark, folder, "benchmark"))
     return found.where(~is_contaminated()).select(docs.columns)
 
 
+def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Replace personal data in the texts by its kind."""
+    return mask(find_personal_data(docs)).select(docs.columns)
+
+
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize what is left and place it in training sequences."""
     return pack_documents(docs)
@@ -23,7 +53,10 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 #: Applied in this order; each stage reads what the one before it kept.
 STAGES = [
+    ("language identification", drop_unknown_languages),
+    ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_contaminated),
+    ("personal data", mask_personal_data),
     ("packing", pack_sequences),
 ]
 
@@ -31,9 +64,6 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply every stage to the documents table, storing what each stage keeps in the shared folder."""
     docs = read_table(spark, folder, "documents")
-    out = new_run_dir(spark, "corpus")
-    for k, (_, stage) in enumerate(STAGES):
-        path = f"{out}/{k}"
-        stage(spark, docs, folder).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs
