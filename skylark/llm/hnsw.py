@@ -7,7 +7,7 @@ import numpy as np
 #: Neighbours per vector, doubled in the lowest layer, and each layer's size against the next.
 DEGREE, LAYER_RATIO = 16, 16
 #: Best candidates kept while a vector is inserted or searched for.
-BUILD_WIDTH, SEARCH_WIDTH = 48, 96
+BUILD_WIDTH, SEARCH_WIDTH = 48, 200
 BATCH = 512
 
 
@@ -62,7 +62,7 @@ class SmallWorldGraph:
             scores, ids = _top(np.concatenate([scores, found], axis=1), np.concatenate([ids, found_ids], axis=1), BUILD_WIDTH)
         chosen = self._spread_out(scores, ids, links.shape[1] // 2)
         links[low:high, : chosen.shape[1]] = chosen
-        # Link back; a vector with too many neighbours keeps the most useful ones.
+        # Link back; a vector with too many neighbours keeps the nearest.
         source = np.repeat(np.arange(low, high), chosen.shape[1])
         target = chosen.ravel()
         source, target = source[target >= 0], target[target >= 0]
@@ -80,9 +80,9 @@ class SmallWorldGraph:
         ids[:, 1:][ids[:, 1:] == ids[:, :-1]] = -1
         for k in range(0, len(unique), BATCH):
             part = ids[k : k + BATCH]
-            scores = np.einsum("ij,ikj->ik", self.levelled[unique[k : k + BATCH]], self.levelled[part])
+            scores = (self.levelled[part] @ self.levelled[unique[k : k + BATCH], :, None])[:, :, 0]
             scores[part < 0] = -np.inf
-            links[unique[k : k + BATCH]] = self._spread_out(*_top(scores, part, part.shape[1]), width)
+            links[unique[k : k + BATCH]] = _top(scores, part, width)[1]
 
     def _spread_out(self, scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
         """Up to k neighbours of each row, passing over those nearer to a chosen one while others are left."""
@@ -123,7 +123,7 @@ class SmallWorldGraph:
             near[(near >= n) | seen[live[:, None], near]] = -1
             seen[live[:, None], near] = True
             seen[:, n] = False
-            gained = np.einsum("ij,ikj->ik", queries[live], vectors[near])
+            gained = (vectors[near] @ queries[live, :, None])[:, :, 0]
             gained[near < 0] = -np.inf
             all_scores = np.concatenate([scores[live], gained], axis=1)
             order = np.argsort(-all_scores, axis=1, kind="stable")[:, :width]
