@@ -20,6 +20,15 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), "dropped-ids")), "doc_id", "left_anti")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """Put all columns but id and text into one, so that none can clash with what an operator adds."""
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("doc_id"), *(c for c in docs.columns if c not in ("doc_id", "text"))).alias("others"))
+
+
+def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
+    return packed.select(*(c if c in ("doc_id", "text") else F.col("others")[c].alias(c) for c in docs.columns))
+
+
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language of the collection, such as keys, numbers and empty texts."""
     found = identify_languages(document_evidence(docs))
@@ -37,13 +46,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents of which a twentieth or more is benchmark text."""
-    found = find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return found.where(~is_contaminated()).select(docs.columns)
+    found = find_contamination(_packed(docs), read_table(spark, folder, "benchmark"))
+    return _unpacked(found.where(~is_contaminated()), docs)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return mask(find_personal_data(docs)).select(docs.columns)
+    return _unpacked(mask(find_personal_data(_packed(docs))), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
