@@ -12,7 +12,7 @@ EARTH_RADIUS_KM = 6371.0088
 # Standard geohash base-32 alphabet.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
 
-_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def parse_location(location: Column) -> Column:

@@ -16,7 +16,7 @@ from skylark.functions.core import bind
 # YYYY-MM-DD, optionally 'T' HH:MM[:SS[.fraction]], then optionally Z or +HH:MM / -HH:MM.
 ISO_PATTERN = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})"
-    r"(?:T([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"(?:T([0-9]{2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
 
 WIRE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"

@@ -119,10 +119,12 @@ def search_page(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, no
                 limit: int = DEFAULT_CAP, cap: int = DEFAULT_CAP) -> DataFrame:
     """One search page as a long table: counts, ranked hits, emoji hits, annotations, phrase panels.
 
-    Columns: part, post_id, key, minute, n, value. The search box text serves
-    as both the any-token query and the phrase.
+    Columns: part, post_id, key, minute, n, value, lat, lon. The key of the
+    text hit count is `text`, or `text_capped` when more posts match than are
+    counted; an annotation's key is its text; a heat-map cell has its mean
+    point. The search box text serves as both the any-token query and the phrase.
     """
-    def part(df, name, post_id=None, key=None, minute=None, n=None, value=None):
+    def part(df, name, post_id=None, key=None, minute=None, n=None, value=None, lat=None, lon=None):
         return df.select(
             F.lit(name).alias("part"),
             (F.col(post_id) if post_id else F.lit(None)).cast("long").alias("post_id"),
@@ -130,16 +132,18 @@ def search_page(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, no
             (F.col(minute) if minute else F.lit(None)).cast("timestamp").alias("minute"),
             (F.col(n) if n else F.lit(None)).cast("long").alias("n"),
             (F.col(value) if value else F.lit(None)).cast("double").alias("value"),
+            (F.col(lat) if lat else F.lit(None)).cast("double").alias("lat"),
+            (F.col(lon) if lon else F.lit(None)).cast("double").alias("lon"),
         )
 
     counts = search_hit_count(spark, folder, query, cap)
     return (
-        part(counts.select(F.lit("text").alias("k"), F.col("text_count").alias("n")), "hit_count", key="k", n="n")
+        part(counts.select(F.when(F.col("text_capped"), "text_capped").otherwise("text").alias("k"), F.col("text_count").alias("n")), "hit_count", key="k", n="n")
         .unionByName(part(counts.select(F.lit("emoji").alias("k"), F.col("emoji_count").alias("n")), "hit_count", key="k", n="n"))
         .unionByName(part(search_posts(spark, folder, query, limit), "post_hits", post_id="post_id", n="rank", value="score"))
         .unionByName(part(search_emoji_posts(spark, folder, query, limit), "emoji_hits", post_id="post_id", key="emoji"))
-        .unionByName(part(search_annotations(spark, folder, query, now), "annotations", post_id="post_id", minute="minute"))
-        .unionByName(part(phrase_heatmap(spark, folder, query, now), "phrase_heatmap", key="geohash", n="n"))
+        .unionByName(part(search_annotations(spark, folder, query, now), "annotations", post_id="post_id", key="text", minute="minute"))
+        .unionByName(part(phrase_heatmap(spark, folder, query, now), "phrase_heatmap", key="geohash", n="n", lat="lat", lon="lon"))
         .unionByName(part(phrase_sentiment_share(spark, folder, query, now), "phrase_sentiment", key="label", n="n", value="share"))
     )
 

@@ -20,7 +20,8 @@ from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
 from skylark.sources import topics
-from skylark.sources.versioned import VersionedTable, new_version
+from skylark.sources.versioned import VersionedTable, exists, new_version
+from skylark.streaming.common import BATCH_COLUMN, BatchTable
 from skylark.streaming.enrich import EMOJI_INDEX_SCHEMA, POST_INDEX_SCHEMA, emoji_serving_view, post_serving_view
 
 
@@ -109,11 +110,9 @@ class HighWaterMark:
         self.spark, self.path = spark, path.rstrip("/")
 
     def get(self):
-        try:
-            df = self.spark.read.parquet(self.path)
-        except Exception:  # no mark saved yet
+        if not exists(self.spark, self.path):
             return None
-        row = df.orderBy(F.desc("version")).select("mark").first()
+        row = self.spark.read.parquet(self.path).orderBy(F.desc("version")).select("mark").first()
         return row["mark"] if row else None
 
     def save(self, mark) -> None:
@@ -130,35 +129,45 @@ def read_increment(posts: DataFrame, after) -> DataFrame:
     return posts if after is None else posts.where(F.col("post_id") > F.lit(after))
 
 
-def read_posts_increment(spark: SparkSession, folder: str, after=None, mark_path: str | None = None) -> DataFrame:
-    """Landed posts beyond the mark; the new mark (largest id returned, else the old one) is saved."""
+def read_posts_increment(spark: SparkSession, folder: str, after=None, mark_path: str | None = None, save: bool = True) -> DataFrame:
+    """Landed posts beyond the mark; the new mark (largest id returned, else the old one) is saved.
+
+    A caller that must not miss posts if it stops midway passes save=False,
+    and saves their largest id in its HighWaterMark once it has used them.
+    """
     inp = Inputs(spark, folder)
     mark = HighWaterMark(spark, mark_path or f"{new_run_dir(spark, 'posts_mark')}")
     start = after if after is not None else mark.get()
     rows = read_increment(inp.posts, start)
-    top = rows.agg(F.max("post_id")).first()[0]
-    mark.save(top if top is not None else start)
+    if save:
+        top = rows.agg(F.max("post_id")).first()[0]
+        mark.save(top if top is not None else start)
     return rows
 
 
 def sync_text_envelopes(spark: SparkSession, folder: str, index: str = "post_envelopes", doc_type: str = "post",
                         after=None, out: str | None = None) -> DataFrame:
-    """Append raw posts beyond the mark as envelopes nesting text and time under `source`."""
+    """Append raw posts beyond the mark as envelopes nesting text and time under `source`.
+
+    The mark is the largest id in the table, so rows and mark are committed
+    together, and posts that the table has are not appended again. Returns the
+    envelopes beyond `after`, or those just appended.
+    """
     out = out or new_run_dir(spark, "envelopes")
     inp = Inputs(spark, folder)
-    mark = HighWaterMark(spark, f"{out}/mark")
-    start = after if after is not None else mark.get()
-    env = read_increment(inp.posts, start).select(
+    table = BatchTable(f"{out}/table")
+    schema = "post_id long, index string, type string, source struct<text: string, timestamp: string>"
+    saved = table.read(spark, schema).agg(F.max("post_id")).first()[0]
+    start = after if after is not None else saved
+    beyond = max((m for m in (after, saved) if m is not None), default=None)
+    env = read_increment(inp.posts, beyond).select(
         "post_id",
         F.lit(index).alias("index"),
         F.lit(doc_type).alias("type"),
         F.struct(F.col("text").alias("text"), F.col("created_at").alias("timestamp")).alias("source"),
     )
-    env.write.mode("append").parquet(f"{out}/table")
-    table = spark.read.parquet(f"{out}/table")
-    top = table.agg(F.max("post_id")).first()[0]
-    mark.save(top if top is not None else start)
-    return table if start is None else table.where(F.col("post_id") > F.lit(start))
+    table.write(env, -1 if beyond is None else beyond)
+    return read_increment(table.read(spark, schema).drop(BATCH_COLUMN), start)
 
 
 # Reference SQL (DuckDB, tables registered as views by name).

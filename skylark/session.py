@@ -27,14 +27,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (spark.checkpoint.dir).
 
-    When the session names none, as in local tests, a new local folder is made
-    and registered as the checkpoint folder.
+    When a local session names none, as in tests, a new local folder is made
+    and registered as the checkpoint folder. On a cluster the setting is
+    needed, since executors do not see each other's folders.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = sc.getCheckpointDir()
     if not base:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         base = tempfile.mkdtemp(prefix="skylark-")
         sc.setCheckpointDir(base)
     elif not sc.getCheckpointDir():

@@ -76,13 +76,15 @@ def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read one table with its declared schema (Parquet, column-pruned by Spark)."""
-    schema = SCHEMAS.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+def read_table(spark: SparkSession, base: str, name: str, format: str = "parquet", options: dict | None = None) -> DataFrame:
+    """Read one table with its declared schema, from Parquet or any other format that Spark reads.
+
+    Files of another format are expected under `base` with its name as suffix;
+    `options` go to the reader, and a `path` among them replaces that place.
+    """
+    options = {"path": f"{base.rstrip('/')}/{name}.{format}", **(options or {})}
+    reader = spark.read.format(format).options(**options)
+    return (reader.schema(SCHEMAS[name]) if name in SCHEMAS else reader).load()
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:

@@ -28,6 +28,11 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 def child_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of path (empty when path does not exist)."""
     fs, hpath = _fs(spark, path)
@@ -37,8 +42,7 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, f"{path}/{SUCCESS}")
-    return fs.exists(hpath)
+    return exists(spark, f"{path}/{SUCCESS}")
 
 
 class VersionedTable:

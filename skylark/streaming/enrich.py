@@ -2,8 +2,8 @@
 
 enrich_posts scores each newly landed post once and writes two tables per
 micro-batch (text sentiment; emoji sentiment without text) into per-batch
-folders, so a replayed batch rewrites the same rows. A post-id high-water mark
-saved with each batch makes re-delivered posts a no-op.
+folders, so a replayed batch rewrites the same rows. Which posts were read is
+kept in the stream's checkpoint alone, so ids may arrive in any order.
 
 The serving tables are create-only: a streaming deduplication on post_id (state
 kept in the checkpoint) lets each id in once, and the file sink's commit log
@@ -41,17 +41,11 @@ def enrich_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_
     plex, elex = inp.polarity, inp.emoji_lexicon
     text_table = BatchTable(f"{out}/text_posts")
     emoji_table = BatchTable(f"{out}/emoji_posts")
-    marks = BatchTable(f"{out}/marks")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        before = marks.latest_before(spark, batch_id)
-        mark = before.agg(F.max("mark")).first()[0] if before is not None else None
-        fresh = spread(batch if mark is None else batch.where(F.col("post_id") > F.lit(mark)))
-        enriched = scoring.enrich(fresh, plex, elex).select(*ENRICHED_COLUMNS).persist()
+        enriched = scoring.enrich(spread(batch), plex, elex).select(*ENRICHED_COLUMNS).persist()
         text_table.write(enriched, batch_id)
         emoji_table.write(enriched.where(F.col("emoji").isNotNull()).select(*EMOJI_TABLE_COLUMNS), batch_id)
-        new_mark = fresh.agg(F.max("post_id")).first()[0]
-        marks.write(spark.createDataFrame([(new_mark if new_mark is not None else mark,)], "mark long"), batch_id)
         enriched.unpersist()
 
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)

@@ -141,3 +141,11 @@ def test_haversine(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
     d = df.select(G.haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("d")).first()["d"]
     assert abs(d - 111.195) < 0.01
+
+
+def test_trailing_newline_is_malformed(spark):
+    from skylark.functions.geo import parse_location
+    from skylark.functions.times import parse_created_at
+
+    rows = spark.createDataFrame([("2026-05-04T00:00:00Z\n", "1,2\n")], "t string, p string")
+    assert rows.select(parse_created_at(rows.t), parse_location(rows.p)).first() == (None, None)

@@ -154,6 +154,27 @@ def test_high_water_marks_resume_without_repeats(spark, small_dir, tmp_path):
     assert env.count() == total
     assert serving.sync_text_envelopes(spark, small_dir, out=out).count() == 0
     assert spark.read.parquet(f"{out}/table").count() == total
+    for _ in range(2):  # a repeated call returns each post once and appends nothing
+        assert serving.sync_text_envelopes(spark, small_dir, after=0, out=out).where("post_id > 0").count() == total - env.where("post_id <= 0").count()
+    assert spark.read.parquet(f"{out}/table").count() == total
+
+
+def test_posts_may_arrive_in_any_order_of_ids(spark, small_dir, tmp_path):
+    base = str(tmp_path / "tables")
+    for name in LEXICONS:
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{base}/{name}.parquet")
+    posts = spark.read.parquet(f"{small_dir}/posts.parquet")
+    jobs = {
+        "enrich_posts": (enrich.enrich_posts, enrich.ENRICH_POSTS_SQL),
+        "sync_post_index": (enrich.sync_post_index, enrich.SYNC_POST_INDEX_SQL),
+        "sync_emoji_index": (enrich.sync_emoji_index, enrich.SYNC_EMOJI_INDEX_SQL),
+    }
+    for third in (2, 0, 1):  # ids interleave between the files; each run starts anew from its checkpoint
+        add_part(base, posts.where(F.pmod("post_id", F.lit(3)) == third))
+        tables = {name: job(spark, base, out=str(tmp_path / name)) for name, (job, _) in jobs.items()}
+    con = duck(base)
+    for name, (_, sql) in jobs.items():
+        assert same_rows(spark_rows(tables[name]), duck_rows(con.sql(sql), tables[name].columns)), name
 
 
 def test_watermark_boundaries(spark, small_dir, tmp_path):

@@ -39,6 +39,7 @@ PAYLOADS = [
     b'\xff\xfe{"text":"a"}', b'{"text":null}', b'{"text":5}', b' {"text":"pad"} ',
     b'{"text":"a"}{"text":"b"}', b'"str"', b'{"text":"\\u00e9\\ud83d\\ude00"}', None,
     b'{"text":"first","text":"last"}', b'{"text":"n","x":NaN}',
+    b'{"text":"a"}]', b'{"text":"a"}] junk', b'{"text":"a"},"x"] junk', b"{'text':'a'}", b'1] [2', b'{"text":"a"},{}',
 ]
 
 
