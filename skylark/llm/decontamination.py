@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylark.llm.fm_index import FmIndex
-from skylark.llm.words import blocks, split_words
+from skylark.llm.words import blocks, map_texts, split_words
 from skylark.sources.tables import read_table
 
 #: Words of one test window; a shorter item is a window of its own.
@@ -171,7 +171,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
         if k == len(passes) - 1 and not keep_text:
             carried = [c for c in carried if c != "text"]
         schema = StructType([documents.schema[c] for c in carried] + StructType.fromDDL(FOUND).fields)
-        found = found.mapInArrow(_searcher(phrases, schema, carried, again), schema)
+        found = map_texts(found, _searcher(phrases, schema, carried, again), schema)
         again = True
     return found
 

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylark.llm.storage import stored
-from skylark.llm.words import blocks, text_bytes
+from skylark.llm.words import blocks, map_texts, text_bytes
 from skylark.operators.sizing import broadcast_if_small
 from skylark.sources.tables import read_table
 
@@ -64,7 +64,7 @@ def train_text_model(rows: DataFrame, languages: dict[str, int]) -> np.ndarray:
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"declared": [name] * len(seen), "bucket": seen, "n": counts[seen]})
 
-    counted = sample.mapInArrow(count, "declared string, bucket long, n long").groupBy("declared", "bucket").agg(F.sum("n").alias("n"))
+    counted = map_texts(sample, count, "declared string, bucket long, n long").groupBy("declared", "bucket").agg(F.sum("n").alias("n"))
     counts = np.zeros((len(languages), BUCKETS))
     place = {name: k for k, name in enumerate(languages)}
     for name, bucket, n in counted.toArrow().to_pandas().itertuples(index=False):  # at most one row per language and bucket
@@ -130,7 +130,7 @@ def identify_languages(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
     labels = F.split(F.coalesce("host", F.lit("")), r"\.")
-    weighed = rows.mapInArrow(weigh, schema).withColumns({
+    weighed = map_texts(rows, weigh, schema).withColumns({
         "site": F.coalesce("host", F.lit("")),
         "domain": F.array_join(F.slice(labels, -F.least(F.size(labels), F.lit(2)), F.lit(2)), "."),
         "suffix": F.get(labels, F.size(labels) - 1),

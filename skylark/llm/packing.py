@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from skylark.llm.words import blocks
+from skylark.llm.words import blocks, map_texts
 from skylark.sources.tables import read_table
 
 CAPACITY = 1024
@@ -148,7 +148,7 @@ def pack_documents(documents: DataFrame, vocabulary: str | None = None, capacity
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, out, strict=True)], schema=out)
             next_sequence += int(sequence.max()) + 1
 
-    return documents.mapInArrow(fill, schema)
+    return map_texts(documents, fill, schema)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylark.llm.storage import stored
-from skylark.llm.words import blocks, mix, split_words
+from skylark.llm.words import blocks, map_texts, mix, split_words
 from skylark.operators.sizing import broadcast_if_small
 from skylark.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def _seed_lists(documents: DataFrame) -> DataFrame:
             texts = pa.array([short[4 * a : 4 * b] for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], texts, lists], schema=to_arrow_schema(schema))
 
-    return documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(build, schema)
+    return map_texts(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"), build, schema)
 
 
 def chain(a: np.ndarray, b: np.ndarray) -> list[list[int]]:
@@ -210,7 +210,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
                     rows.append((other, other_low + b_from, other_low + b_to, doc, same))
             yield pa.RecordBatch.from_pylist([dict(zip(parts.names, r, strict=True)) for r in rows], schema=to_arrow_schema(parts))
 
-    found = sides.mapInArrow(aligned, parts).groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id"), F.max("similarity").alias("similarity"))
+    found = map_texts(sides, aligned, parts).groupBy("doc_id", "start", "end").agg(F.min("other_id").alias("other_id"), F.max("similarity").alias("similarity"))
 
     def merged(table: pa.Table) -> pa.Table:
         rows = []

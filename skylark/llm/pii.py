@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylark.llm.storage import stored
-from skylark.llm.words import blocks
+from skylark.llm.words import blocks, map_texts
 from skylark.sources.tables import read_table
 
 #: Kinds of spans, in the order in which spans of one start are listed. The first four have fixed formats.
@@ -165,7 +165,7 @@ def find_personal_data(documents: DataFrame, keep_text: bool = True) -> DataFram
             columns = [batch[c] for c in carried] + [pa.array(spans, out.field("spans").type)]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
-    found = stored(documents.mapInArrow(find, schema), "personal-data")
+    found = stored(map_texts(documents, find, schema), "personal-data")
     voted = found.select(F.explode("spans").alias("s")).where("s.votes is not null")
     patterns = voted.groupBy("s.kind", "s.votes").count().orderBy("kind", "votes").collect()
     accepted = []
@@ -198,7 +198,7 @@ def mask(documents: DataFrame) -> DataFrame:
             columns = [text if f.name == "text" else batch[f.name] for f in out]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
-    return documents.mapInArrow(replace, schema)
+    return map_texts(documents, replace, schema)
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from skylark.llm.components import connected_components
 from skylark.llm.storage import stored
-from skylark.llm.words import NOT_SPACE, blocks, mix, split_words
+from skylark.llm.words import NOT_SPACE, blocks, map_texts, mix, split_words
 from skylark.operators.sizing import broadcast_if_small
 from skylark.sources.tables import read_table
 
@@ -66,7 +66,7 @@ def _with_sets(documents: DataFrame) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(keys, mask=sizes == 0), lists], schema=to_arrow_schema(schema))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(build, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), build, schema)
 
 
 def _small_limit(sets: DataFrame, percent: int) -> int:

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylark.llm.storage import stored
-from skylark.llm.words import blocks, split_words, text_bytes
+from skylark.llm.words import blocks, map_texts, split_words, text_bytes
 from skylark.operators.sizing import broadcast_if_small
 from skylark.sources.tables import read_table
 
@@ -217,7 +217,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, lexicon: list[str] =
             uses = pa.FixedSizeListArray.from_arrays(pa.array(use_of_insults(batch["text"], automaton.value).ravel()), len(FEATURES))
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip([*(batch[c] for c in carried), uses], out, strict=True)], schema=out)
 
-    found = stored(documents.mapInArrow(read, schema), "insults")
+    found = stored(map_texts(documents, read, schema), "insults")
     rows = found.join(F.broadcast(chosen), "doc_id").select("uses", "toxic").limit(TRAINING_ROWS).collect()
     toxic = np.array([r.toxic for r in rows])
     weights = [0.5] * len(FEATURES) + [0.0]

@@ -7,11 +7,13 @@ plain bytes, many texts at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 _BYTES = np.arange(256)
 #: Letters, digits and every non-ASCII character.
@@ -62,7 +64,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def map_texts(texts: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str) -> DataFrame:
+    """mapInArrow over rows that carry whole texts, handed over a few megabytes at a time.
+
+    By default Spark hands over 10,000 rows at once, whatever their length. The
+    session's batch limits are lowered and stay so.
+    """
+    conf = texts.sparkSession.conf
+    conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1_000)
+    conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
+    return texts.mapInArrow(function, schema)
+
+
+def blocks(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about `size` bytes of text; a longer text is a slice of its own."""
     for batch in batches:
         _, offsets = text_bytes(batch[column])
