@@ -135,18 +135,16 @@ def stream_wordlist_labels(spark: SparkSession, folder: str, out: str | None = N
     prepare(spark)
     out = out or new_run_dir(spark, "wordlist_labels")
     lists = Inputs(spark, folder).word_lists
+    table = BatchTable(f"{out}/table")
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # Inside a batch, lists too long to embed in the plan can be joined.
+        labelled = scoring.with_wordlist_label(batch.where(F.col("text").isNotNull()), lists)
+        table.write(labelled.select("post_id", "wordlist_sentiment"), batch_id)
+
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
-    labelled = scoring.with_wordlist_label(stream.where(F.col("text").isNotNull()), lists).select(
-        "post_id", "wordlist_sentiment"
-    )
-    writer = (
-        labelled.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/table")
-        .outputMode("append")
-    )
-    run(writer, trigger)
-    return spark.read.schema("post_id long, wordlist_sentiment string").parquet(f"{out}/table")
+    run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
+    return table.read(spark, "post_id long, wordlist_sentiment string").select("post_id", "wordlist_sentiment")
 
 
 def _label_count_stream(spark: SparkSession, folder: str, out: str, trigger, max_files_per_trigger, publish):

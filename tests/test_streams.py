@@ -214,3 +214,11 @@ def test_dedupe_one_hour_boundary(spark):
     df = spark.createDataFrame(rows, "created_at string, text string, country string, location string, post_id long, landed_at timestamp")
     kept, _ = drop_recent_copies(df, None)
     assert sorted(r["post_id"] for r in kept.collect()) == [1, 3]
+
+
+def test_long_word_lists_label_a_stream(spark, small_dir, tmp_path, monkeypatch):
+    from skylark.operators import lexicons
+
+    monkeypatch.setattr(lexicons.load_word_lists, "__defaults__", (10,))  # too long to embed in the plan
+    labels = enrich.stream_wordlist_labels(spark, small_dir, out=str(tmp_path / "labels"))
+    assert same_rows(spark_rows(labels), duck_rows(duck(small_dir).sql(enrich.STREAM_WORDLIST_LABELS_SQL), labels.columns))
