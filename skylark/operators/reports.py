@@ -16,7 +16,7 @@ from skylark.functions import geo as G
 from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.operators.panels import in_range
-from skylark.operators.terms import term_rows
+from skylark.operators.terms import distinct_term_rows, term_rows
 
 
 def post_quality_report(posts: DataFrame) -> DataFrame:
@@ -150,3 +150,57 @@ def hourly_top_terms(enriched: DataFrame, stop_words, k: int = 10) -> DataFrame:
         .where(F.col("rank") <= k)
         .select("hour", "rank", "term", "n")
     )
+
+
+def country_term_counts(scored_posts: DataFrame, stop_words) -> DataFrame:
+    """Posts per country and distinct content term of their URL-free text."""
+    clean = scored_posts.withColumn("text", X.strip_urls(F.col("text")))
+    return distinct_term_rows(clean, stop_words, ["country"]).groupBy("country", "term").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def distinctive_terms(term_counts: DataFrame, country_posts: DataFrame, size: int = 10, min_posts: int = 3) -> DataFrame:
+    """The terms whose share of a country's posts most exceeds their share of all posts.
+
+    `term_counts` holds country, term, posts; `country_posts` holds every
+    country's number of posts (country, posts). With p the share of the
+    country's posts that have the term and q that of all posts, the score is
+    (p - q) * p / q, so a term must be both typical and unusual to rank high.
+    """
+    totals = country_posts.select(
+        "country", F.col("posts").alias("in_country"), F.sum("posts").over(Window.partitionBy()).alias("in_all")
+    )
+    everywhere = term_counts.groupBy("term").agg(F.sum("posts").alias("with_term"))
+    p = F.col("posts") / F.col("in_country")
+    q = F.col("with_term") / F.col("in_all")
+    found = (
+        term_counts.where(F.col("posts") >= min_posts)
+        .join(everywhere, "term")
+        .join(totals, "country")
+        .select("country", "term", "posts", F.round((p - q) * p / q, 9).alias("score"))
+        .where("score > 0")
+    )
+    best = Window.partitionBy("country").orderBy(F.desc("score"), F.asc("term"))
+    return (
+        found.withColumn("rank", F.row_number().over(best).cast("int"))
+        .where(F.col("rank") <= size)
+        .select("country", "rank", "term", "posts", "score")
+    )
+
+
+def emoji_moods(enriched: DataFrame) -> DataFrame:
+    """Each single emoji's posts by text label, with a score from -1 to 1 and the label of its sign.
+
+    A post counts once for each distinct emoji it has, however often it repeats it.
+    """
+    label, n = F.col("text_sentiment"), F.count_if
+    counts = (
+        enriched.where(F.size("emojis") > 0)
+        .select("text_sentiment", F.explode(F.array_distinct("emojis")).alias("emoji"))
+        .groupBy("emoji")
+        .agg(F.count(F.lit(1)).alias("posts"), *(n(label == x).alias(x) for x in ("pos", "neg", "neu")))
+    )
+    lead = F.col("pos") - F.col("neg")
+    return counts.select(
+        "*", (lead / F.col("posts")).alias("score"),
+        F.when(lead > 0, "pos").when(lead < 0, "neg").otherwise("neu").alias("label"),
+    )

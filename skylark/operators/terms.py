@@ -30,6 +30,14 @@ def term_rows(df: DataFrame, stops, keep: list[str]) -> DataFrame:
     return df.select(*keep, F.explode(X.english_terms(X.tokenize(F.col("text")), stops)).alias("term"))
 
 
+def distinct_term_rows(df: DataFrame, stops, keep: list[str]) -> DataFrame:
+    """One row per distinct content term of each row's text, with the `keep` columns."""
+    if isinstance(stops, StopWordTable):
+        return _joined_terms(df, stops, ["post_id", *keep], with_place=False).distinct().select(*keep, "term")
+    found = X.english_terms(X.tokenize(F.col("text")), stops)
+    return df.select(*keep, F.explode(F.array_distinct(found)).alias("term"))
+
+
 def english_terms(df: DataFrame, stops) -> DataFrame:
     """(post_id, terms): each row's content terms in text order, repeats kept, possibly empty."""
     if isinstance(stops, StopWordTable):

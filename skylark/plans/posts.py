@@ -14,8 +14,11 @@ from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.operators import reports, scoring, terms
 from skylark.operators import panels
+from skylark.operators.lexicons import EmojiLexicon
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
+from skylark.session import new_run_dir
+from skylark.sources.versioned import VersionedTable
 
 
 def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,6 +96,30 @@ def headline_totals(spark: SparkSession, folder: str) -> DataFrame:
     """All-time raw, scored and emoji post counts."""
     return panels.headline_totals(Inputs(spark, folder).posts)
 
+def country_distinctive_terms(spark: SparkSession, folder: str, size: int = 10, min_posts: int = 3) -> DataFrame:
+    """The terms that set each country's posts apart from everyone else's, over all time."""
+    inp = Inputs(spark, folder)
+    posts = scoring.scored(inp.posts).where(F.col("country").isNotNull())
+    counts = VersionedTable(new_run_dir(spark, "country_terms"))
+    counts.write(reports.country_term_counts(posts, inp.stop_words))
+    country_posts = posts.groupBy("country").agg(F.count(F.lit(1)).alias("posts"))
+    return reports.distinctive_terms(counts.read(spark), country_posts, size, min_posts)
+
+
+def learn_emoji_lexicon(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Learn each emoji's mood from the text sentiment of the posts that use it.
+
+    The result is stored at `path` (default: a new folder in the shared folder)
+    as a new version. Its emoji and label columns are an emoji lexicon, as
+    `load_emoji_lexicon` reads it.
+    """
+    inp = Inputs(spark, folder)
+    no_labels = EmojiLexicon(frozenset(), frozenset())  # only the text's label is used
+    moods = reports.emoji_moods(scoring.enrich(inp.posts_spread, inp.polarity, no_labels))
+    learned = VersionedTable(path or new_run_dir(spark, "emoji_lexicon"))
+    learned.write(moods.coalesce(1))
+    return learned.read(spark)
+
 
 # Reference SQL (DuckDB, tables registered as views by name).
 TOKENIZE_TEXT_SQL = f"SELECT post_id, {Q.tokens('text')} AS tokens FROM posts WHERE text IS NOT NULL"
@@ -144,3 +171,32 @@ c AS (SELECT hour, term, count(*) AS n FROM h GROUP BY ALL)
 SELECT hour, CAST(rk AS INTEGER) AS rank, term, n
 FROM (SELECT *, row_number() OVER (PARTITION BY hour ORDER BY n DESC, term) AS rk FROM c) WHERE rk <= 10
 """
+COUNTRY_DISTINCTIVE_TERMS_SQL = f"""
+WITH p AS (SELECT post_id, country, {Q.clean('text')} AS text FROM ({Q.SCORED}) WHERE country IS NOT NULL),
+tok AS (SELECT post_id, country, unnest({Q.tokens('text')}) AS tok FROM p),
+t AS (SELECT DISTINCT post_id, country, CASE WHEN suffix(tok, chr(39) || 's') THEN left(tok, length(tok) - 2) ELSE tok END AS term FROM tok),
+c AS (
+  SELECT country, term, count(*) AS posts FROM t
+  WHERE term <> 'made' AND term NOT IN (SELECT lower(word) FROM stop_words WHERE word IS NOT NULL) GROUP BY ALL
+),
+n AS (SELECT country, count(*) AS n FROM p GROUP BY country),
+s AS (
+  SELECT c.country, term, posts, posts / n.n AS p, sum(posts) OVER (PARTITION BY term) / (SELECT count(*) FROM p) AS q
+  FROM c JOIN n ON n.country = c.country
+),
+r AS (SELECT country, term, posts, round((p - q) * p / q, 9) AS score FROM s WHERE posts >= 3)
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY score DESC, term) AS INTEGER) AS rank, term, posts, score
+FROM r WHERE score > 0 QUALIFY rank <= 10
+"""
+LEARN_EMOJI_LEXICON_SQL = f"""
+WITH e AS (
+  SELECT s.text_sentiment AS l, unnest(list_distinct({Q.emojis('p.text')})) AS emoji
+  FROM ({Q.SCORED}) p JOIN ({Q.TEXT_SENTIMENT}) s ON s.post_id = p.post_id
+),
+c AS (
+  SELECT emoji, count(*) AS posts, count(*) FILTER (WHERE l = 'pos') AS pos, count(*) FILTER (WHERE l = 'neg') AS neg,
+    count(*) FILTER (WHERE l = 'neu') AS neu
+  FROM e GROUP BY emoji
+)
+SELECT *, (pos - neg) / posts AS score, CASE sign(pos - neg) WHEN 1 THEN 'pos' WHEN -1 THEN 'neg' ELSE 'neu' END AS label FROM c
+"""

@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,25 +41,53 @@ class BatchTable:
     Each write of a batch goes to a new attempt folder under its batch id, so
     a replayed batch never deletes anything; readers take the newest complete
     attempt of every batch, which holds the same rows as any other attempt.
+
+    `compact` merges every MERGE batches into one folder, and every MERGE of
+    those again, so the folders that a read takes grow with the logarithm of
+    the batches. A merged folder lies beside the attempts of its last batch.
     """
 
+    MERGE = 16
+
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        df.write.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}/attempt={new_version()}")
-
-    def _attempts(self, spark: SparkSession, keep) -> list[str]:
-        paths = []
-        for name in child_dirs(spark, self.path):
-            if not name.startswith(f"{BATCH_COLUMN}="):
+    def write(self, df: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch and return it as stored."""
+        target = f"{self.path}/{BATCH_COLUMN}={batch_id}/attempt={new_version()}"
+        df.write.parquet(target)
+        return df.sparkSession.read.schema(df.schema).parquet(target)
+
+    def compact(self, spark: SparkSession, batch_id: int, combine: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Merge the batches up to this one when their number is due; `combine` may reduce the merged rows."""
+        width = self.MERGE
+        while (batch_id + 1) % width == 0:
+            rows = self._read(spark, self._folders(spark, batch_id - width + 1, batch_id, width - 1)).drop(BATCH_COLUMN)
+            merged = combine(rows) if combine else rows
+            merged.write.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}/attempt=w{width:012d}{new_version()}")
+            width *= self.MERGE
+
+    def _ids(self, spark: SparkSession) -> list[int]:
+        """Batch ids with a folder, newest first."""
+        names = (n for n in child_dirs(spark, self.path) if n.startswith(f"{BATCH_COLUMN}="))
+        return sorted((int(n.split("=", 1)[1]) for n in names), reverse=True)
+
+    def _folders(self, spark: SparkSession, first: int | None = None, last: int | None = None,
+                 widest: int | None = None) -> list[str]:
+        """The fewest folders that hold the batches from first to last, none merging more than `widest`."""
+        paths, covered = [], None
+        for batch_id in self._ids(spark):
+            if (first is not None and batch_id < first) or (last is not None and batch_id > last):
                 continue
-            if not keep(int(name.split("=", 1)[1])):
+            if covered is not None and batch_id >= covered:
                 continue
-            done = [a for a in child_dirs(spark, f"{self.path}/{name}")
-                    if a.startswith("attempt=") and is_complete(spark, f"{self.path}/{name}/{a}")]
+            folder = f"{self.path}/{BATCH_COLUMN}={batch_id}"
+            done = [(_merged(a), a) for a in child_dirs(spark, folder)
+                    if a.startswith("attempt=") and (widest is None or _merged(a) <= widest) and is_complete(spark, f"{folder}/{a}")]
             if done:
-                paths.append(f"{self.path}/{name}/{max(done)}")
+                width, name = max(done)
+                paths.append(f"{folder}/{name}")
+                covered = batch_id - width + 1
         return paths
 
     def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -65,7 +95,7 @@ class BatchTable:
 
     def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
         """All batches; an empty table of `schema` when no batch has been written."""
-        paths = self._attempts(spark, lambda b: True)
+        paths = self._folders(spark)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no batch written under {self.path}")
@@ -74,14 +104,19 @@ class BatchTable:
 
     def latest_before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
         """Rows of the newest batch before batch_id (any batch when None), or None."""
-        ids = [int(n.split("=", 1)[1]) for n in child_dirs(spark, self.path) if n.startswith(f"{BATCH_COLUMN}=")]
-        for bid in sorted((i for i in ids if batch_id is None or i < batch_id), reverse=True):
-            paths = self._attempts(spark, lambda b, bid=bid: b == bid)
-            if paths:
-                return self._read(spark, paths)
+        for found in self._ids(spark):
+            if batch_id is None or found < batch_id:
+                paths = self._folders(spark, found, found, 1)
+                if paths:
+                    return self._read(spark, paths)
         return None
 
 
+def _merged(attempt: str) -> int:
+    """How many batches an attempt folder holds."""
+    return int(attempt[len("attempt=w"):][:12]) if attempt.startswith("attempt=w") else 1
+
+
 def balanced_blocks(df: DataFrame, column: str, blocks: int | None = None) -> Column:
     """Block number rising with `column`, cut at approximate quantiles so blocks hold similar row counts.
 

@@ -7,9 +7,12 @@ import pytest
 from conftest import duck
 from helpers import duck_rows, same_rows, spark_rows
 from skylark.plans import dashboard, geo, polls, posts, quality, search, serving
-from skylark.streaming import enrich, events
+from skylark.streaming import enrich, events, search_index
 
 CASES = {
+    "country_distinctive_terms": (posts.country_distinctive_terms, posts.COUNTRY_DISTINCTIVE_TERMS_SQL),
+    "learn_emoji_lexicon": (posts.learn_emoji_lexicon, posts.LEARN_EMOJI_LEXICON_SQL),
+    "update_search_index": (search_index.update_search_index, search_index.UPDATE_SEARCH_INDEX_SQL),
     "tokenize_text": (posts.tokenize_text, posts.TOKENIZE_TEXT_SQL),
     "split_sentences": (posts.split_sentences, posts.SPLIT_SENTENCES_SQL),
     "sentence_polarity": (posts.sentence_polarity, posts.SENTENCE_POLARITY_SQL),
