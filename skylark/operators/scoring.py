@@ -8,8 +8,9 @@ scale with the number of input splits. Lexicons kept as tables are joined
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from skylark.functions import emoji as E
 from skylark.functions import sentiment as S
@@ -145,6 +146,12 @@ def timed(posts: DataFrame) -> DataFrame:
     )
 
 
+def _created_at(posts: DataFrame) -> Column:
+    """The posts' time, parsed unless the table holds timestamps already."""
+    column = F.col("created_at")
+    return column if isinstance(posts.schema["created_at"].dataType, TimestampType) else TM.parse_created_at(column)
+
+
 def enrich(posts: DataFrame, plex: PolarityLexicon | PolarityTable, elex: EmojiLexicon | EmojiTable) -> DataFrame:
     """Scored posts with parsed time, text polarity and label, emoji and emoji label.
 
@@ -159,7 +166,7 @@ def enrich(posts: DataFrame, plex: PolarityLexicon | PolarityTable, elex: EmojiL
     emoji_label = F.lit(None).cast("string") if isinstance(elex, EmojiTable) else S.emoji_label(F.col("emojis"), elex)
     out = s.select(
         "post_id",
-        TM.parse_created_at(F.col("created_at")).alias("created_at"),
+        _created_at(posts).alias("created_at"),
         "country",
         "location",
         "text",

@@ -67,8 +67,8 @@ class BatchTable:
             merged.write.parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}/attempt=w{width:012d}{new_version()}")
             width *= self.MERGE
 
-    def _ids(self, spark: SparkSession) -> list[int]:
-        """Batch ids with a folder, newest first."""
+    def ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the batches begun, newest first."""
         names = (n for n in child_dirs(spark, self.path) if n.startswith(f"{BATCH_COLUMN}="))
         return sorted((int(n.split("=", 1)[1]) for n in names), reverse=True)
 
@@ -76,7 +76,7 @@ class BatchTable:
                  widest: int | None = None) -> list[str]:
         """The fewest folders that hold the batches from first to last, none merging more than `widest`."""
         paths, covered = [], None
-        for batch_id in self._ids(spark):
+        for batch_id in self.ids(spark):
             if (first is not None and batch_id < first) or (last is not None and batch_id > last):
                 continue
             if covered is not None and batch_id >= covered:
@@ -102,9 +102,13 @@ class BatchTable:
             return spark.createDataFrame([], schema + f", {BATCH_COLUMN} long")
         return self._read(spark, paths)
 
+    def read_batch(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows of one batch."""
+        return self._read(spark, self._folders(spark, batch_id, batch_id, 1)).drop(BATCH_COLUMN)
+
     def latest_before(self, spark: SparkSession, batch_id: int | None) -> DataFrame | None:
         """Rows of the newest batch before batch_id (any batch when None), or None."""
-        for found in self._ids(spark):
+        for found in self.ids(spark):
             if batch_id is None or found < batch_id:
                 paths = self._folders(spark, found, found, 1)
                 if paths:

@@ -1,17 +1,21 @@
 """Streaming enrichment and the serving tables and counters fed from it.
 
-enrich_posts scores each newly landed post once and writes two tables per
-micro-batch (text sentiment; emoji sentiment without text) into per-batch
-folders, so a replayed batch rewrites the same rows. Which posts were read is
-kept in the stream's checkpoint alone, so ids may arrive in any order.
-
-The serving tables are create-only: a streaming deduplication on post_id (state
-kept in the checkpoint) lets each id in once, and the file sink's commit log
-makes the append exactly-once across restarts.
+Each newly landed post is scored once. A micro-batch writes the text-sentiment
+table, the emoji-sentiment table (without text) and the serving tables, the
+latter from the stored scores. All of them keep one folder per batch, so a
+replayed batch writes the same rows again and readers take them once. Which
+posts were read is kept in the stream's checkpoint alone, so ids may arrive in
+any order.
+
+A `*_stream` function starts a query and returns its handle: with a
+`processingTime` trigger it keeps running until the caller stops it, while the
+tables can be read at any time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +30,7 @@ from skylark.plans import sql_fragments as Q
 from skylark.session import new_run_dir, prepare
 from skylark.sources.tables import read_stream_table
 from skylark.sources.versioned import VersionedTable
-from skylark.streaming.common import BatchTable, run
+from skylark.streaming.common import BATCH_COLUMN, BatchTable, run
 
 ENRICHED_SCHEMA = (
     "post_id long, created_at timestamp, country string, location string, text string, "
@@ -35,49 +39,68 @@ ENRICHED_SCHEMA = (
 EMOJI_TABLE_COLUMNS = [c for c in ENRICHED_COLUMNS if c != "text"]
 
 
-def enrich_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_files_per_trigger=None):
-    """Run the enrichment stream from the posts table into `out` (text_posts, emoji_posts)."""
-    inp = Inputs(spark, folder)
-    plex, elex = inp.polarity, inp.emoji_lexicon
-    text_table = BatchTable(f"{out}/text_posts")
-    emoji_table = BatchTable(f"{out}/emoji_posts")
+class ServingTable:
+    """A create-only table of some columns of the scored posts."""
+
+    def __init__(self, path: str, view: Callable[[DataFrame], DataFrame], schema: str):
+        self._table, self._view, self._schema = BatchTable(path), view, schema
+
+    def add(self, scored: DataFrame, batch_id: int) -> None:
+        self._table.write(self._view(scored), batch_id)
+        self._table.compact(scored.sparkSession, batch_id)
+
+    def catch_up(self, spark: SparkSession, scored: BatchTable) -> None:
+        """Add the batches of an existing table of scored posts that this one lacks."""
+        held = set(self._table.ids(spark))
+        for batch_id in sorted(set(scored.ids(spark)) - held):
+            self.add(scored.read_batch(spark, batch_id), batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return self._table.read(spark, self._schema).drop(BATCH_COLUMN)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        enriched = scoring.enrich(spread(batch), plex, elex).select(*ENRICHED_COLUMNS).persist()
-        text_table.write(enriched, batch_id)
-        emoji_table.write(enriched.where(F.col("emoji").isNotNull()).select(*EMOJI_TABLE_COLUMNS), batch_id)
-        enriched.unpersist()
 
+class ScoredTables:
+    """The text-sentiment and emoji-sentiment tables under a folder, and the serving tables fed from them."""
+
+    def __init__(self, out: str, inputs: Inputs, serving: Iterable[ServingTable] = ()):
+        self.text, self.emoji = BatchTable(f"{out}/text_posts"), BatchTable(f"{out}/emoji_posts")
+        self._lexicons = inputs.polarity, inputs.emoji_lexicon
+        self._serving = list(serving)
+
+    def add(self, posts: DataFrame, batch_id: int) -> None:
+        """Score a batch of landed posts once and store it in every table."""
+        scored = self.text.write(scoring.enrich(spread(posts), *self._lexicons).select(*ENRICHED_COLUMNS), batch_id)
+        self.emoji.write(scored.where(F.col("emoji").isNotNull()).select(*EMOJI_TABLE_COLUMNS), batch_id)
+        for table in self._serving:
+            table.add(scored, batch_id)
+        self.text.compact(posts.sparkSession, batch_id)
+        self.emoji.compact(posts.sparkSession, batch_id)
+
+
+def enrich_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_files_per_trigger=None,
+                  serving: Iterable[ServingTable] = ()):
+    """Run the enrichment stream from the posts table into `out` (text_posts, emoji_posts); returns its query handle."""
+    tables = ScoredTables(out, Inputs(spark, folder), serving)
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint")
-    return run(writer, trigger)
+    return run(stream.writeStream.foreachBatch(tables.add).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
 
-def enrich_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
-                 max_files_per_trigger=None) -> DataFrame:
-    """Stream-enrich all landed posts and return the text-sentiment table."""
-    prepare(spark)
-    out = out or new_run_dir(spark, "enrich")
-    enrich_stream(spark, folder, out, trigger, max_files_per_trigger)
+def scored_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The text-sentiment table that an enrichment stream keeps under `out`."""
     return BatchTable(f"{out}/text_posts").read(spark, ENRICHED_SCHEMA).select(*ENRICHED_COLUMNS)
 
 
-def _sync(view: DataFrame, out: str, trigger=None) -> None:
-    """Create-only append of a streaming view: each post_id enters the table once."""
-    deduped = view.dropDuplicates(["post_id"])
-    writer = (
-        deduped.writeStream.format("parquet")
-        .option("checkpointLocation", f"{out}/checkpoint")
-        .option("path", f"{out}/table")
-        .outputMode("append")
-    )
-    run(writer, trigger)
+def enrich_posts(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Stream-enrich all landed posts and return the text-sentiment table."""
+    out = out or new_run_dir(prepare(spark), "enrich")
+    enrich_stream(spark, folder, out, max_files_per_trigger=max_files_per_trigger)
+    return scored_posts(spark, out)
 
 
 def post_serving_view(enriched: DataFrame) -> DataFrame:
     """Serving columns of a scored post: text, time, country, label and point."""
     return enriched.select(
-        F.col("post_id").cast("long"),
+        "post_id",
         F.col("text").cast("string"),
         F.col("created_at").cast("timestamp"),
         F.col("country").cast("string"),
@@ -88,8 +111,8 @@ def post_serving_view(enriched: DataFrame) -> DataFrame:
 
 def emoji_serving_view(emoji_posts: DataFrame) -> DataFrame:
     """Serving columns of an emoji post: time, emoji, country and emoji label."""
-    return emoji_posts.select(
-        F.col("post_id").cast("long"),
+    return emoji_posts.where(F.col("emoji").isNotNull()).select(
+        "post_id",
         F.col("created_at").cast("timestamp"),
         F.col("emoji").cast("string"),
         F.col("country").cast("string"),
@@ -104,29 +127,38 @@ POST_INDEX_SCHEMA = (
 EMOJI_INDEX_SCHEMA = "post_id long, created_at timestamp, emoji string, country string, emoji_sentiment string"
 
 
-def sync_post_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None) -> DataFrame:
-    """Keep the post serving table current from the enriched-post stream, create-only."""
-    prepare(spark)
-    out = out or new_run_dir(spark, "post_index")
-    enrich_stream(spark, folder, f"{out}/enrich", trigger)
-    src = spark.readStream.schema(ENRICHED_SCHEMA + ", batch_id long, attempt string").parquet(f"{out}/enrich/text_posts")
-    _sync(post_serving_view(src), f"{out}/index", trigger)
-    return spark.read.schema(POST_INDEX_SCHEMA).parquet(f"{out}/index/table")
+def post_index(path: str) -> ServingTable:
+    """The serving table of scored posts at a path."""
+    return ServingTable(path, post_serving_view, POST_INDEX_SCHEMA)
 
 
-def sync_emoji_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None) -> DataFrame:
-    """Keep the emoji serving table current from the emoji-post stream, create-only."""
-    prepare(spark)
-    out = out or new_run_dir(spark, "emoji_index")
-    enrich_stream(spark, folder, f"{out}/enrich", trigger)
-    schema = ", ".join(f"{c} {t}" for c, t in (
-        ("post_id", "long"), ("created_at", "timestamp"), ("country", "string"), ("location", "string"),
-        ("polarity", "double"), ("text_sentiment", "string"), ("emoji", "string"), ("emoji_sentiment", "string"),
-        ("batch_id", "long"), ("attempt", "string"),
-    ))
-    src = spark.readStream.schema(schema).parquet(f"{out}/enrich/emoji_posts")
-    _sync(emoji_serving_view(src), f"{out}/index", trigger)
-    return spark.read.schema(EMOJI_INDEX_SCHEMA).parquet(f"{out}/index/table")
+def emoji_index(path: str) -> ServingTable:
+    """The serving table of emoji posts at a path."""
+    return ServingTable(path, emoji_serving_view, EMOJI_INDEX_SCHEMA)
+
+
+def _synced(spark: SparkSession, folder: str, out: str, table: ServingTable, scored: str | None) -> DataFrame:
+    if scored is None:
+        enrich_stream(spark, folder, f"{out}/enrich", serving=[table])
+    else:
+        table.catch_up(spark, BatchTable(f"{scored}/text_posts"))
+    return table.read(spark)
+
+
+def sync_post_index(spark: SparkSession, folder: str, out: str | None = None, scored: str | None = None) -> DataFrame:
+    """Bring the post serving table up to date, create-only.
+
+    `scored` names the folder of an enrichment stream whose stored scores are
+    used; without it the landed posts are scored here.
+    """
+    out = out or new_run_dir(prepare(spark), "post_index")
+    return _synced(spark, folder, out, post_index(f"{out}/index"), scored)
+
+
+def sync_emoji_index(spark: SparkSession, folder: str, out: str | None = None, scored: str | None = None) -> DataFrame:
+    """Bring the emoji serving table up to date, create-only; `scored` as for the post serving table."""
+    out = out or new_run_dir(prepare(spark), "emoji_index")
+    return _synced(spark, folder, out, emoji_index(f"{out}/index"), scored)
 
 
 def stream_wordlist_labels(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
@@ -147,54 +179,46 @@ def stream_wordlist_labels(spark: SparkSession, folder: str, out: str | None = N
     return table.read(spark, "post_id long, wordlist_sentiment string").select("post_id", "wordlist_sentiment")
 
 
-def _label_count_stream(spark: SparkSession, folder: str, out: str, trigger, max_files_per_trigger, publish):
+def label_count_stream(spark: SparkSession, folder: str, out: str, trigger=None, max_files_per_trigger=None):
+    """Run the stream that keeps running word-list label counts under `out`; returns its query handle.
+
+    Each batch stores the totals up to it, from those of the batch before.
+    """
     lists = Inputs(spark, folder).word_lists
-    stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
-    counts = (
-        scoring.with_wordlist_label(stream.where(F.col("text").isNotNull()), lists, "label")
-        .groupBy("label")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    totals = BatchTable(f"{out}/totals")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.orderBy(F.desc("n"), F.asc("label")), batch_id)
+        labelled = scoring.with_wordlist_label(batch.where(F.col("text").isNotNull()), lists, "label")
+        counts = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+        before = totals.latest_before(spark, batch_id)
+        if before is not None:
+            counts = counts.unionByName(before.select("label", "n")).groupBy("label").agg(F.sum("n").alias("n"))
+        totals.write(counts.coalesce(1), batch_id)
 
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(each_batch)
-        .option("checkpointLocation", f"{out}/checkpoint")
-    )
-    return run(writer, trigger)
-
-
-def stream_label_counts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
-                        max_files_per_trigger=None) -> DataFrame:
-    """Running word-list label counts; the count table is replaced after every trigger."""
-    prepare(spark)
-    out = out or new_run_dir(spark, "label_counts")
+    stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
+    return run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
 
-    table = VersionedTable(f"{out}/table")
 
-    def publish(df: DataFrame, batch_id: int) -> None:
-        table.write(df.coalesce(1))
+def label_counts(spark: SparkSession, out: str) -> DataFrame:
+    """The current label counts that a label-count stream keeps under `out`."""
+    latest = BatchTable(f"{out}/totals").latest_before(spark, None)
+    counts = spark.createDataFrame([], "label string, n long") if latest is None else latest.select("label", "n")
+    return counts.orderBy(F.desc("n"), F.asc("label"))
 
-    _label_count_stream(spark, folder, out, trigger, max_files_per_trigger, publish)
-    return table.read(spark, "label string, n long").orderBy(F.desc("n"), F.asc("label"))
 
+def stream_label_counts(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Bring the running word-list label counts up to date and return them."""
+    out = out or new_run_dir(prepare(spark), "label_counts")
+    label_count_stream(spark, folder, out, max_files_per_trigger=max_files_per_trigger)
+    return label_counts(spark, out)
 
-def sync_count_index(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
-                     max_files_per_trigger=None) -> DataFrame:
-    """Publish running label counts to the count serving table, replacing its rows each update."""
-    prepare(spark)
-    out = out or new_run_dir(spark, "count_index")
 
+def sync_count_index(spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger=None) -> DataFrame:
+    """Publish the running label counts to the count serving table, replacing its rows."""
+    out = out or new_run_dir(prepare(spark), "count_index")
     table = VersionedTable(f"{out}/table")
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        view = df.select(F.col("label").cast("string").alias("sentiment_label"), F.col("n").cast("long").alias("count_sent"))
-        table.write(view.coalesce(1))
-
-    _label_count_stream(spark, folder, out, trigger, max_files_per_trigger, publish)
+    counts = stream_label_counts(spark, folder, out, max_files_per_trigger)
+    table.write(counts.select(F.col("label").alias("sentiment_label"), F.col("n").alias("count_sent")))
     return table.read(spark, "sentiment_label string, count_sent long")
 
 
