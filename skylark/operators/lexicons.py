@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest lexicon (distinct entries) embedded in a plan; larger ones are joined.
-MAX_LEXICON_ENTRIES = 200_000
+# Largest lexicon (distinct entries) embedded in a plan. Planning takes longer with
+# every entry, so larger ones are joined.
+MAX_LEXICON_ENTRIES = 2_000
 
 
 def bounded_collect(df: DataFrame, max_rows: int = MAX_LEXICON_ENTRIES, what: str = "table"):

@@ -11,7 +11,7 @@ stale result. None of this needs a poll's rows in one task:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylark.functions import text as X
@@ -34,14 +34,17 @@ def filter_fresh(polls: DataFrame, seconds: int = 50) -> DataFrame:
     )
 
 
-def candidates(polls: DataFrame, keywords=COLLECT_KEYWORDS) -> DataFrame:
-    """Results passing the keyword filter and created on or after UTC midnight of the poll date."""
+def is_candidate(keywords=COLLECT_KEYWORDS) -> Column:
+    """True for a result of the poll's UTC day whose text has a keyword."""
     midnight = F.timestamp_micros(
         F.floor(F.unix_micros("polled_at") / F.lit(86_400_000_000)) * F.lit(86_400_000_000)
     )
-    return polls.where(
-        X.any_token(X.tokenize(F.col("text")), list(keywords)) & (F.col("created_at") >= midnight)
-    )
+    return (F.col("created_at") >= midnight) & X.any_token(X.tokenize(F.col("text")), list(keywords))
+
+
+def candidates(polls: DataFrame, keywords=COLLECT_KEYWORDS) -> DataFrame:
+    """Results passing the keyword filter and created on or after UTC midnight of the poll date."""
+    return polls.where(is_candidate(keywords))
 
 
 def first_n_candidates(cands: DataFrame, n: int = 3000) -> DataFrame:
@@ -97,28 +100,37 @@ def collect_poll_posts(polls: DataFrame, regions: DataFrame, n: int = 3000, seco
 
 
 def poll_processing_counts(polls: DataFrame, n: int = 3000, seconds: int = 50) -> DataFrame:
-    """Per poll: results, capped candidates, emitted results and fresh emitted results."""
-    base = polls.groupBy("poll_id").agg(
+    """Per poll: results, capped candidates, emitted results and fresh emitted results.
+
+    One pass over the results: each block of ranks is reduced to its number of
+    candidates and those up to its first stale one; a poll adds up its blocks
+    until the first that has a stale candidate.
+    """
+    rank = F.col("result_rank")
+    flagged = polls.select(
+        "poll_id", "region_id", "polled_at", F.floor((rank - 1) / RANK_BLOCK).alias("block"),
+        F.when(is_candidate(), F.struct(rank.alias("rank"), age_seconds(F.col("polled_at"), F.col("created_at")).between(0, seconds).alias("fresh"))).alias("found"),
+    )
+    blocks = flagged.groupBy("poll_id", "block").agg(
         F.min("region_id").alias("region_id"),
         F.min("polled_at").alias("polled_at"),
-        F.count(F.lit(1)).alias("n_results"),
+        F.count(F.lit(1)).alias("results"),
+        F.min(F.when(~F.col("found.fresh"), F.col("found.rank"))).alias("stale"),
+        F.collect_list("found.rank").alias("ranks"),
     )
-    cand = candidates(polls).groupBy("poll_id").agg(F.count(F.lit(1)).alias("_cands"))
-    pub = published(polls, n, seconds).groupBy("poll_id").agg(
-        F.count(F.lit(1)).alias("n_published"), F.count_if("fresh").alias("n_fresh")
+    earlier = Window.partitionBy("poll_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    stopped = F.min("stale").over(earlier).isNotNull()
+    stale = F.col("stale")
+    counted = blocks.select(
+        "poll_id", "region_id", "polled_at", "results", F.size("ranks").alias("candidates"),
+        F.when(stopped, 0).otherwise(F.size(F.filter("ranks", lambda r: stale.isNull() | (r <= stale)))).alias("published"),
+        F.when(stopped, 0).otherwise(F.size(F.filter("ranks", lambda r: stale.isNull() | (r < stale)))).alias("fresh"),
     )
-    return (
-        base.join(cand, "poll_id", "left")
-        .join(pub, "poll_id", "left")
-        .select(
-            "poll_id",
-            "region_id",
-            "polled_at",
-            "n_results",
-            F.least(F.coalesce("_cands", F.lit(0)), F.lit(n)).cast("long").alias("n_candidates"),
-            F.coalesce("n_published", F.lit(0)).cast("long").alias("n_published"),
-            F.coalesce("n_fresh", F.lit(0)).cast("long").alias("n_fresh"),
-        )
+    return counted.groupBy("poll_id").agg(
+        F.min("region_id").alias("region_id"),
+        F.min("polled_at").alias("polled_at"),
+        F.sum("results").alias("n_results"),
+        *(F.least(F.sum(c), F.lit(n)).cast("long").alias(f"n_{c}") for c in ("candidates", "published", "fresh")),
     )
 
 

@@ -72,6 +72,11 @@ class BatchTable:
         names = (n for n in child_dirs(spark, self.path) if n.startswith(f"{BATCH_COLUMN}="))
         return sorted((int(n.split("=", 1)[1]) for n in names), reverse=True)
 
+    def complete_ids(self, spark: SparkSession) -> list[int]:
+        """Ids of the batches fully written; as they are written in order, only the newest may not be."""
+        found = self.ids(spark)
+        return found if not found or self._folders(spark, found[0], found[0], 1) else found[1:]
+
     def _folders(self, spark: SparkSession, first: int | None = None, last: int | None = None,
                  widest: int | None = None) -> list[str]:
         """The fewest folders that hold the batches from first to last, none merging more than `widest`."""

@@ -51,8 +51,7 @@ class ServingTable:
 
     def catch_up(self, spark: SparkSession, scored: BatchTable) -> None:
         """Add the batches of an existing table of scored posts that this one lacks."""
-        held = set(self._table.ids(spark))
-        for batch_id in sorted(set(scored.ids(spark)) - held):
+        for batch_id in sorted(set(scored.complete_ids(spark)) - set(self._table.complete_ids(spark))):
             self.add(scored.read_batch(spark, batch_id), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -173,6 +172,7 @@ def stream_wordlist_labels(spark: SparkSession, folder: str, out: str | None = N
         # Inside a batch, lists too long to embed in the plan can be joined.
         labelled = scoring.with_wordlist_label(batch.where(F.col("text").isNotNull()), lists)
         table.write(labelled.select("post_id", "wordlist_sentiment"), batch_id)
+        table.compact(spark, batch_id)
 
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)

@@ -4,7 +4,8 @@ Posts arrive in landing order (landed_at, then post_id). The timeline and the
 late-post report use a per-post watermark: the largest event time among posts
 that arrived strictly before it. That watermark is carried from batch to batch
 in a small state table keyed by batch id, and computed inside a batch with
-prior_max, so results do not depend on how the stream is cut into batches.
+prior_max, so results do not depend on how the stream is cut into batches. A
+batch that holds posts landed before those of earlier batches stops the stream.
 """
 
 from __future__ import annotations
@@ -25,16 +26,23 @@ from skylark.streaming.common import BatchTable, balanced_blocks, prior_max, run
 ARRIVAL_ORDER = ["landed_at", "post_id"]
 
 
-def _carried_watermark(state: BatchTable, spark: SparkSession, batch_id: int):
+def require_landing_order(batch: DataFrame, latest) -> None:
+    """Stop a stream whose posts landed before those of earlier batches, since its results depend on that order."""
+    first = batch.agg(F.min("landed_at")).first()[0]
+    if latest is not None and first is not None and first < latest:
+        raise ValueError(f"posts landed at {first} arrived after posts landed at {latest}; add files in landing order")
+
+
+def _carried(state: BatchTable, spark: SparkSession, batch_id: int) -> tuple:
+    """Event-time watermark and latest landing of the batches before this one."""
     before = state.latest_before(spark, batch_id)
-    if before is None:
-        return None
-    return before.agg(F.max("max_t")).first()[0]
+    return (None, None) if before is None else before.agg(F.max("max_t"), F.max("last_landed")).first()
 
 
 def _with_watermark(batch: DataFrame, state: BatchTable, spark: SparkSession, batch_id: int) -> DataFrame:
     """Adds t (parsed created_at) and W (largest t of posts that arrived earlier)."""
-    carry = _carried_watermark(state, spark, batch_id)
+    carry, latest = _carried(state, spark, batch_id)
+    require_landing_order(batch, latest)
     timed = batch.withColumn("t", TM.parse_created_at(F.col("created_at")))
     # Blocks of arrival with similar row counts: the running max inside a
     # block is a window over that block only; earlier blocks contribute
@@ -43,10 +51,14 @@ def _with_watermark(batch: DataFrame, state: BatchTable, spark: SparkSession, ba
 
 
 def _save_watermark(batch_t: DataFrame, state: BatchTable, spark: SparkSession, batch_id: int) -> None:
-    carry = _carried_watermark(state, spark, batch_id)
-    m = batch_t.agg(F.max("t")).first()[0]
-    best = max([x for x in (carry, m) if x is not None], default=None)
-    state.write(spark.createDataFrame([(best,)], "max_t timestamp"), batch_id)
+    seen = zip(_carried(state, spark, batch_id), batch_t.agg(F.max("t"), F.max("landed_at")).first())
+    best = tuple(max((x for x in pair if x is not None), default=None) for pair in seen)
+    state.write(spark.createDataFrame([best], "max_t timestamp, last_landed timestamp"), batch_id)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """Add up the counts n of equal keys."""
+    return counts.groupBy(*(c for c in counts.columns if c != "n")).agg(F.sum("n").alias("n"))
 
 
 def stream_late_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
@@ -64,6 +76,7 @@ def stream_late_posts(spark: SparkSession, folder: str, out: str | None = None,
             "post_id", F.col("t").alias("created_at"), "landed_at", limit.alias("watermark")
         )
         late_table.write(late, batch_id)
+        late_table.compact(spark, batch_id)
         _save_watermark(marked, state, spark, batch_id)
         marked.unpersist()
 
@@ -79,8 +92,8 @@ def stream_timeline(spark: SparkSession, folder: str, out: str | None = None, tr
     """Live one-minute counts per country; posts whose minute closed 2 h behind the watermark are dropped.
 
     Each trigger (about every 60 s live) writes the changed (country, minute)
-    increments of its batch; the live table is their sum. State is only the
-    scalar watermark, so nothing needs purging as minutes close.
+    increments of its batch; the live table is their sum, and older increments
+    are merged. State is only the scalar watermark and the latest landing.
     """
     prepare(spark)
 
@@ -99,6 +112,7 @@ def stream_timeline(spark: SparkSession, folder: str, out: str | None = None, tr
             & (F.col("W").isNull() | (minute_end > F.col("W") - F.expr("INTERVAL 2 HOURS")))
         )
         deltas.write(kept.groupBy("country", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n")), batch_id)
+        deltas.compact(spark, batch_id, _summed)
         _save_watermark(marked, state, spark, batch_id)
         marked.unpersist()
 
@@ -132,6 +146,7 @@ def stream_trailing_counts(spark: SparkSession, folder: str, now=DEFAULT_NOW, ke
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         partials.write(batch.groupBy("key", "minute").agg(F.count(F.lit(1)).alias("n")), batch_id)
+        partials.compact(spark, batch_id, _summed)
 
     run(minute_counts.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
     return trailing_totals(partials.read(spark, "key string, minute timestamp, n long"), now, key)
@@ -207,8 +222,10 @@ def stream_dedupe_posts(spark: SparkSession, folder: str, out: str | None = None
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         prior = states.latest_before(spark, batch_id)
         state = prior.drop("batch_id") if prior is not None else None
+        require_landing_order(batch, state.agg(F.max("last_landed")).first()[0] if state is not None else None)
         kept, new_state = drop_recent_copies(batch, state)
         kept_table.write(kept, batch_id)
+        kept_table.compact(spark, batch_id)
         states.write(new_state, batch_id)
 
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)

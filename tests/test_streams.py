@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from conftest import duck
 from helpers import duck_rows, same_rows, spark_rows
 from skylark.streaming import enrich, events
+from skylark.streaming.common import BatchTable
 
 LEXICONS = ["polarity_lexicon", "emoji_lexicon", "word_lists", "stop_words", "geo_regions"]
 
@@ -50,7 +51,8 @@ STREAMS = {
 }
 
 
-def test_streams_equal_batch_across_restart(spark, staged, tmp_path):
+def test_streams_equal_batch_across_restart(spark, staged, tmp_path, monkeypatch):
+    monkeypatch.setattr(BatchTable, "MERGE", 2)  # batches are merged while the streams run
     base, parts = staged
     outs = {name: str(tmp_path / name) for name in STREAMS}
     # First run: two files have landed.
@@ -97,7 +99,6 @@ def test_replays_and_rebuilds_keep_one_copy_and_delete_nothing(spark, small_dir,
 
     from skylark.plans import serving
     from skylark.sources.versioned import VersionedTable
-    from skylark.streaming.common import BatchTable
 
     table = BatchTable(str(tmp_path / "batches"))
     rows = spark.createDataFrame([(1,), (2,)], "x long")
@@ -216,9 +217,26 @@ def test_dedupe_one_hour_boundary(spark):
     assert sorted(r["post_id"] for r in kept.collect()) == [1, 3]
 
 
+def test_posts_out_of_landing_order_stop_order_dependent_streams(spark, small_dir, tmp_path):
+    base = str(tmp_path / "tables")
+    posts = spark.read.parquet(f"{small_dir}/posts.parquet")
+    middle = posts.selectExpr("percentile_approx(landed_at, 0.5)").first()[0]
+    jobs = (events.stream_late_posts, events.stream_timeline, events.stream_dedupe_posts)
+    add_part(base, posts.where(F.col("landed_at") >= middle))
+    for job in jobs:
+        job(spark, base, out=str(tmp_path / job.__name__))
+    add_part(base, posts.where(F.col("landed_at") < middle))
+    for job in jobs:
+        with pytest.raises(Exception, match="add files in landing order"):
+            job(spark, base, out=str(tmp_path / job.__name__))
+
+
 def test_long_word_lists_label_a_stream(spark, small_dir, tmp_path, monkeypatch):
     from skylark.operators import lexicons
 
     monkeypatch.setattr(lexicons.load_word_lists, "__defaults__", (10,))  # too long to embed in the plan
     labels = enrich.stream_wordlist_labels(spark, small_dir, out=str(tmp_path / "labels"))
     assert same_rows(spark_rows(labels), duck_rows(duck(small_dir).sql(enrich.STREAM_WORDLIST_LABELS_SQL), labels.columns))
+    for job, sql in ((enrich.stream_label_counts, enrich.STREAM_LABEL_COUNTS_SQL), (enrich.sync_count_index, enrich.SYNC_COUNT_INDEX_SQL)):
+        counts = job(spark, small_dir, out=str(tmp_path / job.__name__))
+        assert same_rows(spark_rows(counts), duck_rows(duck(small_dir).sql(sql), counts.columns))
