@@ -80,6 +80,24 @@ def _seed_lists(documents: DataFrame) -> DataFrame:
     return map_texts(documents.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text"), build, schema)
 
 
+def _seed_runs(table: pa.Table) -> pa.Table:
+    """Of one document's shared seeds, the shortest run from each that covers MIN_PART words, if a seed in it is crowded.
+
+    Seeds over a replaced word are rarely shared, so near copies have equal runs too.
+    """
+    table = table.sort_by([("at", "ascending"), ("seed", "ascending")])
+    at, seed = table["at"].to_numpy(), table["seed"].to_numpy().view(np.uint64)
+    crowded = np.concatenate([[0], np.cumsum(table["crowded"].to_numpy())])
+    last = np.searchsorted(at, at + MIN_PART - SEED)
+    begin = np.flatnonzero(last < len(at))
+    begin = begin[crowded[last[begin] + 1] > crowded[begin]]
+    last = last[begin]
+    run = np.zeros(len(begin), np.uint64)
+    for k in range(int((last - begin).max(initial=-1)) + 1):
+        run = np.where(begin + k <= last, mix(run + seed[np.minimum(begin + k, last)]), run)
+    return pa.table({"run": run.view(np.int64), "doc_id": table["doc_id"].to_numpy()[begin], "at": at[begin], "last_at": at[last]})
+
+
 def chain(a: np.ndarray, b: np.ndarray) -> list[list[int]]:
     """Best chains of seeds at a[i] in one text and b[i] in another, each a list of i in rising order of both.
 
@@ -162,18 +180,29 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     repeats. Rows without an id or text are left out, rows that repeat an id
     count as one document, and repeats within one document do not count.
 
-    Each seed is matched with its first and last holder only, so a passage in
-    thousands of documents costs each of them a few matches.
+    Each seed is matched with its first and last holder, and so is each run of
+    seeds that covers MIN_PART words, if one of them has other holders too. So
+    a passage in thousands of documents costs each of them a few matches, and
+    every holder meets one that has the words around a frequent seed as well.
     """
     lists = stored(_seed_lists(documents), "seeds")
     held = lists.select("doc_id", F.explode("seeds").alias("s")).select("doc_id", "s.seed", "s.at")
     place = F.struct("doc_id", "at")
-    ends = held.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id != last.doc_id")
+    ends = held.groupBy("seed").agg(F.min(place).alias("first"), F.max(place).alias("last"), (F.count("*") > 2).alias("crowded")).where("first.doc_id != last.doc_id")
+    shared = stored(held.join(ends, "seed"), "shared-seeds")
     others = F.explode(F.array_distinct(F.array("first", "last"))).alias("other")
-    matches = held.join(ends, "seed").select("doc_id", "at", others).where("doc_id != other.doc_id")
-    matches = matches.select("doc_id", "at", F.col("other.doc_id").alias("other_id"), F.col("other.at").alias("other_at"))
+    matches = shared.select("doc_id", "at", others).select("doc_id", "at", F.col("other.doc_id").alias("other_id"), F.col("other.at").alias("other_at"))
+
+    runs = stored(shared.select("doc_id", "seed", "at", "crowded").groupBy("doc_id").applyInArrow(_seed_runs, "run long, doc_id long, at int, last_at int"), "seed-runs")
+    place = F.struct("doc_id", "at", "last_at")
+    ends = runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first.doc_id != last.doc_id")
+    alike = runs.join(ends, "run").select("doc_id", "at", "last_at", others)
+    for own, other in (("at", "other.at"), ("last_at", "other.last_at")):
+        matches = matches.unionByName(alike.select("doc_id", F.col(own).alias("at"), F.col("other.doc_id").alias("other_id"), F.col(other).alias("other_at")))
+    matches = matches.where("doc_id != other_id")
 
     def chained(table: pa.Table) -> pa.Table:
+        table = table.group_by(["doc_id", "at", "other_id", "other_at"]).aggregate([])
         doc, at, other, other_at = (table[c].to_numpy() for c in ("doc_id", "at", "other_id", "other_at"))
         order = np.argsort(other, kind="stable")
         rows = []

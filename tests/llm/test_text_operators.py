@@ -129,6 +129,17 @@ def test_repeated_passages(spark):
     assert {r.doc_id for r in found} == holders and all(r.end - r.start >= 50 for r in found)
 
 
+def test_passage_of_frequent_lines(spark):
+    rng = random.Random(6)
+    many = [f"v{k}" for k in range(50_000)]
+    passage = rng.choices(many, k=66)
+    rows = [(k, rng.choices(many, k=40) + passage + rng.choices(many, k=40)) for k in (100, 200)]
+    for k, at in enumerate(range(43)):  # each line of the passage is in documents before and after
+        rows += [(k + shift, rng.choices(many, k=30) + passage[at : at + 24] + rng.choices(many, k=30)) for shift in (0, 300)]
+    found = repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end, r.other_id) for r in found if r.doc_id in (100, 200)) == [(100, 40, 106, 200), (200, 40, 106, 100)]
+
+
 def test_personal_data(spark):
     text = "Mail a.b@mail.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.1"  # made up
     assert [text[s.start : s.end] for s in sorted(fixed_spans(text))] == ["a.b@mail.example.com", "+1 (555) 555-0100", "4111 1111 1111 1111", "10.0.0.1"]
