@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,8 +21,8 @@ from skylark.sources.tables import read_table
 UNKNOWN = "und"
 #: Rows per declared language, on average, that the text model is trained on.
 TRAINING_ROWS = 2_000
-#: A declared language takes part if it has at least this share of the declarations, up to MAX_LANGUAGES.
-LEAST_SHARE, MAX_LANGUAGES = 0.005, 60
+#: Rows declared as a language that are enough to train on.
+LEAST_ROWS = 20
 #: Neighbouring trigrams overlap, so each counts for a third.
 TRIGRAM_WEIGHT = 1 / 3
 #: Rows' worth of weight that a host's prior takes from its domain, and a domain's from all hosts.
@@ -91,30 +92,31 @@ def identify_languages(rows: DataFrame) -> DataFrame:
     """Add language and confidence (0 to 1) to rows with text, declared and host; the text is left out.
 
     `declared` is the language that the markup or a catalogue names, `host` the
-    site; each may be null. The languages to choose from are the common values
-    of `declared`. For each, the probability of the text's letters is combined
+    site; each may be null. The languages to choose from are the values of
+    `declared` that at least LEAST_ROWS rows have. For each, the probability of the text's letters is combined
     with how often texts of that language carry this declaration and this
     address suffix, and with the language's share at the host. A host with few
     rows leans on its domain, and that on all hosts. Shares and frequencies are
     counted over all rows, by what their text alone says.
 
-    An empty text, or one that is less likely in every language than as random
-    bytes, is UNKNOWN with confidence 0, as is all text if nothing is declared.
+    A text that is less likely in every language than as random bytes has
+    confidence 0. It keeps its declared language if that has too few rows to
+    judge it by, and is UNKNOWN otherwise, as is an empty text.
     Columns named language or confidence are replaced. Repeated rows are kept.
     """
     declared = F.lower(F.regexp_extract(F.coalesce("declared", F.lit("")), "^[A-Za-z]{2,3}", 0))
     rows = rows.drop("language", "confidence").withColumns({"declared": declared, "text": F.coalesce("text", F.lit(""))})
-    counts = rows.where("declared != ''").groupBy("declared").count().orderBy(F.desc("count"), "declared").limit(MAX_LANGUAGES).collect()
-    total = sum(r["count"] for r in counts)
-    languages = {r.declared: r["count"] for r in counts if r["count"] >= LEAST_SHARE * total}
+    counts = rows.where("declared != ''").groupBy("declared").count().where(F.col("count") >= LEAST_ROWS).orderBy(F.desc("count"), "declared").collect()
+    languages = {r.declared: r["count"] for r in counts}
     others = [c for c in rows.columns if c not in ("text", "declared")]
     if not languages:
-        return rows.select(*others, F.lit(UNKNOWN).alias("language"), F.lit(0.0).alias("confidence"))
+        named = F.when((F.col("declared") != "") & (F.col("text") != ""), F.col("declared")).otherwise(UNKNOWN)
+        return rows.select(*others, named.alias("language"), F.lit(0.0).alias("confidence"))
     n = len(languages)
     model = rows.sparkSession.sparkContext.broadcast(train_text_model(rows, languages))
 
     carried = [*others, "declared"]
-    schema = StructType([rows.schema[c] for c in carried] + StructType.fromDDL("guess int, likelihoods array<double>").fields)
+    schema = StructType([rows.schema[c] for c in carried] + StructType.fromDDL("guess int, filled boolean, likelihoods array<double>").fields)
 
     def weigh(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, tables = to_arrow_schema(schema), model.value
@@ -126,7 +128,7 @@ def identify_languages(rows: DataFrame) -> DataFrame:
             random = -np.log(BUCKETS) * np.diff(first)
             guess = np.where((scores.max(axis=1) > random) | (np.diff(first) == 0) & (sizes > 0), scores.argmax(axis=1), -1)
             likelihoods = pa.FixedSizeListArray.from_arrays(pa.array((scores * TRIGRAM_WEIGHT).ravel()), n)
-            columns = [batch[c] for c in carried] + [pa.array(guess), likelihoods]
+            columns = [batch[c] for c in carried] + [pa.array(guess), pa.array(sizes > 0), likelihoods]
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
     labels = F.split(F.coalesce("host", F.lit("")), r"\.")
@@ -147,7 +149,8 @@ def identify_languages(rows: DataFrame) -> DataFrame:
         by_guess[guess] += count
     array = lambda values: F.array(*(F.lit(float(v)) for v in values))
     everywhere = by_guess / by_guess.sum()
-    declarations = F.create_map(*(x for name, k in [*place.items(), ("", n)] for x in (F.lit(name), array(np.log(by_declared[k] / by_guess)))))
+    declarations = {name: np.log(by_declared[k] / by_guess).tolist() for name, k in [*place.items(), ("", n)]}
+    declarations = F.from_json(F.lit(json.dumps(declarations)), "map<string, array<double>>")  # one literal for all pairs of languages
     suffixes = _log_shares(seen, "suffix", n).select("suffix", F.transform(_smoothed(F.col("counts"), array(everywhere)), lambda p: F.log(p)).alias("by_suffix"))
     domains = _log_shares(seen, "domain", n).select("domain", _smoothed(F.col("counts"), array(everywhere)).alias("by_domain"))
     sites = _log_shares(seen, "site", n).join(seen.select("site", "domain").distinct(), "site").join(domains, "domain")
@@ -161,9 +164,10 @@ def identify_languages(rows: DataFrame) -> DataFrame:
     names = F.array(*map(F.lit, languages))
     confidence = 1 / F.aggregate("evidence", F.lit(0.0), lambda s, x: s + F.exp(x - F.col("most")))
     found = F.col("guess") >= 0
+    unjudged = F.col("filled") & (F.col("declared") != "") & (known == "")
     return fused.select(
         *others,
-        F.when(found, F.get(names, (F.array_position("evidence", F.col("most")) - 1).cast("int"))).otherwise(UNKNOWN).alias("language"),
+        F.when(found, F.get(names, (F.array_position("evidence", F.col("most")) - 1).cast("int"))).when(unjudged, F.col("declared")).otherwise(UNKNOWN).alias("language"),
         F.when(found, confidence).otherwise(0.0).alias("confidence"),
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from skylark.llm.language import document_evidence, identify_languages
@@ -16,6 +18,16 @@ def test_language_follows_text(spark, small_dir):
     assert found.where("language = lang").count() >= 0.97 * documents.count()
 
 
+def test_rare_languages_are_kept(spark):
+    greek, english, finnish = ("και το που είναι στην από για με δεν θα", "the of and to in is that it for was", "ja on ei että se hän oli mutta kun niin")
+    lines = [("en", english, 9000), ("el", greek, 30), ("fi", finnish, 30), ("hy", "և է որ մի ես չի այս նա", 2)]
+    rows = [(name, " ".join(random.Random(k).choices(words.split(), k=40))) for name, words, n in lines for k in range(n)]
+    rows += [("en", "\x01\x02\x03\x04" * 9), ("hy", "")]
+    table = spark.createDataFrame([(k, t, name, None) for k, (name, t) in enumerate(rows)], "doc_id long, text string, declared string, host string")
+    found = {r.doc_id: r.language for r in identify_languages(table).collect()}
+    assert [found[k] for k in range(len(rows))] == [name for name, _ in rows[:-2]] + ["und", "und"]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scored = document_toxicity(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
