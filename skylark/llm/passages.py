@@ -43,7 +43,7 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     """Seed hashes with their text and first word, and all word hashes with each text's first.
 
     Of every SPREAD seeds in a row the one with the smallest hash is kept, so
-    equal passages keep equal seeds. A seed that recurs in a text is kept once.
+    equal passages keep equal seeds. A seed that recurs in a text keeps all its places.
     """
     words = split_words(texts)
     n = max(0, len(words.hash) - SEED + 1)
@@ -57,11 +57,6 @@ def seeds(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
     least = _slid(runs, least=True)
     around = np.concatenate([np.zeros(SPREAD - 1, np.uint64), least, np.zeros(SPREAD - 1, np.uint64)])
     kept = np.flatnonzero((_slid(around, least=False)[:n] == runs) & ~crossing) if n >= SPREAD else np.flatnonzero(~crossing)
-    order = np.lexsort((kept, runs[kept], owner[kept]))
-    kept = kept[order]
-    new = np.ones(len(kept), bool)
-    new[1:] = (runs[kept[1:]] != runs[kept[:-1]]) | (owner[kept[1:]] != owner[kept[:-1]])
-    kept = kept[new]
     return runs[kept].view(np.int64), owner[kept], kept - words.first[owner[kept]], words.hash, words.first
 
 
@@ -184,6 +179,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
     seeds that covers MIN_PART words, if one of them has other holders too. So
     a passage in thousands of documents costs each of them a few matches, and
     every holder meets one that has the words around a frequent seed as well.
+    All places in a document are matched, each with one place in the other.
     """
     lists = stored(_seed_lists(documents), "seeds")
     held = lists.select("doc_id", F.explode("seeds").alias("s")).select("doc_id", "s.seed", "s.at")

@@ -140,6 +140,14 @@ def test_passage_of_frequent_lines(spark):
     assert sorted((r.doc_id, r.start, r.end, r.other_id) for r in found if r.doc_id in (100, 200)) == [(100, 40, 106, 200), (200, 40, 106, 100)]
 
 
+def test_passage_twice_in_one_document(spark):
+    many = random.Random(7).sample([f"v{k}" for k in range(5000)], 400)
+    passage = many[:60]
+    rows = [(1, passage + many[60:160] + passage), (2, many[160:200] + passage)]
+    found = repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.start, r.end) for r in found) == [(1, 0, 60), (1, 160, 220), (2, 40, 100)]
+
+
 def test_personal_data(spark):
     text = "Mail a.b@mail.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.1"  # made up
     assert [text[s.start : s.end] for s in sorted(fixed_spans(text))] == ["a.b@mail.example.com", "+1 (555) 555-0100", "4111 1111 1111 1111", "10.0.0.1"]
