@@ -1,4 +1,4 @@
-"""License scans: find license phrases, and text lines that hold most words of a license notice."""
+"""License scans: find license phrases, and passages that hold most words of a license notice, however it is wrapped."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ TEMPLATES = [
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
     ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
 ]
-#: Share of a notice's distinct words that a line must hold.
+#: Share of a notice's distinct words that a line or run of words must hold.
 CONTAINMENT = 0.9
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -54,33 +54,42 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
     """Find license phrases and notices in `documents` (doc_id, text); one row per document.
 
     Returns doc_id; n_words; places, the start and label of every phrase; and
-    notices, the label of each notice of `templates` that a line of the text
+    notices, the label of each notice of `templates` that a block of the text
     holds with the largest share of the notice's distinct words found in one
-    line, at least `containment`. A null or empty text has no words. Repeated
-    rows are kept.
+    block, at least `containment`. Blocks are the lines, and overlapping runs of
+    words across lines such that the longest notice lies whole in one of them.
+    A null or empty text has no words. Repeated rows are kept.
 
-    Lines are matched with notices by an exact set join. Words are ordered by
-    how many lines they are in, rarest first. A line that holds enough of a
+    Blocks are matched with notices by an exact set join. Words are ordered by
+    how many blocks they are in, rarest first. A block that holds enough of a
     notice shares one of the first words of both, so the two meet on those
     alone; sizes and positions rule out most of the rest before they are compared.
     """
     spark = documents.sparkSession
-    notices = spark.createDataFrame(templates, "label string, text string").select("label", F.array_distinct(_words(F.col("text"))).alias("words")).collect()
-    notices = [(label, words, ceil(containment * len(words))) for label, words in notices if words]
+    notices = spark.createDataFrame(templates, "label string, text string").select("label", F.array_distinct(_words(F.col("text"))).alias("words"), F.size(_words(F.col("text"))).alias("length")).collect()
+    longest = max((n.length for n in notices if n.length), default=1)
+    notices = [(label, words, ceil(containment * len(words))) for label, words, _ in notices if words]
     vocabulary = sorted({w for _, words, _ in notices for w in words})
     fewest = min((least for _, _, least in notices), default=1)
     known = F.array(*map(F.lit, vocabulary)).cast("array<string>")
 
+    def held(parts: Column) -> Column:
+        return F.filter(F.transform(parts, lambda part: F.array_intersect(known, part)), lambda w: F.size(w) >= fewest)
+
     def scanned(lines: Column) -> Column:
-        held = F.filter(F.transform(lines, lambda line: F.array_intersect(known, line)), lambda w: F.size(w) >= fewest)
-        return bind(F.flatten(lines), lambda words: F.struct(F.size(words).cast("long").alias("n_words"), _places(words).alias("places"), F.array_distinct(held).alias("lines")))
+        def described(words: Column) -> Column:
+            runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest)), lambda at: F.slice(words, at, F.lit(2 * longest)))
+            found = F.array_distinct(F.concat(held(lines), held(runs)))
+            return F.struct(F.size(words).cast("long").alias("n_words"), _places(words).alias("places"), found.alias("blocks"))
+
+        return bind(F.flatten(lines), described)
 
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), _words)
     rows = documents.select("doc_id", F.explode(F.array(bind(lines, scanned))).alias("found")).select("doc_id", "found.*")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "license-lines")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "license-blocks")
 
-    lines = rows.select("row", F.explode("lines").alias("words"))
-    counts = {r.word: r["count"] for r in lines.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
+    blocks = rows.select("row", F.explode("blocks").alias("words"))
+    counts = {r.word: r["count"] for r in blocks.select(F.explode("words").alias("word")).groupBy("word").count().collect()}
     order = sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
     prefixes = []
     for label, words, least in notices:
@@ -88,7 +97,7 @@ def scan_licenses(documents: DataFrame, templates: list[tuple[str, str]] = TEMPL
         prefixes += [(word, k, label, words, least) for k, word in enumerate(words[: len(words) - least + 1])]
     prefixes = spark.createDataFrame(prefixes, "word string, notice_at int, label string, notice array<string>, least int")
     ordered = F.array_intersect(F.array(*map(F.lit, order)).cast("array<string>"), "words")
-    met = lines.select("row", ordered.alias("words")).select("row", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
+    met = blocks.select("row", ordered.alias("words")).select("row", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(prefixes), "word")
     rest = F.least(F.size("words") - F.col("at"), F.size("notice") - F.col("notice_at"))
     met = met.where((F.size("words") >= F.col("least")) & (F.col("at") <= F.size("words") - F.col("least")) & (rest + F.least("at", "notice_at") >= F.col("least")))
     shared = F.size(F.array_intersect("words", "notice"))

@@ -166,6 +166,16 @@ def test_license_places_and_notices(spark):
     assert [n.label for n in found[4].notices] == ["cc-by-nc"] and [found[k].n_words for k in range(6)] == [6, 3, 0, 0, 7, 2]
 
 
+def test_wrapped_license_notices(spark):
+    texts = [
+        "Copyright\n\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        "# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal",
+        "word " * 500 + "\nThis program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by",
+    ]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: [n.label for n in r.notices] for r in found} == {0: ["bsd"], 1: ["mit"], 2: ["gpl"]}
+
+
 def test_spelling_automaton_accepts_one_edit():
     automaton = SpellingAutomaton(["idiot", "ab"], stems=["vex"])
     spelled = "idiot idot idiiot 1diot IDIOT idxxt ab abc vexing vax".split()
