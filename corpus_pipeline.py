@@ -15,6 +15,10 @@ from skylark.operators.sizing import broadcast_if_small
 from skylark.sources.tables import read_table
 
 
+#: Texts are near duplicates if their shingles of so many words share this per cent of their union.
+SHINGLE, PERCENT = 5, 80
+
+
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """Leave out the documents of the given ids; a row without an id stays."""
     return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), "dropped-ids")), "doc_id", "left_anti")
@@ -37,7 +41,7 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = stored(near_duplicate_groups(docs), "near-duplicates")
+    groups = stored(near_duplicate_groups(docs, PERCENT, SHINGLE), "near-duplicates")
     repeated = broadcast_if_small(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
     kept = _without(docs, groups.where("doc_id != component_id"))
     again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])

@@ -52,13 +52,13 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.n
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
-def _with_sets(documents: DataFrame) -> DataFrame:
+def _with_sets(documents: DataFrame, size: int) -> DataFrame:
     """One row per document: doc_id, n_shingles, its shingles and `set`, a key that equal sets share (null: empty)."""
     schema = StructType.fromDDL("doc_id long, n_shingles long, set long, shingles array<long>")
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in blocks(batches):
-            hashes, first = shingle_sets(batch["text"])
+            hashes, first = shingle_sets(batch["text"], size)
             sizes = np.diff(first)
             keys = np.zeros(len(batch), np.int64)
             if len(hashes):
@@ -113,8 +113,8 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     """Distinct sets that can have a link: few enough of their shingles occur in no other set.
 
     A quarter of all shingles, chosen by hash, is enough to rule a set out: a
-    linked set may lack a tenth of its shingles in all, so it cannot lack more
-    than that in the quarter.
+    linked set may lack only 100 - `percent` per cent of its shingles in all, so it
+    cannot lack more than that in the quarter.
     """
     quarter = F.filter("shingles", lambda e: e < -(2**62))
     owners = sets.select("set", F.explode(quarter).alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
@@ -129,7 +129,7 @@ def _families(candidates: DataFrame, percent: int) -> DataFrame:
     """Groups of sets outside which no set has a link, as (set, family).
 
     Linked sets share one of their rarest shingles, namely one of the first
-    tenth and one more in order of frequency. Each such shingle's list of sets
+    100 - `percent` per cent and one more in order of frequency. Each such shingle's list of sets
     joins them into one family.
     """
     postings = candidates.select("set", "n_shingles", F.explode("shingles").alias("shingle"))
@@ -190,10 +190,10 @@ def _links_by_lists(candidates: DataFrame, families: DataFrame, percent: int) ->
     return dealt.groupBy("family", "low", "high").applyInArrow(compare, "a long, b long")
 
 
-def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, size: int = SHINGLE) -> DataFrame:
     """Group documents (doc_id, text) whose texts are linked, directly or over others.
 
-    Two texts are linked if their sets of distinct three-word shingles share at
+    Two texts are linked if their sets of distinct shingles of `size` words share at
     least `percent` per cent of their union. Returns one row per document:
     doc_id, n_shingles and component_id, the smallest doc_id of the group. A
     text without words is null or empty: it has no shingles, and its own id as
@@ -204,7 +204,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT) -> DataF
     over common subsets, larger ones over inverted lists of shingles. No step
     lists the pairs of a group.
     """
-    sets = stored(_with_sets(documents), "shingle-sets")
+    sets = stored(_with_sets(documents, size), "shingle-sets")
     filled = sets.where("set is not null")
     limit = _small_limit(filled, percent)
     large = filled.where(F.col("n_shingles") * 100 >= percent * (limit + 1))

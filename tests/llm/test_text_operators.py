@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import drop_near_duplicates
 from skylark.llm.decontamination import find_contamination
 from skylark.llm.fm_index import FmIndex
 from skylark.llm.licenses import scan_licenses
@@ -113,6 +114,14 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_near_duplicates_by_longer_shingles(spark):
+    base = [f"u{k}" for k in range(200)]
+    copy = ["changed" if k in (30, 80, 130, 180) else w for k, w in enumerate(base)]
+    rows = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(copy))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(rows, 80, 5).collect()} == {1}
+    assert {r.doc_id for r in drop_near_duplicates(spark, rows, "").collect()} == {1}
+
+
 def test_repeated_passages(spark):
     rng = random.Random(3)
     many = [f"v{k}" for k in range(5000)]
