@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,8 +29,10 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Wider formats, whose matches count only if the labelers' votes say so.
 LOCAL_PHONE = re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-])")
-ASSIGNED = re.compile(r"""(?<!\w)\w{1,40}["']? ?[=:] ?["']?([A-Za-z0-9_/+-]{16,200})(?![A-Za-z0-9_/+-])""")
-NAME = re.compile(r"(?<!\w)([A-Z][a-z]{1,20}) [A-Z][a-z]{1,30}(?!\w)")
+ASSIGNED = re.compile(r"""(?<!\w)\w++["']? ?[=:] ?["']?([A-Za-z0-9_/+-]{16,}+)""")
+CAPITAL = "[" + "".join(filter(str.isupper, map(chr, range(sys.maxunicode + 1)))) + "]"
+LETTER = r"(?:[^\W\d_]|[\u0300-\u036F])"  # accents may follow their letter
+NAME = re.compile(rf"(?<!\w)({CAPITAL}{LETTER}++) {CAPITAL}{LETTER}++(?!\w)")
 
 #: Common given names.
 GIVEN_NAMES = frozenset(

@@ -161,6 +161,9 @@ def test_personal_data(spark):
     text = "Mail a.b@mail.example.com or +1 (555) 555-0100, card 4111 1111 1111 1111, host 10.0.0.256 and 10.0.0.1"  # made up
     assert [text[s.start : s.end] for s in sorted(fixed_spans(text))] == ["a.b@mail.example.com", "+1 (555) 555-0100", "4111 1111 1111 1111", "10.0.0.1"]
     assert [s.end - s.start for s in candidate_spans('token = "0123456789abcdef0123456789abcdef"')] == [32]  # made up
+    secret = "0123456789abcdefGHIJ" * 15  # made up
+    assert [s.end - s.start for s in candidate_spans(f"session_token_{'x' * 40} = {secret}")] == [300]
+    assert [s.end - s.start for s in candidate_spans("Hans Müller, name: Žofie Čapková")] == [11, 13]  # made up
     assert fixed_spans("a" * 100_000 + "@" + "1" * 100_000) == []
     rows = spark.createDataFrame([(1, text, "x"), (2, None, "x"), (3, "", "x")], SCHEMA)
     masked = {r.doc_id: r.text for r in mask(find_personal_data(rows)).collect()}
