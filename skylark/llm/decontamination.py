@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from skylark.llm.fm_index import FmIndex
+from skylark.llm.storage import stored
 from skylark.llm.words import blocks, map_texts, split_words
 from skylark.sources.tables import read_table
 
@@ -158,20 +159,25 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, window: int =
 
     Each task indexes its documents a few megabytes at a time, so there is no
     shuffle and memory is bounded. The test items are searched in passes of
-    `pass_bytes` characters, one after another over the same rows.
+    `pass_bytes` characters, one after another over the same rows; each pass
+    but the last is stored, so only one is held in memory.
     """
     spark = documents.sparkSession
     names = [f.name for f in StructType.fromDDL(FOUND)]
     found = documents.drop(*names)
     carried, again = found.columns, False
-    passes = list(map(lambda items: spark.sparkContext.broadcast(Phrases(items, window)), _passes(benchmark, pass_bytes)))
-    if not passes:
-        passes = [spark.sparkContext.broadcast(Phrases([(None, "")], window))]
-    for k, phrases in enumerate(passes):
-        if k == len(passes) - 1 and not keep_text:
+    passes = _passes(benchmark, pass_bytes)
+    items = next(passes, [(None, "")])
+    while items:
+        phrases = spark.sparkContext.broadcast(Phrases(items, window))
+        items = next(passes, None)
+        if not items and not keep_text:
             carried = [c for c in carried if c != "text"]
         schema = StructType([documents.schema[c] for c in carried] + StructType.fromDDL(FOUND).fields)
         found = map_texts(found, _searcher(phrases, schema, carried, again), schema)
+        if items:
+            found = stored(found, "benchmark-pass")
+            phrases.destroy()
         again = True
     return found
 
