@@ -47,12 +47,13 @@ class Tokenizer:
 
     def ids(self, text: str) -> list[int]:
         first, *rest = text.split(END_OF_TEXT)
-        ids = self._plain(first)
+        ids = self.plain(first)
         for part in rest:
-            ids += [self.end_of_text, *self._plain(part)]
+            ids += [self.end_of_text, *self.plain(part)]
         return ids
 
-    def _plain(self, text: str) -> list[int]:
+    def plain(self, text: str) -> list[int]:
+        """Ids of a text in which the string of a special token is ordinary text."""
         ids = []
         while len(text) >= 10_000 and (space := LONG_SPACE.search(text)):
             end = space.end() - (space.end() < len(text))  # the last white space belongs to the next word
