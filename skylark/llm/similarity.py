@@ -7,7 +7,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +23,8 @@ SHINGLE = 3
 PERCENT = 90
 #: Shingles compared in one task at a time.
 BLOCK_SHINGLES = 2_000_000
+#: A shingle is crowded if so many of one in SAMPLE sets hold it.
+SAMPLE, CROWD = 64, 64
 #: Longest set for which all subsets are listed, and rows that a shingle of a listed set costs on the way over lists.
 MAX_SMALL = 29
 ROWS_PER_LISTED_SHINGLE = 4
@@ -125,18 +127,35 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     return sets.join(broadcast_if_small(keys), "set", "left_semi").groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
 
 
+def _shared_shingles(sets: DataFrame) -> DataFrame:
+    """The shingles that several of `sets` hold, one row per holder: set, n_shingles, shingle and frequency.
+
+    Most shingles have one holder and end here, after one shuffle. Crowded ones
+    are counted apart, so that no task gets all their holders; which ones are
+    crowded is read off a sample and decides on nothing but the way.
+    """
+    postings = sets.select("set", "n_shingles", F.explode("shingles").alias("shingle"))
+    sample = sets.where(F.pmod(F.xxhash64("set"), F.lit(SAMPLE)) == 0).select(F.explode("shingles").alias("shingle"))
+    crowded = stored(sample.groupBy("shingle").count().where(F.col("count") >= CROWD).select("shingle"), "crowded-shingles")
+    crowded = broadcast_if_small(crowded)
+    few = postings.join(crowded, "shingle", "left_anti").withColumn("frequency", F.count("*").over(Window.partitionBy("shingle")))
+    many = postings.join(crowded, "shingle", "left_semi")
+    many = many.join(many.groupBy("shingle").agg(F.count("*").alias("frequency")), "shingle")
+    return few.unionByName(many).where("frequency > 1")
+
+
 def _families(candidates: DataFrame, percent: int) -> DataFrame:
     """Groups of sets outside which no set has a link, as (set, family).
 
     Linked sets share one of their rarest shingles, namely one of the first
-    100 - `percent` per cent and one more in order of frequency. Each such shingle's list of sets
-    joins them into one family.
+    100 - `percent` per cent and one more in order of frequency. Those that no other set
+    holds come first and only shorten what is left to look at. Each other
+    such shingle's list of sets joins them into one family.
     """
-    postings = candidates.select("set", "n_shingles", F.explode("shingles").alias("shingle"))
-    frequency = postings.groupBy("shingle").agg(F.count("*").alias("frequency"))
-    ordered = postings.join(frequency, "shingle").groupBy("set", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("frequency", "shingle"))).alias("rarest"))
+    ordered = _shared_shingles(candidates).groupBy("set", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("frequency", "shingle"))).alias("rarest"))
     first = (F.col("n_shingles") * (100 - percent) / 100).cast("int") + 1
-    lists = stored(ordered.select("set", F.explode(F.slice("rarest", F.lit(1), first)).alias("e")).where("e.frequency > 1").select("set", "e.shingle"), "rare-shingles")
+    first = first - (F.col("n_shingles").cast("int") - F.size("rarest"))
+    lists = stored(ordered.where(first > 0).select("set", F.explode(F.slice("rarest", F.lit(1), first)).alias("e")).select("set", "e.shingle"), "rare-shingles")
     hubs = lists.groupBy("shingle").agg(F.min("set").alias("hub"))
     return connected_components(lists.join(hubs, "shingle").select(F.col("set").alias("a"), F.col("hub").alias("b"))).withColumnsRenamed({"node": "set", "component": "family"})
 

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from corpus_pipeline import drop_near_duplicates
+from corpus_pipeline import drop_near_duplicates, drop_unknown_languages
+from skylark.llm import similarity
 from skylark.llm.decontamination import find_contamination
 from skylark.llm.fm_index import FmIndex
 from skylark.llm.licenses import scan_licenses
@@ -122,6 +123,20 @@ def test_near_duplicates_by_longer_shingles(spark):
     assert {r.doc_id for r in drop_near_duplicates(spark, rows, "").collect()} == {1}
 
 
+def test_crowded_shingles_take_another_way(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SAMPLE", 1)
+    monkeypatch.setattr(similarity, "CROWD", 5)
+    test_near_duplicates_match_all_pairs(spark)
+
+
+def test_rows_of_one_id_are_judged_by_their_own_text(spark):
+    one, unique = (" ".join(f"{a}{k}" for k in range(60)) for a in "ab")
+    rows = [(1, one, "en", "x"), (5, one, "en", "x"), (5, unique, "en", "x"), (None, unique, "en", "y"), (6, "\x01\x02" * 9, None, "x"), (6, "the cat sat on it", "en", "x")]
+    docs = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, lang string, source string")
+    assert {(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()} == {(1, one), (5, unique), (6, rows[4][1]), (6, rows[5][1])}
+    assert (6, rows[5][1]) in {(r.doc_id, r.text) for r in drop_unknown_languages(spark, docs, "").collect()}
+
+
 def test_repeated_passages(spark):
     rng = random.Random(3)
     many = [f"v{k}" for k in range(5000)]
