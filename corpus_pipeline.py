@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.llm.decontamination import find_contamination, is_contaminated
@@ -17,11 +17,23 @@ from skylark.sources.tables import read_table
 
 #: Texts are near duplicates if their shingles of so many words share this per cent of their union.
 SHINGLE, PERCENT = 5, 80
+#: Column that holds a row's key while rows are dropped; no table names one like this.
+KEY = "key of the row"
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Leave out the documents of the given ids; a row without an id stays."""
-    return docs.join(broadcast_if_small(stored(ids.select("doc_id").distinct(), "dropped-ids")), "doc_id", "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Put a digest of the whole row in place of its id, since an id may stand for several texts; equal rows share it."""
+    return docs.withColumn("doc_id", _row_key(docs))
+
+
+def _row_key(docs: DataFrame) -> Column:
+    return F.xxhash64(*(c for c in ("doc_id", "text", "lang", "source") if c in docs.columns))
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Leave out the rows whose key is in the first column of `keys`."""
+    dropped = broadcast_if_small(stored(keys.toDF(KEY).distinct(), "dropped-rows"))
+    return docs.withColumn(KEY, _row_key(docs)).join(dropped, KEY, "left_anti").select(*docs.columns)
 
 
 def _packed(docs: DataFrame) -> DataFrame:
@@ -35,17 +47,20 @@ def _unpacked(packed: DataFrame, docs: DataFrame) -> DataFrame:
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents whose text is in no language of the collection, such as keys, numbers and empty texts."""
-    found = identify_languages(document_evidence(docs))
-    return _without(docs, found.where(F.col("language") == UNKNOWN))
+    found = identify_languages(document_evidence(_keyed(docs)))
+    return _without(docs, found.where(F.col("language") == UNKNOWN).select("doc_id"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = stored(near_duplicate_groups(docs, PERCENT, SHINGLE), "near-duplicates")
-    repeated = broadcast_if_small(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
-    kept = _without(docs, groups.where("doc_id != component_id"))
-    again = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(again)
+    """Keep the document with the smallest id of each group of near duplicates, and one of rows that are equal."""
+    groups = near_duplicate_groups(_keyed(docs), PERCENT, SHINGLE).select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    ids = docs.select(_row_key(docs).alias("key"), F.struct(F.col("doc_id").isNull(), "doc_id").alias("id"))
+    members = stored(groups.join(ids, "key").groupBy("group", "key").agg(F.min("id").alias("id"), F.count("*").alias("rows")), "near-duplicates")
+    first = members.groupBy("group").agg(F.min(F.struct("id", "key"))["key"].alias("first"))
+    kept = _without(docs, members.join(first, "group").where("key != first").select("key")).withColumn(KEY, _row_key(docs))
+    repeated = broadcast_if_small(members.where("rows > 1").select(F.col("key").alias(KEY)))
+    again = kept.join(repeated, KEY, "left_semi").dropDuplicates([KEY])
+    return kept.join(repeated, KEY, "left_anti").unionByName(again).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
