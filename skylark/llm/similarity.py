@@ -28,6 +28,8 @@ SAMPLE, CROWD = 64, 64
 #: Longest set for which all subsets are listed, and rows that a shingle of a listed set costs on the way over lists.
 MAX_SMALL = 29
 ROWS_PER_LISTED_SHINGLE = 4
+#: A quarter of all shingle hashes are less.
+QUARTER = -(2**62)
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -54,8 +56,11 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.n
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
-def _with_sets(documents: DataFrame, size: int) -> DataFrame:
-    """One row per document: doc_id, n_shingles, its shingles and `set`, a key that equal sets share (null: empty)."""
+def _with_sets(documents: DataFrame, size: int, whole: bool) -> DataFrame:
+    """One row per document: doc_id, n_shingles, its shingles and `set`, a key that equal sets share (null: empty).
+
+    Unless `whole`, sets of more than MAX_SMALL shingles have a quarter of them, chosen by hash.
+    """
     schema = StructType.fromDDL("doc_id long, n_shingles long, set long, shingles array<long>")
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,6 +70,9 @@ def _with_sets(documents: DataFrame, size: int) -> DataFrame:
             keys = np.zeros(len(batch), np.int64)
             if len(hashes):
                 keys[sizes > 0] = np.bitwise_xor.reduceat(hashes, first[:-1][sizes > 0])
+            if not whole:
+                kept = (hashes < QUARTER) | np.repeat(sizes <= MAX_SMALL, sizes)
+                hashes, first = hashes[kept], np.concatenate([[0], np.cumsum(kept)])[first]
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(keys, mask=sizes == 0), lists], schema=to_arrow_schema(schema))
 
@@ -111,20 +119,23 @@ def _links_by_subsets(sets: DataFrame, limit: int, percent: int) -> DataFrame:
     return subsets.join(hub, ["subset", "size"]).where(enough).select(F.col("set").alias("a"), F.col("hub.set").alias("b")).where("a != b")
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct sets that can have a link: few enough of their shingles occur in no other set.
+def _candidates(documents: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
+    """Distinct sets that can have a link, with all their shingles: few enough of these occur in no other set.
 
     A quarter of all shingles, chosen by hash, is enough to rule a set out: a
     linked set may lack only 100 - `percent` per cent of its shingles in all, so it
-    cannot lack more than that in the quarter.
+    cannot lack more than that in the quarter. The others are read again from
+    the text, of one document per set that is left.
     """
-    quarter = F.filter("shingles", lambda e: e < -(2**62))
+    quarter = F.filter("shingles", lambda e: e < QUARTER)
     owners = sets.select("set", F.explode(quarter).alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
     alone = owners.where("set = other").groupBy("set").agg(F.count("*").alias("alone"))
-    keys = sets.select("set", "n_shingles").distinct().join(alone, "set", "left")
-    keys = keys.where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)).select("set")
-    keys = stored(keys, "candidate-keys")
-    return sets.join(broadcast_if_small(keys), "set", "left_semi").groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
+    keys = sets.groupBy("set").agg(F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles")).join(alone, "set", "left")
+    keys = keys.where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)).select("set", "holder")
+    keys = broadcast_if_small(stored(keys, "candidate-keys"))
+    texts = documents.select("doc_id", "text").join(keys.select("holder").distinct(), F.expr("cast(doc_id as long) <=> holder"), "left_semi")
+    found = _with_sets(texts, size, whole=True).join(keys.select("set"), "set", "left_semi")
+    return found.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
 
 
 def _shared_shingles(sets: DataFrame) -> DataFrame:
@@ -223,11 +234,11 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, size: in
     over common subsets, larger ones over inverted lists of shingles. No step
     lists the pairs of a group.
     """
-    sets = stored(_with_sets(documents, size), "shingle-sets")
+    sets = stored(_with_sets(documents, size, whole=False), "shingle-sets")
     filled = sets.where("set is not null")
     limit = _small_limit(filled, percent)
     large = filled.where(F.col("n_shingles") * 100 >= percent * (limit + 1))
-    candidates = stored(_candidates(large, percent), "candidates")
+    candidates = stored(_candidates(documents, large, percent, size), "candidates")
     links = _links_by_lists(candidates, _families(candidates, percent), percent)
     links = links.unionByName(_links_by_subsets(filled, limit, percent))
     groups = connected_components(links).withColumnRenamed("node", "set")
