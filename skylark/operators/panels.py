@@ -124,25 +124,24 @@ def geo_heatmap(enriched: DataFrame, now, precision: int = 2) -> DataFrame:
 
 def top_share(df: DataFrame, label: str, size: int = 5) -> DataFrame:
     """The size most frequent non-null labels (ties by label) with n and share of those rows."""
-    top = (
-        df.where(F.col(label).isNotNull())
-        .groupBy(F.col(label).alias("label"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("label"))
-        .limit(size)
-    )
+    return shares(df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).agg(F.count(F.lit(1)).alias("n")), size)
+
+
+def shares(counts: DataFrame, size: int = 5) -> DataFrame:
+    """The size largest of counted labels (label, n) with their share of those."""
+    top = counts.orderBy(F.desc("n"), F.asc("label")).limit(size)
     return top.select("label", "n", (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
 def emoji_cloud(enriched: DataFrame, now, size: int = 50) -> DataFrame:
     """Top whole emoji strings of the range with weights log-scaled from 18 to 72."""
-    top = (
-        enriched.where(F.col("emoji").isNotNull() & in_range(F.col("created_at"), now))
-        .groupBy("emoji")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .orderBy(F.desc("n"), F.asc("emoji"))
-        .limit(size)
-    )
+    recent = enriched.where(F.col("emoji").isNotNull() & in_range(F.col("created_at"), now))
+    return cloud_weights(recent.groupBy("emoji").agg(F.count(F.lit(1)).alias("n")), size)
+
+
+def cloud_weights(counts: DataFrame, size: int = 50) -> DataFrame:
+    """The size largest of counted emoji strings (emoji, n) with their display weight."""
+    top = counts.orderBy(F.desc("n"), F.asc("emoji")).limit(size)
     w = Window.partitionBy()
     lo, hi = F.ln(F.min("n").over(w)), F.ln(F.max("n").over(w))
     weight = F.when(hi == lo, F.lit(18.0)).otherwise(F.lit(18.0) + F.lit(54.0) * (F.ln("n") - lo) / (hi - lo))

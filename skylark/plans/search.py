@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skylark.functions import query_string
 from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.operators import panels, scoring, search
@@ -21,6 +22,7 @@ from skylark.session import new_run_dir
 DEFAULT_QUERY = "hello"
 DEFAULT_PHRASE = "hello world"
 DEFAULT_CAP = 10_000
+DEFAULT_QUERY_STRINGS = ("hello", '"hello world"', "good AND day", "love NOT hate", "(rain OR 雨) AND to*")
 
 
 def search_hit_count(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, cap: int = DEFAULT_CAP) -> DataFrame:
@@ -75,6 +77,19 @@ def search_annotations(spark: SparkSession, folder: str, query: str = DEFAULT_QU
     )
 
 
+def search_query_string(spark: SparkSession, folder: str, queries=DEFAULT_QUERY_STRINGS, now=DEFAULT_NOW) -> DataFrame:
+    """Timeline markers of the last two hours' posts for each search string, with quotes, AND, OR, NOT, brackets and wildcards.
+
+    A plain word gives the markers of search_annotations. All strings are
+    answered by one scan that reads each post's tokens once.
+    """
+    fields = [X.tokenize(F.col(c)) for c in ("text", "country", "text_sentiment")]
+    recent = Inputs(spark, folder).enriched_recent(now).where(in_range(F.col("created_at"), now))
+    return recent.select(
+        F.explode(query_string.matching(queries, fields)).alias("query"), "post_id", TM.truncate_utc(F.col("created_at"), 60).alias("minute"), "text"
+    )
+
+
 def search_term_timeline(spark: SparkSession, folder: str, query: str = DEFAULT_QUERY, now=DEFAULT_NOW) -> DataFrame:
     """Per-minute counts of scored posts matching the query over the last two hours, zeros filled.
 
@@ -178,6 +193,21 @@ SEARCH_ANNOTATIONS_SQL = f"""
 SELECT post_id, date_trunc('minute', created_at) AS minute, text FROM ({_MARKED})
 WHERE {Q.recent()} AND list_has_any(tk || {Q.tokens("coalesce(country, '')")} || {Q.tokens('text_sentiment')}, ['hello'])
 """
+SEARCH_QUERY_STRING_SQL = f"""
+WITH m AS (
+  SELECT post_id, date_trunc('minute', created_at) AS minute, text, tk,
+    tk || {Q.tokens("coalesce(country, '')")} || {Q.tokens('text_sentiment')} AS every,
+    [tk, {Q.tokens("coalesce(country, '')")}] AS fields
+  FROM ({_MARKED}) WHERE {Q.recent()}
+)
+SELECT 'hello' AS query, post_id, minute, text FROM m WHERE list_contains(every, 'hello')
+UNION ALL SELECT '"hello world"', post_id, minute, text FROM m WHERE len(list_filter(fields, lambda f:
+  contains(chr(1) || array_to_string(f, chr(1)) || chr(1), chr(1) || 'hello' || chr(1) || 'world' || chr(1)))) > 0
+UNION ALL SELECT 'good AND day', post_id, minute, text FROM m WHERE list_has_all(every, ['good', 'day'])
+UNION ALL SELECT 'love NOT hate', post_id, minute, text FROM m WHERE list_contains(every, 'love') AND NOT list_contains(every, 'hate')
+UNION ALL SELECT '(rain OR 雨) AND to*', post_id, minute, text FROM m
+  WHERE list_has_any(every, ['rain', '雨']) AND len(list_filter(every, lambda t: starts_with(t, 'to'))) > 0
+"""
 PHRASE_SENTIMENT_SHARE_SQL = f"""
 WITH r AS (
   SELECT text_sentiment AS label, count(*) AS n FROM ({_MARKED})
