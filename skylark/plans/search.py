@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from skylark.functions import query_string
 from skylark.functions import text as X
 from skylark.functions import times as TM
-from skylark.operators import panels, scoring, search
+from skylark.operators import panels, phrase_index, scoring, search
 from skylark.operators.panels import DEFAULT_NOW, in_range
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
+from skylark.sources.versioned import VersionedTable
 
 DEFAULT_QUERY = "hello"
 DEFAULT_PHRASE = "hello world"
@@ -122,6 +123,20 @@ def phrase_sentiment_share(spark: SparkSession, folder: str, phrase: str = DEFAU
     return panels.top_share(_phrase_posts(spark, inp, phrase, now), "text_sentiment", size)
 
 
+def search_request_panels(spark: SparkSession, folder: str, index: str | None = None) -> DataFrame:
+    """Every logged request with the numbers of its phrase panels for the two hours before it was asked.
+
+    `index` names the folder of an existing index of word places; without it
+    one is built from the posts.
+    """
+    inp = Inputs(spark, folder)
+    if index is None:
+        places = phrase_index.write_word_places(inp.enriched(), new_run_dir(spark, "word_places"))
+    else:
+        places = VersionedTable(index).read(spark)
+    return phrase_index.request_panels(places, inp.table("search_requests"))
+
+
 def build_term_postings(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Postings (term, post_id, tf, doc_len) of scored posts, stored clustered by term.
 
@@ -228,6 +243,19 @@ SELECT r.query_id, least(coalesce(h.th, 0), 10000) AS text_count, coalesce(h.th,
   least(coalesce(h.eh, 0), 10000) AS emoji_count
 FROM search_requests r LEFT JOIN h ON h.query_text = r.query_text
 """
+SEARCH_REQUEST_PANELS_SQL = f"""
+WITH q AS (SELECT query_text, {Q.tokens('query_text')} AS qt FROM (SELECT DISTINCT query_text FROM search_requests)),
+p AS (SELECT created_at, text_sentiment, {Q.parse_point('location')} AS p, chr(1) || array_to_string(tk, chr(1)) || chr(1) AS tk FROM ({_MARKED})),
+h AS (
+  SELECT q.query_text, p.created_at, p.text_sentiment, CASE WHEN p.p IS NOT NULL THEN {Q.geohash('p.p.lat', 'p.p.lon')} END AS cell
+  FROM q JOIN p ON len(q.qt) > 0 AND contains(p.tk, chr(1) || array_to_string(q.qt, chr(1)) || chr(1))
+)
+SELECT r.query_id, count(h.created_at) AS posts, count(*) FILTER (WHERE text_sentiment = 'pos') AS pos,
+  count(*) FILTER (WHERE text_sentiment = 'neg') AS neg, count(*) FILTER (WHERE text_sentiment = 'neu') AS neu, count(DISTINCT cell) AS cells
+FROM search_requests r LEFT JOIN h
+  ON h.query_text = r.query_text AND h.created_at BETWEEN r.asked_at - INTERVAL 2 HOUR AND r.asked_at
+GROUP BY r.query_id
+"""
 BUILD_TERM_POSTINGS_SQL = f"""
 WITH d AS (SELECT post_id, {Q.tokens('text')} AS tk FROM ({Q.SCORED})),
 t AS (SELECT post_id, len(tk) AS doc_len, unnest(tk) AS term FROM d)
