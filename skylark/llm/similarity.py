@@ -25,6 +25,8 @@ PERCENT = 90
 BLOCK_SHINGLES = 2_000_000
 #: A shingle is crowded if so many of one in SAMPLE sets hold it.
 SAMPLE, CROWD = 64, 64
+#: Parts that the holders of a crowded shingle are dealt to, and the frequency it is given.
+PARTS, LAST = 1024, 2**62
 #: Longest set for which all subsets are listed, and rows that a shingle of a listed set costs on the way over lists.
 MAX_SMALL = 29
 ROWS_PER_LISTED_SHINGLE = 4
@@ -142,17 +144,17 @@ def _shared_shingles(sets: DataFrame) -> DataFrame:
     """The shingles that several of `sets` hold, one row per holder: set, n_shingles, shingle and frequency.
 
     Most shingles have one holder and end here, after one shuffle. Crowded ones
-    are counted apart, so that no task gets all their holders; which ones are
-    crowded is read off a sample and decides on nothing but the way.
+    are read off a sample. Their holders are dealt over many tasks instead of
+    being counted: they come after all others, in the same order for every set.
     """
-    postings = sets.select("set", "n_shingles", F.explode("shingles").alias("shingle"))
     sample = sets.where(F.pmod(F.xxhash64("set"), F.lit(SAMPLE)) == 0).select(F.explode("shingles").alias("shingle"))
-    crowded = stored(sample.groupBy("shingle").count().where(F.col("count") >= CROWD).select("shingle"), "crowded-shingles")
-    crowded = broadcast_if_small(crowded)
-    few = postings.join(crowded, "shingle", "left_anti").withColumn("frequency", F.count("*").over(Window.partitionBy("shingle")))
-    many = postings.join(crowded, "shingle", "left_semi")
-    many = many.join(many.groupBy("shingle").agg(F.count("*").alias("frequency")), "shingle")
-    return few.unionByName(many).where("frequency > 1")
+    crowded = sample.groupBy("shingle").count().where(F.col("count") >= CROWD).select("shingle", F.lit(True).alias("crowded"))
+    crowded = broadcast_if_small(stored(crowded, "crowded-shingles"))
+    postings = sets.select("set", "n_shingles", F.explode("shingles").alias("shingle")).join(crowded, "shingle", "left")
+    task = F.when(F.col("crowded"), F.pmod(F.xxhash64("set"), F.lit(PARTS))).otherwise(0)
+    count = F.count("*").over(Window.partitionBy("shingle", "task"))
+    counted = postings.withColumn("task", task).withColumn("frequency", F.when(F.col("crowded"), LAST).otherwise(count))
+    return counted.where("frequency > 1").select("set", "n_shingles", "shingle", "frequency")
 
 
 def _families(candidates: DataFrame, percent: int) -> DataFrame:
