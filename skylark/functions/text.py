@@ -7,6 +7,7 @@ no Python in the row path.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -57,6 +58,26 @@ def sentences(clean_text: Column) -> Column:
     return F.filter(F.transform(parts, trim_unicode), lambda s: s != F.lit(""))
 
 
+# A word that may hold single full stops, with the full stops that follow it.
+DOTTED_WORD_PATTERN = r"[\p{L}\p{N}]+(?:\.[\p{L}\p{N}]+)*\.*"
+_KEPT_STOP = "\uffff"  # not a character, so no text holds it
+
+
+def sentences_with_abbreviations(clean_text: Column, abbreviations: Iterable[str]) -> Column:
+    """Sentences as above, but a full stop that belongs to one of the lower-case `abbreviations` ends none."""
+    begin, end = r"(?<![\p{L}\p{N}])(?<![\p{L}\p{N}]\.)", r"(?![.\p{L}\p{N}])"
+    stops = []  # every full stop in or after an abbreviation, by what stands on both sides of it
+    for word in sorted(abbreviations):
+        parts = word.split(".")
+        for k in range(1, len(parts) + 1):
+            before, after = (r"\.".join(map(re.escape, x)) for x in (parts[:k], parts[k:]))
+            stops.append(rf"(?<={begin}{before})\.(?={after}" + (rf"\.{end})" if after else f"{end})"))
+    if not stops:
+        return sentences(clean_text)
+    marked = F.regexp_replace(clean_text, "(?iu)" + "|".join(stops), _KEPT_STOP)
+    return F.transform(sentences(marked), lambda s: F.replace(s, F.lit(_KEPT_STOP), F.lit(".")))
+
+
 def tokenize(text: Column) -> Column:
     """Lower-case word tokens in text order, repeats kept.
 

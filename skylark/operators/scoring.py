@@ -8,6 +8,8 @@ scale with the number of input splits. Lexicons kept as tables are joined
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
@@ -25,11 +27,14 @@ def scored(posts: DataFrame) -> DataFrame:
     return posts.where(X.is_scored(F.col("text")))
 
 
-def split_sentences(posts: DataFrame) -> DataFrame:
-    """One row per sentence of each scored post, numbered from 0 in text order."""
+def split_sentences(posts: DataFrame, abbreviations: Iterable[str] = ()) -> DataFrame:
+    """One row per sentence of each scored post, numbered from 0 in text order.
+
+    A full stop after one of the `abbreviations` (see operators.abbreviations) ends no sentence.
+    """
     return scored(posts).select(
         "post_id",
-        F.posexplode(X.sentences(X.strip_urls(F.col("text")))).alias("sentence_no", "sentence"),
+        F.posexplode(X.sentences_with_abbreviations(X.strip_urls(F.col("text")), abbreviations)).alias("sentence_no", "sentence"),
     )
 
 

@@ -14,12 +14,17 @@ from skylark.functions import text as X
 from skylark.functions import times as TM
 from skylark.operators import reports, scoring, terms
 from skylark.operators import panels
+from skylark.operators.abbreviations import score_abbreviations
 from skylark.operators.lexicons import EmojiLexicon
+from skylark.operators.sizing import bounded_values
 from skylark.plans import sql_fragments as Q
 from skylark.plans.inputs import Inputs
 from skylark.session import new_run_dir
 from skylark.sources.versioned import VersionedTable
 
+#: Most abbreviations that are built into one pattern.
+MAX_ABBREVIATIONS = 5_000
+
 
 def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
     """Each post's created_at string read as a UTC timestamp (null when unreadable)."""
@@ -43,9 +48,21 @@ def english_terms(spark: SparkSession, folder: str) -> DataFrame:
     return terms.english_terms(scoring.scored(inp.posts), inp.stop_words)
 
 
-def split_sentences(spark: SparkSession, folder: str) -> DataFrame:
-    """Sentences of the URL-free text of every scored post."""
-    return scoring.split_sentences(Inputs(spark, folder).posts)
+def split_sentences(spark: SparkSession, folder: str, abbreviations: str | None = None) -> DataFrame:
+    """Sentences of the URL-free text of every scored post.
+
+    `abbreviations` names a table written by learn_abbreviations; full stops after its words end no sentence.
+    """
+    known = bounded_values(VersionedTable(abbreviations).read(spark), "word", MAX_ABBREVIATIONS) if abbreviations else ()
+    return scoring.split_sentences(Inputs(spark, folder).posts, known)
+
+
+def learn_abbreviations(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Score the posts' words as abbreviations, and store those found at `path` as a table for split_sentences."""
+    inp = Inputs(spark, folder)
+    scores = score_abbreviations(inp.posts_spread)
+    VersionedTable(path or new_run_dir(spark, "abbreviations")).write(scores.where("is_abbreviation").select("word"))
+    return scores
 
 
 def sentence_polarity(spark: SparkSession, folder: str) -> DataFrame:
@@ -200,3 +217,19 @@ c AS (
 )
 SELECT *, (pos - neg) / posts AS score, CASE sign(pos - neg) WHEN 1 THEN 'pos' WHEN -1 THEN 'neg' ELSE 'neu' END AS label FROM c
 """
+LEARN_ABBREVIATIONS_SQL = f"""
+WITH r AS (SELECT unnest(regexp_extract_all(lower({Q.clean('text')}), '[\\p{{L}}\\p{{N}}]+(?:\\.[\\p{{L}}\\p{{N}}]+)*\\.*')) AS run FROM ({Q.SCORED})),
+c AS (
+  SELECT rtrim(run, '.') AS word, count(*) FILTER (WHERE length(run) = length(rtrim(run, '.')) + 1) AS stopped,
+    count(*) FILTER (WHERE length(run) <> length(rtrim(run, '.')) + 1) AS other FROM r GROUP BY 1
+),
+s AS (
+  SELECT *, length(replace(word, '.', '')) AS m, length(word) - length(replace(word, '.', '')) AS k,
+    (SELECT sum(stopped) / sum(stopped + other) FROM c) AS p FROM c
+)
+SELECT word, stopped, other, score, score >= 0.3 AS is_abbreviation FROM (
+  SELECT word, stopped, other, round(2 * (stopped * ln(0.99 / p) + CASE WHEN other > 0 THEN other * ln(0.01 / (1 - p)) ELSE 0 END)
+    * exp(-m) * (k + 1) / pow(CAST(m AS DOUBLE), other), 9) AS score
+  FROM s WHERE stopped > 0 AND regexp_matches(word, '\\p{{L}}')
+)
+"""
