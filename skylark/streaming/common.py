@@ -98,9 +98,9 @@ class BatchTable:
     def _read(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.read.option("basePath", self.path).parquet(*paths).drop("attempt")
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame:
-        """All batches; an empty table of `schema` when no batch has been written."""
-        paths = self._folders(spark)
+    def read(self, spark: SparkSession, schema: str | None = None, last: int | None = None) -> DataFrame:
+        """All batches, or those up to `last`; an empty table of `schema` when no batch has been written."""
+        paths = self._folders(spark, last=last)
         if not paths:
             if schema is None:
                 raise FileNotFoundError(f"no batch written under {self.path}")
@@ -131,7 +131,8 @@ def balanced_blocks(df: DataFrame, column: str, blocks: int | None = None) -> Co
 
     The cut points come from one approximate-quantile pass (at most `blocks`
     values reach the driver); a burst of rows in a short time span is cut into
-    several blocks instead of landing in one.
+    several blocks instead of landing in one. A row finds its block by binary
+    search, so a larger cluster's additional blocks hardly cost it more.
     """
     n = blocks or max(2, 2 * df.sparkSession.sparkContext.defaultParallelism)
     key = F.unix_micros(F.col(column))
@@ -139,7 +140,9 @@ def balanced_blocks(df: DataFrame, column: str, blocks: int | None = None) -> Co
     cuts = sorted({int(c) for c in cuts})
     if not cuts:
         return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda c: c <= key))
+    table = F.array(*map(F.lit, cuts))
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(table, at + step - 1) <= key, at + step).otherwise(at))
 
 
 def prior_max(df: DataFrame, value: str, order: list[str], block: Column, carry=None, out: str = "_prior") -> DataFrame:

@@ -1,11 +1,12 @@
 """Event-time streams over landed posts: live timeline, late posts, repost dedupe, trailing counts.
 
-Posts arrive in landing order (landed_at, then post_id). The timeline and the
-late-post report use a per-post watermark: the largest event time among posts
-that arrived strictly before it. That watermark is carried from batch to batch
-in a small state table keyed by batch id, and computed inside a batch with
-prior_max, so results do not depend on how the stream is cut into batches. A
-batch that holds posts landed before those of earlier batches stops the stream.
+Posts are judged in landing order (landed_at, then post_id). The timeline and
+the late-post report use a per-post watermark: the largest event time among
+posts that landed strictly before it. That watermark is carried from batch to
+batch in a small state table keyed by batch id, and computed inside a batch
+with prior_max, so results do not depend on how the stream is cut into batches.
+Files may come up to ten minutes of landing time out of order (see
+ArrivalBuffer); posts that come later than that stop the stream.
 """
 
 from __future__ import annotations
@@ -21,39 +22,20 @@ from skylark.operators.panels import DEFAULT_NOW
 from skylark.plans import sql_fragments as Q
 from skylark.session import new_run_dir, prepare
 from skylark.sources.tables import read_stream_table
+from skylark.streaming.arrivals import MAX_DISORDER, OPEN_IN, ArrivalBuffer, Progress, current, landed, read_current
 from skylark.streaming.common import BatchTable, balanced_blocks, prior_max, run
 
 ARRIVAL_ORDER = ["landed_at", "post_id"]
 
 
-def require_landing_order(batch: DataFrame, latest) -> None:
-    """Stop a stream whose posts landed before those of earlier batches, since its results depend on that order."""
-    first = batch.agg(F.min("landed_at")).first()[0]
-    if latest is not None and first is not None and first < latest:
-        raise ValueError(f"posts landed at {first} arrived after posts landed at {latest}; add files in landing order")
+def _with_watermark(posts: DataFrame, before: Progress) -> DataFrame:
+    """Adds W, the largest t of posts that landed earlier.
 
-
-def _carried(state: BatchTable, spark: SparkSession, batch_id: int) -> tuple:
-    """Event-time watermark and latest landing of the batches before this one."""
-    before = state.latest_before(spark, batch_id)
-    return (None, None) if before is None else before.agg(F.max("max_t"), F.max("last_landed")).first()
-
-
-def _with_watermark(batch: DataFrame, state: BatchTable, spark: SparkSession, batch_id: int) -> DataFrame:
-    """Adds t (parsed created_at) and W (largest t of posts that arrived earlier)."""
-    carry, latest = _carried(state, spark, batch_id)
-    require_landing_order(batch, latest)
-    timed = batch.withColumn("t", TM.parse_created_at(F.col("created_at")))
-    # Blocks of arrival with similar row counts: the running max inside a
-    # block is a window over that block only; earlier blocks contribute
-    # through a small per-block aggregate.
-    return prior_max(timed, "t", ARRIVAL_ORDER, balanced_blocks(batch, "landed_at"), carry, out="W")
-
-
-def _save_watermark(batch_t: DataFrame, state: BatchTable, spark: SparkSession, batch_id: int) -> None:
-    seen = zip(_carried(state, spark, batch_id), batch_t.agg(F.max("t"), F.max("landed_at")).first())
-    best = tuple(max((x for x in pair if x is not None), default=None) for pair in seen)
-    state.write(spark.createDataFrame([best], "max_t timestamp, last_landed timestamp"), batch_id)
+    Posts are cut into blocks of similar row counts: the running max inside a
+    block is a window over that block only, and earlier blocks contribute
+    through a small per-block aggregate.
+    """
+    return prior_max(posts, "t", ARRIVAL_ORDER, balanced_blocks(posts, "landed_at"), before.max_t, out="W")
 
 
 def _summed(counts: DataFrame) -> DataFrame:
@@ -62,48 +44,49 @@ def _summed(counts: DataFrame) -> DataFrame:
 
 
 def stream_late_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
-                      max_files_per_trigger=None) -> DataFrame:
+                      max_files_per_trigger=None, max_disorder=MAX_DISORDER) -> DataFrame:
     """Posts more than two hours behind the watermark, written to a side table."""
     prepare(spark)
     out = out or new_run_dir(spark, "late_posts")
     late_table = BatchTable(f"{out}/late")
-    state = BatchTable(f"{out}/watermark")
+    buffer = ArrivalBuffer(out, max_disorder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        marked = _with_watermark(batch, state, spark, batch_id).persist()
+        timed = batch.select("post_id", "landed_at", TM.parse_created_at(F.col("created_at")).alias("t"))
+        posts, before, now = buffer.take(timed, batch_id)
+        marked = _with_watermark(posts, before).persist()
         limit = F.col("W") - F.expr("INTERVAL 2 HOURS")
         late = marked.where(F.col("t").isNotNull() & F.col("W").isNotNull() & (F.col("t") < limit)).select(
-            "post_id", F.col("t").alias("created_at"), "landed_at", limit.alias("watermark")
+            "post_id", F.col("t").alias("created_at"), "landed_at", limit.alias("watermark"), now.open_in(batch_id)
         )
         late_table.write(late, batch_id)
-        late_table.compact(spark, batch_id)
-        _save_watermark(marked, state, spark, batch_id)
+        late_table.compact(spark, batch_id, lambda rows: current(rows, batch_id))
+        buffer.save(marked.select(*posts.columns), now, batch_id)
         marked.unpersist()
 
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
-    return late_table.read(spark, "post_id long, created_at timestamp, landed_at timestamp, watermark timestamp").drop(
-        "batch_id"
-    )
+    return read_current(spark, late_table, "post_id long, created_at timestamp, landed_at timestamp, watermark timestamp")
 
 
 def stream_timeline(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
-                    max_files_per_trigger=None) -> DataFrame:
+                    max_files_per_trigger=None, max_disorder=MAX_DISORDER) -> DataFrame:
     """Live one-minute counts per country; posts whose minute closed 2 h behind the watermark are dropped.
 
     Each trigger (about every 60 s live) writes the changed (country, minute)
     increments of its batch; the live table is their sum, and older increments
-    are merged. State is only the scalar watermark and the latest landing.
+    are merged. State is the watermark and the posts landed within `max_disorder` of the latest.
     """
     prepare(spark)
 
     out = out or new_run_dir(spark, "timeline")
     deltas = BatchTable(f"{out}/deltas")
-    state = BatchTable(f"{out}/watermark")
+    buffer = ArrivalBuffer(out, max_disorder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = batch.where(is_scored(F.col("text")))
-        marked = _with_watermark(scored, state, spark, batch_id).persist()
+        timed = batch.where(is_scored(F.col("text"))).select("post_id", "landed_at", "country", TM.parse_created_at(F.col("created_at")).alias("t"))
+        posts, before, now = buffer.take(timed, batch_id)
+        marked = _with_watermark(posts, before).persist()
         minute = TM.truncate_utc(F.col("t"), 60)
         minute_end = minute + F.expr("INTERVAL 1 MINUTE")
         kept = marked.where(
@@ -111,15 +94,15 @@ def stream_timeline(spark: SparkSession, folder: str, out: str | None = None, tr
             & F.col("country").isNotNull()
             & (F.col("W").isNull() | (minute_end > F.col("W") - F.expr("INTERVAL 2 HOURS")))
         )
-        deltas.write(kept.groupBy("country", minute.alias("minute")).agg(F.count(F.lit(1)).alias("n")), batch_id)
-        deltas.compact(spark, batch_id, _summed)
-        _save_watermark(marked, state, spark, batch_id)
+        deltas.write(kept.groupBy("country", minute.alias("minute"), now.open_in(batch_id)).agg(F.count(F.lit(1)).alias("n")), batch_id)
+        deltas.compact(spark, batch_id, lambda rows: _summed(current(rows, batch_id)))
+        buffer.save(marked.select(*posts.columns), now, batch_id)
         marked.unpersist()
 
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
     return (
-        deltas.read(spark, "country string, minute timestamp, n long")
+        read_current(spark, deltas, "country string, minute timestamp, n long")
         .groupBy("country", "minute")
         .agg(F.sum("n").cast("long").alias("n"))
     )
@@ -168,7 +151,7 @@ CONTENT = ["created_at", "text", "country", "location"]
 STATE_SCHEMA = "created_at string, text string, country string, location string, last_landed timestamp"
 
 
-def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+def drop_recent_copies(batch: DataFrame, state: DataFrame | None, now: Progress = Progress()) -> tuple[DataFrame, DataFrame]:
     """Kept posts of a batch and the new per-content state.
 
     Each content's last landing time from earlier batches enters as a
@@ -178,7 +161,8 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
     one task: a window inside each (content, landing block) pair, and for a
     block's first post the latest landing of the content's earlier blocks,
     from a small per-block aggregate. The new state keeps, per content, the
-    latest landing within one hour of the batch's last arrival.
+    latest settled landing, if it is within one hour of what is settled (by
+    default, of the batch's last arrival).
     """
     rows = batch.select(*CONTENT, "post_id", "landed_at", F.lit(False).alias("_seen"))
     if state is not None:
@@ -189,7 +173,7 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
     rows = rows.withColumn("_blk", balanced_blocks(batch, "landed_at"))
     inside = Window.partitionBy(*CONTENT, "_blk").orderBy(F.col("landed_at"), F.col("post_id").asc_nulls_first())
     rows = rows.withColumn("_prev_in", F.lag("landed_at").over(inside))
-    per_block = rows.groupBy(*CONTENT, "_blk").agg(F.max("landed_at").alias("_bmax"))
+    per_block = rows.groupBy(*CONTENT, "_blk").agg(F.max("landed_at").alias("_bmax"), F.max(F.when(now.covers(), F.col("landed_at"))).alias("_settled"))
     earlier = Window.partitionBy(*CONTENT).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     carry = per_block.select(*[F.col(c).alias(f"_c_{c}") for c in CONTENT], F.col("_blk").alias("_c_blk"),
                              F.max("_bmax").over(earlier).alias("_carry"))
@@ -199,38 +183,40 @@ def drop_recent_copies(batch: DataFrame, state: DataFrame | None) -> tuple[DataF
         F.unix_micros("landed_at") - F.unix_micros("_prev") <= F.lit(int(DEDUPE_WINDOW.total_seconds() * 1_000_000))
     )
     kept = marked.where(~F.col("_seen") & ~recent).select("post_id", "landed_at")
-    horizon = batch.agg(F.max("landed_at")).first()[0]
-    new_state = per_block.groupBy(*CONTENT).agg(F.max("_bmax").alias("last_landed"))
+    horizon = now.settled_before or batch.agg(F.max(landed())).first()[0]
+    new_state = per_block.groupBy(*CONTENT).agg(F.max("_settled").alias("last_landed"))
     if horizon is not None:
-        new_state = new_state.where(F.col("last_landed") >= F.lit(horizon - DEDUPE_WINDOW))
+        new_state = new_state.where(F.unix_micros("last_landed") >= horizon - DEDUPE_WINDOW // _dt.timedelta(microseconds=1))
     return kept, new_state
 
 
 def stream_dedupe_posts(spark: SparkSession, folder: str, out: str | None = None, trigger=None,
-                        max_files_per_trigger=None) -> DataFrame:
+                        max_files_per_trigger=None, max_disorder=MAX_DISORDER) -> DataFrame:
     """Drop reposts whose same content landed within the previous hour; keep the rest.
 
     State is the last landing time per content, pruned to one hour of landing
-    time and saved per batch id beside the output, so a restart or a replayed
+    time, and the posts landed within `max_disorder` of the latest. It is saved per batch id beside the output, so a restart or a replayed
     batch recomputes the same rows from the same saved state.
     """
     prepare(spark)
     out = out or new_run_dir(spark, "dedupe")
     kept_table = BatchTable(f"{out}/kept")
     states = BatchTable(f"{out}/state")
+    buffer = ArrivalBuffer(out, max_disorder)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         prior = states.latest_before(spark, batch_id)
         state = prior.drop("batch_id") if prior is not None else None
-        require_landing_order(batch, state.agg(F.max("last_landed")).first()[0] if state is not None else None)
-        kept, new_state = drop_recent_copies(batch, state)
-        kept_table.write(kept, batch_id)
-        kept_table.compact(spark, batch_id)
+        posts, _, now = buffer.take(batch.select(*CONTENT, *ARRIVAL_ORDER), batch_id)
+        kept, new_state = drop_recent_copies(posts, state, now)
+        kept_table.write(kept.withColumn(OPEN_IN, now.open_in(batch_id)), batch_id)
+        kept_table.compact(spark, batch_id, lambda rows: current(rows, batch_id))
         states.write(new_state, batch_id)
+        buffer.save(posts, now, batch_id)
 
     stream = read_stream_table(spark, folder, "posts", max_files_per_trigger)
     run(stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
-    return kept_table.read(spark, "post_id long, landed_at timestamp").drop("batch_id")
+    return read_current(spark, kept_table, "post_id long, landed_at timestamp")
 
 
 # Reference SQL (DuckDB, tables registered as views by name): per-post

@@ -6,6 +6,8 @@ however the stream was cut into batches and restarted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -231,6 +233,23 @@ def test_posts_out_of_landing_order_stop_order_dependent_streams(spark, small_di
             job(spark, base, out=str(tmp_path / job.__name__))
 
 
+def test_files_out_of_order_give_the_ordered_result(spark, small_dir, tmp_path, monkeypatch):
+    """Files that hold four hours of landing time each arrive in pairs, the later one first."""
+    monkeypatch.setattr(BatchTable, "MERGE", 2)
+    base = str(tmp_path / "tables")
+    posts = spark.read.parquet(f"{small_dir}/posts.parquet").where("landed_at is not null")
+    first = posts.selectExpr("percentile_approx(landed_at, 0.5)").first()[0]
+    piece = F.floor((F.unix_seconds("landed_at") - F.unix_seconds(F.lit(first))) / (4 * 3600))
+    pieces = [posts.where(piece < 0), posts.where(piece == 1), posts.where(piece == 0), posts.where(piece == 3), posts.where(piece == 2), posts.where(piece >= 4)]
+    names = ("stream_late_posts", "stream_timeline", "stream_dedupe_posts")
+    for part in pieces:
+        add_part(base, part)
+        tables = {name: STREAMS[name][0](spark, base, out=str(tmp_path / name), max_disorder=dt.timedelta(hours=8)) for name in names}
+    con = duck(base)
+    for name in names:
+        assert same_rows(spark_rows(tables[name]), duck_rows(con.sql(STREAMS[name][1]), tables[name].columns)), name
+
+
 def test_long_word_lists_label_a_stream(spark, small_dir, tmp_path, monkeypatch):
     from skylark.operators import lexicons
 
