@@ -29,10 +29,15 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 #: Wider formats, whose matches count only if the labelers' votes say so.
 LOCAL_PHONE = re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![\w.-])")
-ASSIGNED = re.compile(r"""(?<!\w)\w++["']? ?[=:] ?["']?([A-Za-z0-9_/+-]{16,}+)""")
+#: What follows a name and an equals sign or colon, or the word bearer. Tokens may have several parts with dots between.
+ASSIGNED = re.compile(r"""(?<!\w)(?:\w++["']? ?[=:]|(?i:bearer)(?= )) ?["']?(?!//)((?:[A-Za-z0-9_/+-]|\.(?=[A-Za-z0-9_/+-])){8,}+)""")
+#: Shorter values are looked at only if they are called a secret.
+LONG_SECRET = 16
 CAPITAL = "[" + "".join(filter(str.isupper, map(chr, range(sys.maxunicode + 1)))) + "]"
 LETTER = r"(?:[^\W\d_]|[\u0300-\u036F])"  # accents may follow their letter
-NAME = re.compile(rf"(?<!\w)({CAPITAL}{LETTER}++) {CAPITAL}{LETTER}++(?!\w)")
+CAPITALISED = re.compile(rf"(?<!\w)(?:{CAPITAL}{LETTER}++ )+{CAPITAL}{LETTER}++(?!\w)")
+#: Longer runs of capitalised words are headlines, unless a given name stands in them.
+NAME_WORDS = 3
 
 #: Common given names.
 GIVEN_NAMES = frozenset(
@@ -41,7 +46,7 @@ GIVEN_NAMES = frozenset(
 )
 CUES = {
     "phone": re.compile(r"(?i)\b(phone|tel|telephone|call|mobile|cell|fax|telefon|téléphone|teléfono)\b"),
-    "secret": re.compile(r"(?i)(token|secret|password|passwd|api.?key|credential|private.?key)"),
+    "secret": re.compile(r"(?i)(token|secret|password|passwd|api.?key|credential|private.?key|bearer)"),
     "name": re.compile(r"(?i)\b(name|mr|mrs|ms|dr|dear|contact|by|from|signed|herr|frau|señor|señora|madame|monsieur)\b"),
 }
 CONTEXT = 40
@@ -50,12 +55,12 @@ LABELERS = ("format", "gazetteer", "context")
 
 
 class Span(NamedTuple):
-    """A candidate: code points from start to end, and one digit per labeler's vote (fixed formats need none)."""
+    """A candidate: code points from start to end, and its marks: a digit per labeler's vote, then its shape (fixed formats need none)."""
 
     start: int
     kind: int
     end: int
-    votes: str | None = None
+    marks: str | None = None
 
 
 def fixed_spans(text: str) -> list[Span]:
@@ -84,68 +89,102 @@ def fixed_spans(text: str) -> list[Span]:
     return found
 
 
-def _votes(text: str, kind: str, start: int, end: int) -> str:
-    """What each labeler says about a candidate of a wider format."""
-    value = text[start:end]
+def _marks(text: str, kind: str, start: int, end: int) -> str:
+    """What each labeler says about a candidate of a wider format, and its length, digits and letter case as one digit each."""
+    value, near = text[start:end], text[max(0, start - CONTEXT) : start]
     digits = sum(c.isdigit() for c in value)
     if kind == "phone":
         form, listed = (YES if digits >= 10 else NO), SILENT
     elif kind == "secret":
-        form = YES if 0 < digits < len(value) and len(set(value)) >= 10 else NO
+        form = YES if 0 < digits < len(value) and len(set(value)) >= min(10, 0.6 * len(value)) else NO
         listed = YES if re.fullmatch(r"(?:[0-9a-fA-F]{32}|[0-9a-fA-F]{40}|[0-9a-fA-F]{64})", value) else SILENT  # lengths of common digests
-    else:
-        form, listed = SILENT, (YES if value.split()[0] in GIVEN_NAMES else NO)
-    near = text[max(0, start - CONTEXT) : start]
-    return f"{form}{listed}{YES if CUES[kind].search(near) else NO}"
+    else:  # inside a sentence, capitals mean a name of some kind
+        form, listed = (YES if near.rstrip(" ,")[-1:].islower() else SILENT), (YES if value.split()[0] in GIVEN_NAMES else NO)
+    length = sum(len(value) >= n for n in (12, 16, 32))
+    case = value.islower() + 2 * value.isupper()
+    return f"{form}{listed}{YES if CUES[kind].search(near) else NO}{length}{min(2, -(-2 * digits // len(value)))}{case}"
+
+
+def _names(text: str) -> Iterator[tuple[int, int]]:
+    """Runs of capitalised words that may be a name: from a given name on, or whole if they are short."""
+    for m in CAPITALISED.finditer(text):
+        words, start = m[0].split(" "), m.start()
+        given = next((k for k, w in enumerate(words[:-1]) if w in GIVEN_NAMES), None)
+        if given is None:
+            given = int(len(words) > 2 and CUES["name"].fullmatch(words[0]) is not None)
+            if len(words) - given > NAME_WORDS:
+                continue
+        start += sum(len(w) + 1 for w in words[:given])
+        yield start, start + len(" ".join(words[given : given + NAME_WORDS]))
 
 
 def candidate_spans(text: str) -> list[Span]:
-    """All fixed spans, and spans of wider formats that touch none of them, with their votes."""
+    """All fixed spans, and spans of wider formats with their marks.
+
+    The latter touch no fixed span, but a secret may hold some: digits in a token can look like a card number.
+    """
     found = fixed_spans(text)
     taken = sorted((s.start, s.end) for s in found)
-    k = 0
     wide = [("phone", m.start(), m.end()) for m in LOCAL_PHONE.finditer(text)]
-    wide += [("secret", m.start(1), m.end(1)) for m in ASSIGNED.finditer(text)]
-    wide += [("name", m.start(), m.end()) for m in NAME.finditer(text) if m[1] in GIVEN_NAMES or CUES["name"].search(text, max(0, m.start() - CONTEXT), m.start())]
-    reach = 0
+    wide += [("secret", m.start(1), m.end(1)) for m in ASSIGNED.finditer(text) if len(m[1]) >= LONG_SECRET or CUES["secret"].search(text, max(m.start(), m.start(1) - CONTEXT), m.start(1))]
+    wide += [("name", *span) for span in _names(text)]
+    reach = k = 0
     for start, end, kind in sorted((a, b, kind) for kind, a, b in wide):
-        while k < len(taken) and taken[k][0] < end:
+        while k < len(taken) and taken[k][0] < start:
             reach = max(reach, taken[k][1])
             k += 1
-        if start >= reach:
-            found.append(Span(start, KINDS.index(kind), end, _votes(text, kind, start, end)))
+        inner, j = 0, k
+        while j < len(taken) and taken[j][0] < end:
+            inner, j = max(inner, taken[j][1]), j + 1
+        if start >= reach and (not inner or kind == "secret" and inner <= end):
+            found.append(Span(start, KINDS.index(kind), end, _marks(text, kind, start, end)))
             reach = end
     return sorted(found)
 
 
-def estimate(patterns: list[tuple[int, str]], counts: np.ndarray, passes: int = 100) -> np.ndarray:
-    """How likely each pattern of votes (kind, votes) marks personal data.
+def certain(votes: np.ndarray) -> np.ndarray:
+    """1 where two labelers or more say yes and none says no, 0 where none says yes, else NaN."""
+    yes, no = (votes == YES).sum(axis=1), (votes == NO).sum(axis=1)
+    return np.where((yes >= 2) & (no == 0), 1.0, np.where(yes == 0, 0.0, np.nan))
 
-    Expectation-maximisation finds how often each labeler says yes, no or
-    nothing for true and for false candidates, and how many of each kind are
-    true. A logistic classifier over votes and kinds is then trained on these
-    probabilities; it is the final judge.
-    """
-    votes = np.array([[int(v) for v in p] for _, p in patterns])
-    kinds = np.array([kind for kind, _ in patterns])
-    truth = np.clip(((votes == YES).sum(axis=1) - (votes == NO).sum(axis=1)) / 4 + 0.5, 0.05, 0.95)
-    said = np.eye(3)[votes]  # pattern, labeler, vote
+
+def _estimate_kind(marks: list[str], counts: np.ndarray, passes: int) -> np.ndarray:
+    digits = np.array([[int(v) for v in m] for m in marks])
+    votes = digits[:, : len(LABELERS)]
+    known, said = certain(votes), np.eye(3)[votes]  # pattern, labeler, vote
+    truth = np.where(np.isnan(known), 0.5, known)
     for _ in range(passes):
-        logit = np.zeros(len(patterns))
+        logit = np.zeros(len(marks))
         for sign, weight in ((1, counts * truth), (-1, counts * (1 - truth))):
             rate = np.einsum("p,plv->lv", weight, said) + (np.array([1, 2, 1]) if sign > 0 else np.array([2, 1, 1]))
-            logit += sign * np.einsum("plv,lv->p", said, np.log(rate / rate.sum(axis=1, keepdims=True)))
-            prior = np.bincount(kinds, weight, len(KINDS)) + 1
-            logit += sign * np.log(prior)[kinds]
-        truth = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
-    features = np.concatenate([said.reshape(len(patterns), -1), np.eye(len(KINDS))[kinds]], axis=1)
-    weights, scale = np.zeros(features.shape[1]), counts / counts.sum()
-    for _ in range(50):  # Newton steps with a small ridge
-        guess = 1 / (1 + np.exp(-features @ weights))
-        slope = features.T @ (scale * (guess - truth)) + 1e-3 * weights
-        curve = (features.T * (scale * guess * (1 - guess))) @ features + 1e-3 * np.eye(len(weights))
-        weights -= np.linalg.solve(curve, slope)
-    return 1 / (1 + np.exp(-features @ weights))
+            logit += sign * (np.einsum("plv,lv->p", said, np.log(rate / rate.sum(axis=1, keepdims=True))) + np.log(weight.sum() + 1))
+        truth = np.where(np.isnan(known), 1 / (1 + np.exp(-np.clip(logit, -30, 30))), known)
+    features = np.concatenate([np.eye(4)[digits].reshape(len(marks), -1), np.ones((len(marks), 1))], axis=1)
+    weights, scale, ridge = np.zeros(features.shape[1]), counts / counts.sum(), 1 / counts.sum()
+    for _ in range(100):  # Newton steps, kept short
+        guess = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+        slope = features.T @ (scale * (guess - truth)) + ridge * weights
+        curve = (features.T * (scale * guess * (1 - guess))) @ features + ridge * np.eye(len(weights))
+        weights -= np.clip(np.linalg.solve(curve, slope), -1, 1)
+    judged = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
+    return np.where(np.isnan(known), judged, known)
+
+
+def estimate(patterns: list[tuple[int, str]], counts: np.ndarray, passes: int = 100) -> np.ndarray:
+    """How likely each pattern (kind, marks) is personal data.
+
+    Every kind is estimated by itself, since a labeler may be good at one and
+    poor at another. Patterns whose votes leave no doubt fix what true and
+    false mean. From there, expectation-maximisation finds how often each
+    labeler says yes, no or nothing for either, and so how likely the other
+    patterns are. A logistic classifier over votes and shape is trained on
+    these probabilities and judges all patterns that are in doubt.
+    """
+    kinds, likely = np.array([kind for kind, _ in patterns]), np.zeros(len(patterns))
+    for kind in np.unique(kinds):
+        own = np.flatnonzero(kinds == kind)
+        likely[own] = _estimate_kind([patterns[k][1] for k in own], counts[own], passes)
+    return likely
 
 
 def find_personal_data(documents: DataFrame, keep_text: bool = True) -> DataFrame:
@@ -154,12 +193,12 @@ def find_personal_data(documents: DataFrame, keep_text: bool = True) -> DataFram
     Positions count code points, the end is exclusive, and kinds are numbered
     as in KINDS. Spans of the first four kinds follow from their format alone.
     Other candidates count if the classifier gives them at least one half; it
-    is trained on the number of candidates per pattern of votes, over all
+    is trained on the number of candidates per pattern of marks, over all
     documents. A null or empty text has no spans. A column named spans is replaced.
     """
     documents = documents.drop("spans")
     carried = [c for c in documents.columns if keep_text or c != "text"]
-    schema = StructType([documents.schema[c] for c in carried] + StructType.fromDDL("spans array<struct<start: long, kind: int, end: long, votes: string>>").fields)
+    schema = StructType([documents.schema[c] for c in carried] + StructType.fromDDL("spans array<struct<start: long, kind: int, end: long, marks: string>>").fields)
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = to_arrow_schema(schema)
@@ -169,14 +208,13 @@ def find_personal_data(documents: DataFrame, keep_text: bool = True) -> DataFram
             yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
     found = stored(map_texts(documents, find, schema), "personal-data")
-    voted = found.select(F.explode("spans").alias("s")).where("s.votes is not null")
-    patterns = voted.groupBy("s.kind", "s.votes").count().orderBy("kind", "votes").collect()
+    voted = found.select(F.explode("spans").alias("s")).where("s.marks is not null")
+    patterns = voted.groupBy("s.kind", "s.marks").count().orderBy("kind", "marks").collect()
     accepted = []
     if patterns:
-        likely = estimate([(r.kind, r.votes) for r in patterns], np.array([r["count"] for r in patterns], float))
-        accepted = [f"{r.kind}{r.votes}" for r, p in zip(patterns, likely, strict=True) if p >= 0.5]
-    accepted = F.array(*map(F.lit, accepted)).cast("array<string>")
-    sure = F.filter("spans", lambda s: s.votes.isNull() | F.array_contains(accepted, F.concat(s.kind.cast("string"), s.votes)))
+        likely = estimate([(r.kind, r.marks) for r in patterns], np.array([r["count"] for r in patterns], float))
+        accepted = [f"{r.kind}{r.marks}" for r, p in zip(patterns, likely, strict=True) if p >= 0.5]
+    sure = F.filter("spans", lambda s: s.marks.isNull() | F.concat(s.kind.cast("string"), s.marks).isin(accepted))
     return found.withColumn("spans", F.transform(sure, lambda s: F.struct(s.start.alias("start"), s.kind.alias("kind"), s.end.alias("end"))))
 
 

@@ -185,6 +185,34 @@ def test_personal_data(spark):
     assert masked == {1: "Mail <email> or <phone>, card <card>, host 10.0.0.256 and <ip>", 2: None, 3: ""}
 
 
+def test_whole_secrets_are_candidates():
+    """Short passwords, bearer tokens, tokens of several parts and tokens with a card number inside; all made up."""
+    texts = {
+        "password: hunter2secret now": "hunter2secret",
+        "Authorization: Bearer abcDEF123456.ghiJKL789.mno_PQR-1.": "abcDEF123456.ghiJKL789.mno_PQR-1",
+        "token = ab4111111111111111cdef": "ab4111111111111111cdef",
+        "see https://example.org/a1b2c3d4e5f6g7h8": None,
+        "colour: lightblue1": None,
+    }
+    for text, secret in texts.items():
+        assert [text[s.start : s.end] for s in candidate_spans(text) if s.marks] == [secret] * (secret is not None), text
+
+
+@pytest.mark.parametrize("secrets, names, places", [(30, 30, 30), (2, 400, 40), (100, 3, 300), (1, 5, 5)])
+def test_votes_decide_at_any_mix_of_kinds(spark, secrets, names, places):
+    """Made-up lines whose right answer is known: secrets and names to mask, capitalised places and versions to keep."""
+    rng = random.Random(9)
+    code = lambda: "a1" + "".join(rng.choices("abcdef0123456789", k=38))
+    lines = [(f"the api_key = {code()} is set", "secret") for _ in range(secrets)] + [("my password: hunter2secret", "secret")]
+    lines += [(rng.choice(["a letter from {} came", "we met {} there", "signed {}"]).format(rng.choice(["Maria Lopez", "Hans Weber", "Emma Stone"])), "name") for _ in range(names)]
+    lines += [(rng.choice(["it rained in {} again", "{} is large", "roads of {}"]).format(rng.choice(["New Haven", "Lake Placid", "Grand Rapids"])), "") for _ in range(places)]
+    lines += [("colour: light-blue-and-dark-green", "")] * places
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(lines)], "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in mask(find_personal_data(rows)).collect()}
+    wrong = {(text, masked[k]) for k, (text, kind) in enumerate(lines) if (f"<{kind}>" in masked[k]) != bool(kind) or not kind and masked[k] != text}
+    assert not wrong
+
+
 def test_license_places_and_notices(spark):
     texts = ["x the MIT-License mit license", "General public\nlicense", None, "", "Licensed under CC BY-NC 4.0.", "license mit"]
     found = {r.doc_id: r for r in scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
