@@ -35,13 +35,26 @@ QUOTING = "called calls quote quoted quotes said say saying says term word wrote
 ADDRESSING = "you your youre are dich dir du eres es ihr tu usted vous".split()
 QUOTE_MARKS = np.zeros(256, bool)
 QUOTE_MARKS[[0x22, 0x27, 0x60]] = True
+#: Bytes of a UTF-8 letter by its first one.
+LETTER_BYTES = np.repeat(np.array([1, 2, 3, 4], np.int64), [0xC0, 0x20, 0x10, 0x10])
 FEATURES = ["meant", "misspelled", "quoted", "addressed", "density"]
 
 
+def letters_at(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of the UTF-8 letters that start at the given bytes, and where the next ones start."""
+    first = data[at].astype(np.int64)
+    size = LETTER_BYTES[first]
+    code = np.where(size > 1, first & (0x7F >> size), first)
+    for k in range(1, int(size.max(initial=1))):
+        longer = np.flatnonzero(size > k)
+        code[longer] = code[longer] << 6 | data[np.minimum(at[longer] + k, len(data) - 1)] & 0x3F
+    return code, at + size
+
+
 class SpellingAutomaton:
     """Recognises every word within one edit of a lexicon's, all words of a text at a time.
 
-    The lexicon is a trie of bytes. A state of the automaton is the set of trie
+    The lexicon is a trie of letters. A state of the automaton is the set of trie
     nodes that a word's beginning can stand for with no edit or with one
     (Levenshtein's insertions, deletions and replacements), so a word is read
     once, letter by letter, whatever the lexicon's size; most words reach the
@@ -54,19 +67,18 @@ class SpellingAutomaton:
         words = {**dict.fromkeys(stems, stem_end), **dict.fromkeys(lexicon, exact_end)}
         for word, ends in words.items():
             node = 0
-            for byte in word.encode():
-                if byte not in children[node]:
-                    children[node][byte] = len(children)
+            for letter in word:
+                if letter not in children[node]:
+                    children[node][letter] = len(children)
                     children.append({})
-                node = children[node][byte]
+                node = children[node][letter]
             ends.add(node)
             if ends is exact_end and len(word) >= MISSPELLED_FROM:
                 near_end.add(node)
         letters = sorted({b for c in children for b in c})
-        self.column = np.zeros(256, np.int64)
-        self.column[letters] = np.arange(1, len(letters) + 1)
-        for b in range(0x41, 0x5B):
-            self.column[b] = self.column[b + 32]
+        columns = {ord(c.upper()): k for k, c in enumerate(letters, 1) if len(c.upper()) == 1} | {ord(c): k for k, c in enumerate(letters, 1)}
+        self.codes = np.array([-1, *sorted(columns)])  # any other letter is in column 0
+        self.column = np.array([0, *(columns[c] for c in sorted(columns))])
 
         any_ending = frozenset({(-1, 0)})
 
@@ -105,9 +117,10 @@ class SpellingAutomaton:
         found = np.zeros(len(start), np.int8)
         word, at, state = np.arange(len(start)), start, np.ones(len(start), np.int32)
         while len(word):
-            state = self.next[state, self.column[data[at]]]
-            at = at + 1
-            done = at == end[word]
+            code, at = letters_at(data, at)
+            place = np.searchsorted(self.codes, code, "right") - 1
+            state = self.next[state, np.where(self.codes[place] == code, self.column[place], 0)]
+            done = at >= end[word]
             found[word[done]] = self.match[state[done]]
             on = ~done & (state > 0)
             word, at, state = word[on], at[on], state[on]

@@ -237,3 +237,16 @@ def test_spelling_automaton_accepts_one_edit():
     data = np.frombuffer(" ".join(spelled).encode(), np.uint8)
     found = split_words(pa.array([" ".join(spelled)]))
     assert automaton.read(data, found.start, found.end).tolist() == [1, 2, 2, 2, 1, 0, 1, 0, 1, 0]
+
+
+def test_spelling_automaton_counts_letters():
+    """Random spellings over letters of one to four bytes, against all edits of the lexicon's words."""
+    letters, rng = "aeéßж語😀", random.Random(5)
+    lexicon = ["estúpido", "idiot", *("".join(rng.choices(letters, k=6)) for _ in range(5))]
+    near = {w[:k] + c + w[k + cut :] for w in lexicon for k in range(len(w) + 1) for cut in (0, 1) for c in ["", *letters, "ó", "u", "x"]}
+    spelled = ["estupido", "ESTÚPIDO", "idiót", "idióts"] + rng.sample(sorted(near), 300)
+    spelled += ["".join(rng.choice([c, c, c, rng.choice(letters)]) for c in rng.choice(lexicon)) for _ in range(300)]
+    text = " ".join(spelled)
+    found = split_words(pa.array([text]))
+    got = SpellingAutomaton(lexicon).read(np.frombuffer(text.encode(), np.uint8), found.start, found.end)
+    assert got.tolist() == [1 if w.lower() in lexicon else 2 if w in near else 0 for w in spelled]
