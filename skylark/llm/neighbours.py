@@ -16,8 +16,10 @@ from skylark.llm.storage import stored
 from skylark.sources.tables import read_table
 
 NEAREST = 20
-#: Distinct vectors per graph. A larger shard takes longer to build and less to search.
+#: Distinct vectors per graph, at least. A larger shard takes longer to build and less to search.
 SHARD_VECTORS = 16_384
+#: Every query visits every shard, so beyond this number of shards they grow instead, up to so many times the least size.
+SHARDS, GROWTH = 64, 8
 QUERY_BATCH = 2_048
 
 
@@ -28,6 +30,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.select("vec_id", numbers.alias("embedding")).where("vec_id is not null and embedding is not null").where(finite & F.exists("embedding", lambda x: x != 0))
 
 
+def shard_count(vectors: int, shard_vectors: int) -> int:
+    """Number of shards: as many as the least size gives, but over SHARDS only if shards would outgrow a task's memory."""
+    return max(1, min(SHARDS, -(-vectors // shard_vectors)), -(-vectors // (GROWTH * shard_vectors)))
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """For every row of `queries` find about the k rows of `vectors` with the largest inner product.
 
@@ -38,18 +45,18 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEAREST,
     nor do vectors of another length than the query's.
 
     Equal vectors are indexed once, with the k + 1 smallest ids that hold them;
-    no more of them can be in any answer. Every task streams one shard: first
+    no more of them can be in any answer. Every task has one shard: it streams first
     its vectors, from which it builds a graph, then all distinct queries.
     """
     by_vector = Window.partitionBy("embedding").orderBy("vec_id")
     smallest = _usable(vectors).distinct().withColumn("place", F.row_number().over(by_vector)).where(F.col("place") <= k + 1)
     distinct = stored(smallest.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids")), "distinct-vectors")
     asked = stored(_usable(queries).distinct().withColumn("vector", F.xxhash64("embedding")), "queries")
-    shards = max(1, -(-distinct.count() // shard_vectors))
+    shards = shard_count(distinct.count(), shard_vectors)
 
     own = distinct.select(F.pmod(F.xxhash64("embedding"), F.lit(shards)).cast("int").alias("shard"), F.lit(None).cast("long").alias("vector"), "embedding", "ids")
     sought = asked.select("vector", "embedding").distinct().select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vector", "embedding", F.lit(None).cast("array<long>").alias("ids"))
-    streams = own.unionByName(sought).repartition(shards, "shard").sortWithinPartitions("shard", F.col("vector").asc_nulls_first(), "ids")
+    streams = own.unionByName(sought).repartitionById(shards, "shard").sortWithinPartitions("shard", F.col("vector").asc_nulls_first(), "ids")
     found = StructType.fromDDL("vector long, vec_id long, score double")
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import random
 import numpy as np
 
 from skylark.llm.language import document_evidence, identify_languages
-from skylark.llm.neighbours import nearest_neighbours
+from skylark.llm.neighbours import nearest_neighbours, shard_count
 from skylark.llm.toxicity import document_toxicity
 from skylark.llm.url_filter import judge_urls
 
@@ -53,6 +53,10 @@ def test_neighbours_recall(spark):
     assert hits >= 0.9 * 20 * 75
 
 
+def test_shards_grow_before_their_number():
+    assert [shard_count(n, 100) for n in (0, 1, 101, 6_400, 51_200, 51_201)] == [1, 1, 2, 64, 64, 65]
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("example.org", "/a", "allow"), ("org", "/", "block"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://www.Example.org/ab?x", "http://notexample.org/ab", "http://b.com/", "http://win.casino-x.com", None, "no address", None]
