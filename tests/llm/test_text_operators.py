@@ -164,6 +164,19 @@ def test_passage_of_frequent_lines(spark):
     assert sorted((r.doc_id, r.start, r.end, r.other_id) for r in found if r.doc_id in (100, 200)) == [(100, 40, 106, 200), (200, 40, 106, 100)]
 
 
+def test_passages_with_every_eighth_word_replaced(spark):
+    """Nine tenths of such passages of 100 words are found, in both documents, and nothing else."""
+    rng = random.Random(8)
+    many = [f"v{k}" for k in range(50_000)]
+    rows = []
+    for k in range(60):
+        passage = rng.choices(many, k=100)
+        changed = [f"new{k}x{i}" if i % 8 == 7 else w for i, w in enumerate(passage)]
+        rows += [(k, rng.choices(many, k=50) + passage + rng.choices(many, k=50)), (1000 + k, rng.choices(many, k=80) + changed), (2000 + k, rng.choices(many, k=150))]
+    found = repeated_passages(spark.createDataFrame([(k, " ".join(t)) for k, t in rows], "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in found}) >= 108 and all(r.other_id % 1000 == r.doc_id % 1000 for r in found)
+
+
 def test_passage_twice_in_one_document(spark):
     many = random.Random(7).sample([f"v{k}" for k in range(5000)], 400)
     passage = many[:60]
