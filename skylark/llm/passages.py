@@ -19,10 +19,14 @@ from skylark.sources.tables import read_table
 
 #: Words of a seed, and the seeds of which one is kept, chosen by its hash alone.
 SEED, KEEP = 5, 5
+#: Most words that recur over and over in junk, and the words from one kept seed to the next there.
+PERIOD, STRIDE = 8, 32
 #: Score that a word of gap on either side of a chain costs; a kept seed brings SEED.
 GAP_COST = 0.1
 #: A chain ends at a gap of more words.
 MAX_GAP = 40
+#: Share of a text's expected seeds that a chain has if its texts are surely alike.
+DENSE = 0.7
 #: Words beyond a chain's ends that the alignment may add.
 FLANK = 64
 #: Equal words that must follow a replaced one for a passage to run on.
@@ -33,6 +37,22 @@ MIN_WORDS, MIN_PART, SIMILARITY = 50, 25, 0.8
 HOT_SHARE, HOT_HOLDERS, HOT_PARTS = 0.01, 100, 64
 
 
+def _kept(seeds: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Which seeds to keep, given each one's place in its text.
+
+    Where a few words recur over and over there may be no seed to keep, or one
+    at every place; there each STRIDE-th is kept, from the first repeat on.
+    """
+    recurs = np.zeros(len(seeds), bool)
+    for period in range(1, PERIOD + 1):
+        recurs[period:] |= (seeds[period:] == seeds[:-period]) & (at[period:] >= period)
+    opens = recurs.copy()
+    opens[1:] &= ~recurs[:-1] | (at[1:] == 0)
+    place = np.arange(len(seeds))
+    since = place - np.maximum.accumulate(np.where(opens, place, 0))
+    return np.where(recurs, since % STRIDE == 0, seeds % np.uint64(KEEP) == 0)
+
+
 def _seeds(documents: DataFrame) -> DataFrame:
     """Every kept seed with its document and first word."""
     schema = StructType.fromDDL("seed long, doc_id long, at int")
@@ -45,11 +65,10 @@ def _seeds(documents: DataFrame) -> DataFrame:
             for k in range(SEED):
                 runs = runs * np.uint64(0x9E3779B97F4A7C15) + words.hash[k : k + n]
             runs = mix(runs)
-            kept = np.flatnonzero(runs % np.uint64(KEEP) == 0)
-            owner = np.searchsorted(words.first, kept, "right") - 1
-            inside = kept + SEED <= words.first[owner + 1]
-            kept, owner = kept[inside], owner[inside]
-            columns = [runs[kept].view(np.int64), batch["doc_id"].to_numpy()[owner], (kept - words.first[owner]).astype(np.int32)]
+            owner = np.repeat(np.arange(len(batch)), np.diff(words.first))[:n]
+            at = np.arange(n) - words.first[owner]
+            kept = np.flatnonzero(_kept(runs, at) & (at + SEED <= np.diff(words.first)[owner]))
+            columns = [runs[kept].view(np.int64), batch["doc_id"].to_numpy()[owner[kept]], at[kept].astype(np.int32)]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=to_arrow_schema(schema))
 
     return map_texts(documents, build, schema)
@@ -181,6 +200,20 @@ def chain(a: np.ndarray, a_last: np.ndarray, b: np.ndarray, b_last: np.ndarray,
     return chains
 
 
+def _uncovered(doc: np.ndarray, start: np.ndarray, end: np.ndarray, other: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Chains that tell more than a dense chain of the same document over the same words or more.
+
+    The holders of a passage that many near copies share would else be aligned
+    with a partner for every replaced word. The other document has chains of
+    its own for these words.
+    """
+    order = np.lexsort((other, -end, start, doc))
+    base = np.cumsum(np.concatenate([[0], np.diff(doc[order]) != 0])[: len(doc)]) * (1 << 32)
+    dense = weight[order] >= DENSE * (end - start)[order]
+    reached = np.maximum.accumulate(np.where(dense, base + end[order], base))
+    return order[np.concatenate([[0], reached[:-1]])[: len(doc)] < (base + end[order])]
+
+
 def _chains(matches: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     """Chain each document's matches with each other document.
 
@@ -198,16 +231,19 @@ def _chains(matches: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     opens[1:] |= (np.diff(at - other_at) != 0) | (np.diff(at) > MAX_GAP + SEED)
     first = np.flatnonzero(opens)
     last = np.append(first[1:], len(doc))[: len(first)] - 1
-    weight = SEED * np.add.reduceat(np.concatenate([[True], np.diff(at) != 0])[: len(doc)] | opens, first, dtype=np.int64) if len(first) else first
+    weight = first
+    if len(first):
+        weight = SEED * np.add.reduceat(opens | np.concatenate([[True], np.diff(at) != 0]), first, dtype=np.int64)
     bounds = np.append(np.flatnonzero(pair[first]), len(first))
     alone = np.flatnonzero(np.diff(bounds) == 1)
-    begin, end = [first[bounds[alone]]], [last[bounds[alone]]]
-    joined: list[tuple[int, int]] = []
+    joined: list[tuple[int, int, int]] = []
     for k in np.flatnonzero(np.diff(bounds) > 1).tolist():
-        f, t = first[bounds[k] : bounds[k + 1]], last[bounds[k] : bounds[k + 1]]
-        joined += [(f[links[0]], t[links[-1]]) for links in chain(at[f], at[t], other_at[f], other_at[t], weight[bounds[k] : bounds[k + 1]])]
-    more = np.array(joined, np.int64).reshape(-1, 2)
-    begin, end = np.concatenate([*begin, more[:, 0]]), np.concatenate([*end, more[:, 1]])
+        f, t, w = (x[bounds[k] : bounds[k + 1]] for x in (first, last, weight))
+        joined += [(f[links[0]], t[links[-1]], w[links].sum()) for links in chain(at[f], at[t], other_at[f], other_at[t], w)]
+    single = bounds[alone]
+    begin, end, weight = np.concatenate([np.column_stack([first[single], last[single], weight[single]]), np.array(joined, np.int64).reshape(-1, 3)]).T
+    kept = _uncovered(doc[begin], at[begin], at[end] + SEED, other[begin], weight)
+    begin, end = begin[kept], end[kept]
     return {"doc_id": doc[begin], "other_id": other[begin], "start": at[begin], "end": at[end] + SEED, "other_start": other_at[begin], "other_end": other_at[end] + SEED}
 
 
@@ -235,17 +271,31 @@ def _reach(a: np.ndarray, b: np.ndarray) -> int:
         at += 1
 
 
-def align(a: np.ndarray, b: np.ndarray, a_from: int, a_to: int, b_from: int, b_to: int) -> tuple[int, int, int, int, float]:
-    """Extend a chain's ends over equal words, and measure the share of equal words between them."""
-    back, on = _reach(a[:a_from][::-1], b[:b_from][::-1]), _reach(a[a_to:], b[b_to:])
-    a_from, b_from, a_to, b_to = a_from - back, b_from - back, a_to + on, b_to + on
-    one, other = a[a_from:a_to], b[b_from:b_to]
-    if len(one) < MIN_PART:
-        return a_from, a_to, b_from, b_to, 0.0
+def _alike(one: np.ndarray, other: np.ndarray) -> float:
+    """Share of equal words, in order, of the longer text."""
     same = int(np.count_nonzero(one == other)) if len(one) == len(other) else 0
-    if same < SIMILARITY * len(one):
+    if same < SIMILARITY * max(len(one), len(other)):
         same = common_words(one.tolist(), other.tolist())
-    return a_from, a_to, b_from, b_to, same / max(len(one), len(other))
+    return same / max(len(one), len(other))
+
+
+def align(a: np.ndarray, b: np.ndarray, a_from: int, a_to: int, b_from: int, b_to: int) -> list[tuple[int, int, int, int, float]]:
+    """Parts of two texts that are alike around a chain, with their share of equal words.
+
+    The chain's ends are extended over equal words. If the words between are
+    too different, what runs alike from either end is left.
+    """
+    back, on = _reach(a[:a_from][::-1], b[:b_from][::-1]), _reach(a[a_to:], b[b_to:])
+    a_from, b_from, a_to, b_to = a_from - back, b_from - back, a_to + on, b_to + on
+    if min(a_to - a_from, b_to - b_from) < MIN_PART:
+        return []
+    same = _alike(a[a_from:a_to], b[b_from:b_to])
+    if same >= SIMILARITY:
+        return [(a_from, a_to, b_from, b_to, same)]
+    on, back = _reach(a[a_from:a_to], b[b_from:b_to]), _reach(a[a_from:a_to][::-1], b[b_from:b_to][::-1])
+    ends = [(a_from, a_from + on, b_from, b_from + on), (a_to - back, a_to, b_to - back, b_to)]
+    found = [(*e, _alike(a[e[0] : e[1]], b[e[2] : e[3]])) for e in ends if e[1] - e[0] >= MIN_PART]
+    return [f for f in found if f[4] >= SIMILARITY]
 
 
 def _merged(parts: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
@@ -308,8 +358,7 @@ def repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -> DataF
             for doc, other, start, end, other_start, other_end, own, others in zip(*(batch[c].to_pylist() for c in ("doc_id", "other_id", "start", "end", "other_start", "other_end", "own", "others")), strict=True):
                 a, b = np.frombuffer(own, np.uint16), np.frombuffer(others, np.uint16)
                 low, other_low = max(start - FLANK, 0), max(other_start - FLANK, 0)
-                a_from, a_to, b_from, b_to, same = align(a, b, start - low, min(end - low, len(a)), other_start - other_low, min(other_end - other_low, len(b)))
-                if same >= SIMILARITY and a_to - a_from >= MIN_PART:
+                for a_from, a_to, b_from, b_to, same in align(a, b, start - low, min(end - low, len(a)), other_start - other_low, min(other_end - other_low, len(b))):
                     rows.append((doc, low + a_from, low + a_to, other, same))
                     rows.append((other, other_low + b_from, other_low + b_to, doc, same))
             columns = zip(*rows, strict=True) if rows else [()] * len(parts)
