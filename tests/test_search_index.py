@@ -9,6 +9,7 @@ from helpers import duck_rows, same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from skylark.operators import reports
+from skylark.operators import search as operators_search
 from skylark.plans import search
 from skylark.sources.tables import read_table
 from skylark.streaming import search_index
@@ -61,3 +62,14 @@ def test_emoji_moods_count_a_post_once(spark):
     rows = [("pos", ["😀", "😀"]), ("neu", ["😀"]), ("neg", ["😢"]), ("pos", [])]
     moods = reports.emoji_moods(spark.createDataFrame(rows, "text_sentiment string, emojis array<string>"))
     assert sorted(map(tuple, moods.collect())) == [("😀", 2, 1, 0, 1, 0.5, "pos"), ("😢", 1, 0, 1, 0, -1.0, "neg")]
+
+
+def test_request_counts_do_not_shuffle_posts_and_hold_for_any_number_of_terms(spark, monkeypatch):
+    posts = spark.createDataFrame([(1, True, ["a", "b", "a"]), (2, False, ["b", "c"]), (3, True, ["d"]), (4, False, [])], "post_id long, has_emoji boolean, tokens array<string>")
+    requests = spark.createDataFrame([(1, "a"), (2, "C, a b"), (3, "d c"), (4, "x"), (5, "")], "query_id long, query_text string")
+    found = operators_search.request_post_counts(posts, requests)
+    assert "hashpartitioning(post_id" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = [(1, 1, False, 1), (2, 2, False, 1), (3, 2, False, 1), (4, 0, False, 0), (5, 0, False, 0)]
+    assert sorted(map(tuple, found.collect())) == expected
+    monkeypatch.setattr(operators_search, "MAX_LEXICON_ENTRIES", 2)
+    assert sorted(map(tuple, operators_search.request_post_counts(posts, requests).collect())) == expected
