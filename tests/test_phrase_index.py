@@ -8,7 +8,7 @@ import pytest
 from conftest import duck
 from helpers import duck_rows, same_rows, spark_rows
 
-from skylark.operators.phrase_index import request_panels, write_word_places
+from skylark.operators.phrase_index import phrase_posts, request_panels, write_word_places
 from skylark.plans import search
 
 
@@ -44,3 +44,14 @@ def test_hand_worked_phrases(spark, tmp_path):
     found = {r.query_id: tuple(r)[1:] for r in request_panels(index, requests).collect()}
     three = (3, 1, 1, 1, 2)
     assert found == {0: three, 1: three, 2: (1, 0, 1, 0, 1), 3: (2, 0, 1, 1, 1), 4: (0,) * 5, 5: (0,) * 5, 6: (0,) * 5}
+
+
+def test_frequent_words_of_a_phrase_are_not_shuffled(spark, tmp_path):
+    noon = dt.datetime(2026, 5, 5, 12)
+    posts = [(k, noon, text, "neu", None) for k, text in enumerate(["a b c", "b a c", "a b a b c", "c c"])]
+    index = write_word_places(spark.createDataFrame(posts, "post_id long, created_at timestamp, text string, text_sentiment string, location string"), str(tmp_path / "index"))
+    phrases = spark.createDataFrame([(p.split(), 0, 2**62) for p in ("a b", "a b c", "c", "c a")], "phrase array<string>, low long, high long")
+    found = phrase_posts(index, phrases)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "hashpartitioning(term" not in plan
+    assert sorted((" ".join(r.phrase), r.post_id) for r in found.collect()) == [("a b", 0), ("a b", 2), ("a b c", 0), ("a b c", 2), ("c", 0), ("c", 1), ("c", 2), ("c", 3)]
