@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import comb
 
 import numpy as np
@@ -32,6 +32,8 @@ MAX_SMALL = 29
 ROWS_PER_LISTED_SHINGLE = 4
 #: A quarter of all shingle hashes are less.
 QUARTER = -(2**62)
+#: Says which shingles to keep, given the hashes and where each set begins.
+Choice = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
@@ -58,25 +60,57 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.n
     return hashes[new], np.concatenate([[0], np.cumsum(new)])[first]
 
 
-def _with_sets(documents: DataFrame, size: int, whole: bool) -> DataFrame:
-    """One row per document: doc_id, n_shingles, its shingles and `set`, a key that equal sets share (null: empty).
+def _few(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """All shingles of sets of at most MAX_SMALL, none of larger ones."""
+    sizes = np.diff(first)
+    return np.repeat(sizes <= MAX_SMALL, sizes)
 
-    Unless `whole`, sets of more than MAX_SMALL shingles have a quarter of them, chosen by hash.
+
+def _quarter(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return hashes < QUARTER
+
+
+def _all(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+    return np.ones(len(hashes), bool)
+
+
+def _half(percent: int) -> Choice:
+    """The half of all shingles whose hash is negative; all shingles of a set that may lack every one of these."""
+
+    def choose(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
+        sizes = np.diff(first)
+        negative = np.diff(np.concatenate([[0], np.cumsum(hashes < 0)])[first])
+        return (hashes < 0) | np.repeat(negative <= _most_missing(sizes, percent), sizes)
+
+    return choose
+
+
+def _with_sets(documents: DataFrame, size: int, choose: Choice, once: bool = False) -> DataFrame:
+    """One row per document: doc_id, n_shingles, `set`, a key that equal sets share (null: empty), and the chosen shingles.
+
+    With `once`, a task leaves out empty sets and those it has returned before.
     """
     schema = StructType.fromDDL("doc_id long, n_shingles long, set long, shingles array<long>")
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {None}
         for batch in blocks(batches):
             hashes, first = shingle_sets(batch["text"], size)
             sizes = np.diff(first)
             keys = np.zeros(len(batch), np.int64)
             if len(hashes):
                 keys[sizes > 0] = np.bitwise_xor.reduceat(hashes, first[:-1][sizes > 0])
-            if not whole:
-                kept = (hashes < QUARTER) | np.repeat(sizes <= MAX_SMALL, sizes)
-                hashes, first = hashes[kept], np.concatenate([[0], np.cumsum(kept)])[first]
+            kept = choose(hashes, first)
+            hashes, first = hashes[kept], np.concatenate([[0], np.cumsum(kept)])[first]
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(hashes))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(keys, mask=sizes == 0), lists], schema=to_arrow_schema(schema))
+            rows = pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes), pa.array(keys, mask=sizes == 0), lists], schema=to_arrow_schema(schema))
+            if once:
+                new = []
+                for key in rows["set"].to_pylist():
+                    new.append(key not in seen)
+                    seen.add(key)
+                rows = rows.filter(pa.array(new, pa.bool_()))
+            yield rows
 
     return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), build, schema)
 
@@ -92,7 +126,7 @@ def _small_limit(sets: DataFrame, percent: int) -> int:
     return min((n for n in range(MAX_SMALL + 1) if _most_missing(n, percent) <= 2), key=rows)
 
 
-def _most_missing(n: int, percent: int) -> int:
+def _most_missing(n: int | np.ndarray, percent: int) -> int | np.ndarray:
     """How many shingles of a set of n a linked set may lack."""
     return n * (100 - percent) // 100
 
@@ -122,52 +156,61 @@ def _links_by_subsets(sets: DataFrame, limit: int, percent: int) -> DataFrame:
 
 
 def _candidates(documents: DataFrame, sets: DataFrame, percent: int, size: int) -> DataFrame:
-    """Distinct sets that can have a link, with all their shingles: few enough of these occur in no other set.
+    """Distinct sets that can have a link, since few enough of their shingles occur in no other set.
 
     A quarter of all shingles, chosen by hash, is enough to rule a set out: a
     linked set may lack only 100 - `percent` per cent of its shingles in all, so it
-    cannot lack more than that in the quarter. The others are read again from
-    the text, of one document per set that is left.
+    cannot lack more than that in the quarter. Returns set, n_shingles and
+    holder, the id of a document that has the set.
     """
-    quarter = F.filter("shingles", lambda e: e < QUARTER)
-    owners = sets.select("set", F.explode(quarter).alias("shingle")).groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
+    quarter = _with_sets(documents, size, _quarter, once=True).select("set", F.explode("shingles").alias("shingle"))
+    owners = quarter.groupBy("shingle").agg(F.min("set").alias("set"), F.max("set").alias("other"))
     alone = owners.where("set = other").groupBy("set").agg(F.count("*").alias("alone"))
     keys = sets.groupBy("set").agg(F.min("doc_id").alias("holder"), F.first("n_shingles").alias("n_shingles")).join(alone, "set", "left")
-    keys = keys.where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)).select("set", "holder")
-    keys = broadcast_if_small(stored(keys, "candidate-keys"))
+    return keys.where(F.coalesce("alone", F.lit(0)) * 100 <= F.col("n_shingles") * (100 - percent)).select("set", "n_shingles", "holder")
+
+
+def _read_again(documents: DataFrame, candidates: DataFrame, size: int, choose: Choice) -> DataFrame:
+    """The chosen shingles of `candidates`, from the text of each one's holder: shingles take more room than texts.
+
+    Rows that repeat an id and a text can return a set more than once, but only once per task.
+    """
+    keys = broadcast_if_small(candidates.select("set", "holder"))
     texts = documents.select("doc_id", "text").join(keys.select("holder").distinct(), F.expr("cast(doc_id as long) <=> holder"), "left_semi")
-    found = _with_sets(texts, size, whole=True).join(keys.select("set"), "set", "left_semi")
-    return found.groupBy("set").agg(F.first("n_shingles").alias("n_shingles"), F.first("shingles").alias("shingles"))
+    return _with_sets(texts, size, choose, once=True).join(keys.select("set"), "set", "left_semi").select("set", "n_shingles", "shingles")
 
 
-def _shared_shingles(sets: DataFrame) -> DataFrame:
-    """The shingles that several of `sets` hold, one row per holder: set, n_shingles, shingle and frequency.
+def _shared_shingles(documents: DataFrame, candidates: DataFrame, percent: int, size: int) -> DataFrame:
+    """The shingles, of half of all, that several candidates hold, one row per holder: set, spare, shingle and frequency.
 
+    `spare` is how many shingles a linked set may lack, less those looked at.
     Most shingles have one holder and end here, after one shuffle. Crowded ones
     are read off a sample. Their holders are dealt over many tasks instead of
     being counted: they come after all others, in the same order for every set.
+    So do shingles of the other half, which only a few small sets need.
     """
-    sample = sets.where(F.pmod(F.xxhash64("set"), F.lit(SAMPLE)) == 0).select(F.explode("shingles").alias("shingle"))
-    crowded = sample.groupBy("shingle").count().where(F.col("count") >= CROWD).select("shingle", F.lit(True).alias("crowded"))
-    crowded = broadcast_if_small(stored(crowded, "crowded-shingles"))
-    postings = sets.select("set", "n_shingles", F.explode("shingles").alias("shingle")).join(crowded, "shingle", "left")
-    task = F.when(F.col("crowded"), F.pmod(F.xxhash64("set"), F.lit(PARTS))).otherwise(0)
+    sample = _read_again(documents, candidates.where(F.pmod(F.xxhash64("set"), F.lit(SAMPLE)) == 0), size, _half(percent))
+    crowded = sample.select("set", F.explode("shingles").alias("shingle")).distinct().groupBy("shingle").count()
+    crowded = broadcast_if_small(stored(crowded.where(F.col("count") >= CROWD).select("shingle", F.lit(True).alias("crowded")), "crowded-shingles"))
+    spare = F.floor(F.col("n_shingles") * (100 - percent) / 100) - F.size("shingles")
+    postings = _read_again(documents, candidates, size, _half(percent)).select("set", spare.alias("spare"), F.explode("shingles").alias("shingle"))
+    last = F.col("crowded") | (F.col("shingle") >= 0)
+    task = F.when(last, F.pmod(F.xxhash64("set"), F.lit(PARTS))).otherwise(0)
     count = F.count("*").over(Window.partitionBy("shingle", "task"))
-    counted = postings.withColumn("task", task).withColumn("frequency", F.when(F.col("crowded"), LAST).otherwise(count))
-    return counted.where("frequency > 1").select("set", "n_shingles", "shingle", "frequency")
+    counted = postings.join(crowded, "shingle", "left").withColumn("task", task).withColumn("frequency", F.when(last, LAST).otherwise(count))
+    return counted.where("frequency > 1").select("set", "spare", "shingle", "frequency")
 
 
-def _families(candidates: DataFrame, percent: int) -> DataFrame:
+def _families(shared: DataFrame) -> DataFrame:
     """Groups of sets outside which no set has a link, as (set, family).
 
-    Linked sets share one of their rarest shingles, namely one of the first
-    100 - `percent` per cent and one more in order of frequency. Those that no other set
-    holds come first and only shorten what is left to look at. Each other
-    such shingle's list of sets joins them into one family.
+    Whatever the order of shingles, linked sets share one of the first that
+    each has: as many as it may lack, and one more. In order of frequency,
+    those that no other set holds come first and only shorten what is left to
+    look at. Each other such shingle's list of sets joins them into one family.
     """
-    ordered = _shared_shingles(candidates).groupBy("set", "n_shingles").agg(F.array_sort(F.collect_list(F.struct("frequency", "shingle"))).alias("rarest"))
-    first = (F.col("n_shingles") * (100 - percent) / 100).cast("int") + 1
-    first = first - (F.col("n_shingles").cast("int") - F.size("rarest"))
+    ordered = shared.groupBy("set", "spare").agg(F.array_sort(F.collect_set(F.struct("frequency", "shingle"))).alias("rarest"))
+    first = F.col("spare").cast("int") + 1 + F.size("rarest")
     lists = stored(ordered.where(first > 0).select("set", F.explode(F.slice("rarest", F.lit(1), first)).alias("e")).select("set", "e.shingle"), "rare-shingles")
     hubs = lists.groupBy("shingle").agg(F.min("set").alias("hub"))
     return connected_components(lists.join(hubs, "shingle").select(F.col("set").alias("a"), F.col("hub").alias("b"))).withColumnsRenamed({"node": "set", "component": "family"})
@@ -203,12 +246,13 @@ def linked_groups(shingles: np.ndarray, first: np.ndarray, percent: int = PERCEN
     return label
 
 
-def _links_by_lists(candidates: DataFrame, families: DataFrame, percent: int) -> DataFrame:
-    """Links within each family; a family too large for one task is compared block against block."""
-    members = candidates.join(families, "set")
-    blocks_of = families.join(candidates.select("set", "n_shingles"), "set").groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+def _links_by_lists(documents: DataFrame, candidates: DataFrame, percent: int, size: int) -> DataFrame:
+    """Links within each family of candidates; a family too large for one task is compared block against block."""
+    members = stored(candidates.join(_families(_shared_shingles(documents, candidates, percent, size)), "set"), "families")
+    blocks_of = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    placed = broadcast_if_small(members.select("set", "family").join(blocks_of, "family"))
     own = F.pmod(F.xxhash64("set"), "blocks")
-    dealt = members.join(blocks_of, "family").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = _read_again(documents, members, size, _all).join(placed, "set").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     dealt = dealt.select("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "set", "shingles")
 
     def compare(table: pa.Table) -> pa.Table:
@@ -236,12 +280,12 @@ def near_duplicate_groups(documents: DataFrame, percent: int = PERCENT, size: in
     over common subsets, larger ones over inverted lists of shingles. No step
     lists the pairs of a group.
     """
-    sets = stored(_with_sets(documents, size, whole=False), "shingle-sets")
+    sets = stored(_with_sets(documents, size, _few), "shingle-sets")
     filled = sets.where("set is not null")
     limit = _small_limit(filled, percent)
     large = filled.where(F.col("n_shingles") * 100 >= percent * (limit + 1))
     candidates = stored(_candidates(documents, large, percent, size), "candidates")
-    links = _links_by_lists(candidates, _families(candidates, percent), percent)
+    links = _links_by_lists(documents, candidates, percent, size)
     links = links.unionByName(_links_by_subsets(filled, limit, percent))
     groups = connected_components(links).withColumnRenamed("node", "set")
     smallest = filled.groupBy("set").agg(F.min("doc_id").alias("doc_id")).join(groups, "set", "left").withColumn("component", F.coalesce("component", "set"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import re
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from skylark.llm.pii import candidate_spans, find_personal_data, fixed_spans, ma
 from skylark.llm.similarity import near_duplicate_groups
 from skylark.llm.toxicity import SpellingAutomaton
 from skylark.llm.words import split_words
+from skylark.session import shared_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 VOCABULARY = [f"w{k}" for k in range(300)]
@@ -91,7 +94,7 @@ def test_packing_keeps_every_token(spark):
     assert tokens[0] == tokens[1] == [0] and 50256 in tokens[2] and all(t[-1] == 0 for t in tokens.values())
 
 
-def test_near_duplicates_match_all_pairs(spark):
+def test_near_duplicates_match_all_pairs(spark, percent=90):
     rng = random.Random(5)
     texts = [None, "", "a", "A", "a b"]
     for _ in range(80):
@@ -108,13 +111,28 @@ def test_near_duplicates_match_all_pairs(spark):
     group = list(range(len(sets)))
     for a in range(len(sets)):
         for b in range(a):
-            if sets[a] and 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+            if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((group[a], group[b]))
                 group = [low if g == high else g for g in group]
-    rows = near_duplicate_groups(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA)).collect()
+    rows = near_duplicate_groups(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], SCHEMA), percent).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_loose_near_duplicates_match_all_pairs(spark):
+    test_near_duplicates_match_all_pairs(spark, 60)
+
+
+def test_near_duplicates_store_less_than_a_tenth_of_the_texts(spark):
+    rng = random.Random(7)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(5000)) for _ in range(60)]
+    rows = [(k, text) for k, text in enumerate([*texts, texts[0] + " more"])]
+    folder = Path(urlparse(shared_dir(spark)).path)
+    before = set(folder.rglob("*.parquet"))
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k % 60 for k in range(61)}
+    assert sum(p.stat().st_size for p in set(folder.rglob("*.parquet")) - before) < sum(map(len, texts)) / 10
+
+
 def test_near_duplicates_by_longer_shingles(spark):
     base = [f"u{k}" for k in range(200)]
     copy = ["changed" if k in (30, 80, 130, 180) else w for k, w in enumerate(base)]
