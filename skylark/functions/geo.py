live_home_panels: compute geohash cells by arithmetic

Symptom: live_home_panels spent a large part of its CPU time on the map's geohash cells.
Evidence: Halving the intervals ran as an interpreted array aggregate, once more for every character of the geohash; on 290,000 posts it took 3.8 s of the 12.8 s that a batch needs.
Fix: Each axis is divided into equal parts directly, and the characters are read off their numbers, which Spark compiles. Cells are the same up to the last double beside an edge.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1410 -> 775 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 116 -> 57 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7557 -> 3849 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 252 -> 117 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1302 -> 905 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 107 -> 70 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -11,6 +11,11 @@ EARTH_RADIUS_KM = 6371.0088
 
 # Standard geohash base-32 alphabet.
 GEOHASH_ALPHABET = "0123456789bcdefghjkmnpqrstuvwxyz"
+# The same, ordered by the three bits that a character takes from one axis, then by the two from the other.
+_BY_AXES = "".join(
+    GEOHASH_ALPHABET[(high & 4) << 2 | (high & 2) << 1 | high & 1 | (low & 2) << 2 | (low & 1) << 1]
+    for high in range(8) for low in range(4)
+)
 
 _NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
@@ -44,42 +49,28 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def geohash(lat: Column, lon: Column, precision: int = 2) -> Column:
-    """Base-32 geohash of a point by interval bisection, longitude bit first.
+def _part(value: Column, bound: float, bits: int) -> Column:
+    """Which of 2**bits equal parts of [-bound, bound) holds the value, counted from 0; values beyond go to the outer ones.
 
-    The bisection runs as one native array aggregate: each step halves the
-    current interval of one axis and appends 1 when the value is at or above
-    the midpoint.
+    Parts begin at exact doubles, so a sum that was rounded up into the next part is told by comparing.
     """
+    size = 2 * bound / 2**bits
+    within = F.greatest(F.lit(-bound), F.least(F.lit(bound), value))
+    part = F.floor((within + bound) / size)
+    part = F.when(within < part * size - bound, part - 1).otherwise(part)
+    return F.least(part, F.lit(2**bits - 1).cast("long"))
+
+
+def geohash(lat: Column, lon: Column, precision: int = 2) -> Column:
+    """Base-32 geohash of a point: the bits of its longitude and latitude in turn, longitude first."""
     if not 1 <= precision <= 12:
         raise ValueError("geohash precision must be between 1 and 12")
-    nbits = 5 * precision
-    init = F.struct(
-        F.lit(-90.0).alias("lat_lo"), F.lit(90.0).alias("lat_hi"),
-        F.lit(-180.0).alias("lon_lo"), F.lit(180.0).alias("lon_hi"),
-        F.lit(0).cast("long").alias("code"),
-    )
-
-    def step(acc: Column, i: Column) -> Column:
-        is_lon = (i % 2) == 0
-        lon_mid = (acc["lon_lo"] + acc["lon_hi"]) / 2
-        lat_mid = (acc["lat_lo"] + acc["lat_hi"]) / 2
-        bit = F.when(is_lon, lon >= lon_mid).otherwise(lat >= lat_mid)
-        return F.struct(
-            F.when(~is_lon & bit, lat_mid).otherwise(acc["lat_lo"]).alias("lat_lo"),
-            F.when(~is_lon & ~bit, lat_mid).otherwise(acc["lat_hi"]).alias("lat_hi"),
-            F.when(is_lon & bit, lon_mid).otherwise(acc["lon_lo"]).alias("lon_lo"),
-            F.when(is_lon & ~bit, lon_mid).otherwise(acc["lon_hi"]).alias("lon_hi"),
-            (acc["code"] * 2 + bit.cast("long")).alias("code"),
-        )
-
-    code = F.aggregate(F.sequence(F.lit(0), F.lit(nbits - 1)), init, step)["code"]
-    chars = F.transform(
-        F.sequence(F.lit(precision - 1), F.lit(0), F.lit(-1)),
-        lambda k: F.substring(
-            F.lit(GEOHASH_ALPHABET),
-            (F.call_function("shiftright", code, k * 5).bitwiseAND(F.lit(31)) + 1).cast("int"),
-            1,
-        ),
-    )
-    return F.when(lat.isNotNull() & lon.isNotNull(), F.array_join(chars, ""))
+    lon_bits, lat_bits = (5 * precision + 1) // 2, 5 * precision // 2
+    axes = (_part(lon, 180.0, lon_bits), lon_bits), (_part(lat, 90.0, lat_bits), lat_bits)
+    chars = []
+    for k in range(precision):
+        (three, left), (two, other) = axes if k % 2 == 0 else axes[::-1]
+        high = F.shiftright(three, left - (5 * k + 6) // 2).bitwiseAND(F.lit(7))
+        low = F.shiftright(two, other - (5 * k + 5) // 2).bitwiseAND(F.lit(3))
+        chars.append(F.substring(F.lit(_BY_AXES), (high * 4 + low + 1).cast("int"), 1))
+    return F.when(lat.isNotNull() & lon.isNotNull(), F.concat(*chars))

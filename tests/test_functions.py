@@ -6,6 +6,8 @@ malformed ones are broken on purpose.
 
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -137,6 +139,21 @@ def test_geohash_known_and_random(spark):
     assert geohash_reference(57.64911, 10.40744, 11) == "u4pruydqqvj"
 
 
+def test_geohash_at_edges_of_cells(spark):
+    edges = [(90 * a / 64, 180 * b / 128) for a, b in ((0, 0), (1, -1), (-33, 77), (64, 128), (-64, -128), (63, -127))]
+    near = lambda v: (math.nextafter(v, -math.inf), v, math.nextafter(v, math.inf))
+    pts = [(a, b) for lat, lon in edges for a in near(lat) for b in near(lon)] + [(-1e-300, -1e-20), (1e-300, -5e-324), (1000.0, -1000.0)]
+    df = spark.createDataFrame([*pts, (None, 1.0), (1.0, None)], "lat double, lon double")
+    for precision in range(1, 13):
+        got = [r["g"] for r in df.select(G.geohash(F.col("lat"), F.col("lon"), precision).alias("g")).collect()]
+        assert got == [geohash_reference(a, b, precision) for a, b in pts] + [None, None]
+
+
+def test_geohash_runs_as_compiled_code(spark):
+    plan = spark.range(1).select(G.geohash(F.rand(1), F.rand(2), 5))._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
+
+
 def test_haversine(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 1.0)], "a double, b double, c double, d double")
     d = df.select(G.haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d")).alias("d")).first()["d"]
