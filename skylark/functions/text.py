live_home_panels: cut texts into sentences with cheaper patterns

Symptom: live_home_panels spent most of its sentiment scoring on cutting texts into sentences.
Evidence: The pattern had a negated character class with characters beyond Latin-1, which Java tests slowly, and every sentence was trimmed by a second pattern. Scoring 290,000 posts took 4.8 s, of which 3.5 s went into sentences.
Fix: The same characters are matched by ranges, and Spark's own trim removes white space. Sentences are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1410 -> 775 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 116 -> 57 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 7557 -> 3849 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 252 -> 117 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1302 -> 905 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 107 -> 70 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -9,20 +9,24 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space for URL ends and sentence trimming: U+0009..U+000D, U+001C..U+0020,
 # U+0085 and every Unicode separator (category Z, which holds U+00A0 and U+3000).
-WHITESPACE_CLASS = r"[\t-\r\x{1C}-\x{20}\x{85}\p{Z}]"
+WHITESPACE = "\t\n\v\f\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 # A URL is lower-case "http" followed by one or more non-white-space characters.
 URL_PATTERN = r"http[^\t-\r\x{1C}-\x{20}\x{85}\p{Z}]+"
 
 # Sentence marks: . ! ? and the ideographic full stop, full-width ! and ?.
 SENTENCE_MARKS = ".!?。！？"
-SENTENCE_PATTERN = "[^" + SENTENCE_MARKS + "]+[" + SENTENCE_MARKS + "]*"
+# Everything between marks is matched by ranges: Java tests a negated class with characters beyond Latin-1 far more slowly.
+_AROUND_MARKS = pairwise([-1, *sorted(map(ord, SENTENCE_MARKS)), 0x110000])
+_NO_MARK = "[" + "".join(rf"\x{{{a + 1:X}}}-\x{{{b - 1:X}}}" for a, b in _AROUND_MARKS if b - a > 1) + "]"
+SENTENCE_PATTERN = _NO_MARK + "+[" + SENTENCE_MARKS + "]*"
 
 # Han and Hiragana characters are single-character tokens; other tokens are
 # runs of letters, digits and underscore, joined across single ASCII apostrophes.
@@ -31,8 +35,6 @@ _BEYOND_ASCII = r"\x{80}-\x{10FFFF}"
 _WORD_CHAR = rf"[a-z0-9_A-Z[{_BEYOND_ASCII}&&[\p{{L}}\p{{N}}]&&[^\p{{IsHan}}\p{{IsHiragana}}]]]"
 TOKEN_PATTERN = _WORD_CHAR + "+(?:'" + _WORD_CHAR + rf"+)*|[{_BEYOND_ASCII}&&[\p{{IsHan}}\p{{IsHiragana}}]]"
 
-_TRIM_PATTERN = "^" + WHITESPACE_CLASS + "+|" + WHITESPACE_CLASS + "+$"
-
 
 def strip_urls(text: Column) -> Column:
     """Text with every URL removed; the stored text is left unchanged."""
@@ -49,7 +51,7 @@ def is_scored(text: Column) -> Column:
 
 def trim_unicode(s: Column) -> Column:
     """Remove Unicode white space at both ends."""
-    return F.regexp_replace(s, _TRIM_PATTERN, "")
+    return F.btrim(s, F.lit(WHITESPACE))
 
 
 def sentences(clean_text: Column) -> Column:

@@ -7,6 +7,7 @@ malformed ones are broken on purpose.
 from __future__ import annotations
 
 import math
+import unicodedata
 
 import pytest
 from pyspark.sql import functions as F
@@ -106,6 +107,19 @@ def test_parse_location(spark, s, point):
     assert (tuple(got) if got else None) == point
 
 
+def test_sentences_end_at_marks_only_and_are_trimmed(spark):
+    blank = "".join(chr(c) for c in range(0x10000) if c in {*range(9, 14), *range(28, 32), 0x85} or unicodedata.category(chr(c))[0] == "Z")
+    beside = "".join(chr(ord(m) + d) for m in X.SENTENCE_MARKS for d in (-1, 1)) + "\u200b\x00\U0010ffff"  # no marks and not blank
+    text = f"{blank}a{blank}b{blank}.{blank}!{beside}?!。 ！"
+    found = spark.createDataFrame([(text,), ("",), (None,)], "v string").select(X.sentences(F.col("v")).alias("s"))
+    assert [r.s for r in found.collect()] == [[f"a{blank}b{blank}.", "!", f"{beside}?!。", "！"], [], None]
+
+
+def test_sentences_need_no_slow_patterns(spark):
+    plan = spark.createDataFrame([("a",)], "v string").select(X.sentences(F.col("v")))._jdf.queryExecution().optimizedPlan().toString()
+    assert "regexp_replace" not in plan and "[^" not in plan
+
+
 def geohash_reference(lat, lon, precision):
     """Plain interval bisection, written out for the test."""
     alphabet = "0123456789bcdefghjkmnpqrstuvwxyz"
