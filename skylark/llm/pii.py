op7_pii: look for capitalised words with a smaller character class

Symptom: op7_pii spent two thirds of its Python time on finding names.
Evidence: The class of upper-case characters listed each one by itself. The 782 beyond U+FFFF were tried one after another at most characters of a text, so this one pattern took 3.3 of 4.8 s on 3,000 documents.
Fix: Neighbouring characters form ranges, and ASCII characters that are no capitals are ruled out first. The spans found are the same.
Effect: at 0.6 GB of input CPU 659 -> 429 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 50 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5681 -> 2352 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 6.08 GB, longest task 128 -> 60 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 413 -> 196 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -33,9 +33,12 @@ LOCAL_PHONE = re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]
 ASSIGNED = re.compile(r"""(?<!\w)(?:\w++["']? ?[=:]|(?i:bearer)(?= )) ?["']?(?!//)((?:[A-Za-z0-9_/+-]|\.(?=[A-Za-z0-9_/+-])){8,}+)""")
 #: Shorter values are looked at only if they are called a secret.
 LONG_SECRET = 16
-CAPITAL = "[" + "".join(filter(str.isupper, map(chr, range(sys.maxunicode + 1)))) + "]"
+_UPPER = [c for c in range(1, sys.maxunicode) if chr(c).isupper()]
+_RUNS = zip((c for c in _UPPER if not chr(c - 1).isupper()), (c for c in _UPPER if not chr(c + 1).isupper()), strict=True)
+#: Every upper-case character. Neighbours form ranges, since whatever lies beyond U+FFFF in a class is tried item by item.
+CAPITAL = "[" + "".join(f"{chr(first)}-{chr(last)}" for first, last in _RUNS) + "]"
 LETTER = r"(?:[^\W\d_]|[\u0300-\u036F])"  # accents may follow their letter
-CAPITALISED = re.compile(rf"(?<!\w)(?:{CAPITAL}{LETTER}++ )+{CAPITAL}{LETTER}++(?!\w)")
+CAPITALISED = re.compile(rf"(?<!\w)(?=[A-Z\x80-\U0010FFFF])(?:{CAPITAL}{LETTER}++ )+{CAPITAL}{LETTER}++(?!\w)")
 #: Longer runs of capitalised words are headlines, unless a given name stands in them.
 NAME_WORDS = 3
 

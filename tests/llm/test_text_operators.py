@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -18,7 +19,7 @@ from skylark.llm.fm_index import FmIndex
 from skylark.llm.licenses import scan_licenses
 from skylark.llm.packing import pack, pack_documents
 from skylark.llm.passages import repeated_passages
-from skylark.llm.pii import candidate_spans, find_personal_data, fixed_spans, mask
+from skylark.llm.pii import CAPITAL, CAPITALISED, candidate_spans, find_personal_data, fixed_spans, mask
 from skylark.llm.similarity import near_duplicate_groups
 from skylark.llm.toxicity import SpellingAutomaton
 from skylark.llm.words import split_words
@@ -216,6 +217,14 @@ def test_personal_data(spark):
     assert masked == {1: "Mail <email> or <phone>, card <card>, host 10.0.0.256 and <ip>", 2: None, 3: ""}
 
 
+def test_capitals_of_all_alphabets():
+    every = [chr(c) for c in range(sys.maxunicode + 1)]
+    assert re.findall(CAPITAL, "".join(every)) == [c for c in every if c.isupper()]
+    begins = [c for c in every if CAPITALISED.fullmatch(f"{c}a {c}a")]
+    assert begins == [c for c in every if c.isupper()]
+    assert sum(c > "\uffff" for c in CAPITAL) < 100  # these are tried one by one at every character of a text
+
+
 def test_whole_secrets_are_candidates():
     """Short passwords, bearer tokens, tokens of several parts and tokens with a card number inside; all made up."""
     texts = {
