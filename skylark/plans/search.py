@@ -80,10 +80,11 @@ def search_query_string(spark: SparkSession, folder: str, queries=DEFAULT_QUERY_
     """Timeline markers of the last two hours' posts for each search string, with quotes, AND, OR, NOT, brackets and wildcards.
 
     A plain word gives the markers of search_annotations. All strings are
-    answered by one scan that reads each post's tokens once.
+    answered by one scan that reads each post's tokens once. Recent posts
+    landed together, in few parts of the table, so they are dealt out first.
     """
     fields = [X.tokenize(F.col(c)) for c in ("text", "country", "text_sentiment")]
-    recent = Inputs(spark, folder).enriched_recent(now).where(in_range(F.col("created_at"), now))
+    recent = Inputs(spark, folder).enriched_recent(now).where(in_range(F.col("created_at"), now)).repartition("post_id")
     return recent.select(
         F.explode(query_string.matching(queries, fields)).alias("query"), "post_id", TM.truncate_utc(F.col("created_at"), 60).alias("minute"), "text"
     )

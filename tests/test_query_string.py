@@ -39,3 +39,9 @@ def test_markers_of_search_strings(spark, folder, request):
     assert same_rows(spark_rows(found), duck_rows(duck(folder).sql(search.SEARCH_QUERY_STRING_SQL), found.columns))
     plain = search.search_query_string(spark, folder, ["good day"]).drop("query")
     assert spark_rows(plain) == spark_rows(search.search_annotations(spark, folder, "good day"))
+
+
+def test_recent_posts_are_dealt_out_before_matching(spark, small_dir):
+    plan = search.search_query_string(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    matching, _, scoring = plan.partition("RepartitionByExpression [post_id")
+    assert "explode" in matching and "round(polarity" in scoring
